@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from propensity.models.classifier import Classifier
 from propensity.models.examples import TrainingSet
-from propensity.models.vectors import MLLIB_COLUMNS, Vectorizer
+from propensity.models.vectors import LABEL, MLLIB_COLUMNS, Vectorizer
 from propensity.operators.sampling import SEED
 from propensity.sources.tables import local_table
 
@@ -39,7 +39,10 @@ class Forest:
             seed=self.seed,
             **MLLIB_COLUMNS,
         )
-        return ForestModel(vectorizer, estimator.fit(vectorizer.instances(training)))
+        # Declaring both classes saves MLlib a pass, and keeps them both if only one occurs.
+        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+        instances = vectorizer.instances(training).withMetadata(LABEL, two_classes)
+        return ForestModel(vectorizer, estimator.fit(instances))
 
 
 class ForestModel(Classifier):

@@ -66,9 +66,8 @@ class Vectorizer:
         if training.n_examples < self.max_categories:
             # MLlib's trees want as many rows as categories, and the code for null may have none.
             halves = instances.selectExpr(VECTOR, LABEL, f"{WEIGHT} / 2 AS {WEIGHT}")
-            instances = halves.unionByName(halves)
-        # Declaring both classes saves MLlib a pass, and keeps them both if only one occurs.
-        return instances.withMetadata(LABEL, {"ml_attr": {"type": "nominal", "num_vals": 2}})
+            return halves.unionByName(halves)
+        return instances
 
     def save(self, path: str) -> None:
         """Store the code book as a table, and the rest as one line of JSON."""
