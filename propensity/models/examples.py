@@ -79,16 +79,14 @@ class Examples:
     def spread(self) -> Examples:
         """Share the examples out if they lie in too few partitions to keep the cores busy.
 
-        Worth it before work that is heavy per row. A large table is left where it is, and so is
-        a tally, whose partitions already suit its size.
+        Worth it before fitting on single rows. A large table is left where it is.
         """
-        if self.is_tallied:
-            return self
         n_cores = self.rows.sparkSession.sparkContext.defaultParallelism
         n_partitions = self.n_partitions()
         if not 0 < 2 * n_partitions <= n_cores:
             return self
-        return replace(self, rows=self.rows.repartition(min(n_cores, n_partitions * _MAX_SPREAD)))
+        n_tasks = min(n_cores, n_partitions * _MAX_SPREAD)
+        return replace(self, rows=checkpointed(self.rows.repartition(n_tasks, *self.features.names)))
 
     def undersampled(self, counts: ClassCounts, seed: int = SEED) -> Examples:
         """The examples with their majority class thinned, given their class counts."""

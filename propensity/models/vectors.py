@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from propensity.functions.literals import sql_name
 from propensity.models.examples import TrainingSet
 from propensity.operators.encoding import CodeBook, Features, index_name
+from propensity.sources.storage import checkpointed
 from propensity.sources.tables import local_table
 
 VECTOR, LABEL, WEIGHT = "_vector", "_label", "_weight"
@@ -58,11 +59,14 @@ class Vectorizer:
         """The training set in the ``MLLIB_COLUMNS``."""
         if not training.n_examples:
             raise ValueError("There are no training rows with a 0/1 label and all numeric features")
-        examples = training.examples.spread()
+        examples = training.examples
         weighted = examples.rows.withColumn(WEIGHT, training.weight)
         instances = self.transform(weighted).selectExpr(
             VECTOR, f"double({sql_name(examples.label)}) AS {LABEL}", f"double({WEIGHT}) AS {WEIGHT}"
         )
+        if any(name not in self.codes.lookup.inline for name in self.features.categorical):
+            # MLlib runs the plan of its input several times, and would repeat the joins each time.
+            instances = checkpointed(instances)
         if training.n_examples < self.max_categories:
             # MLlib's trees want as many rows as categories, and the code for null may have none.
             halves = instances.selectExpr(VECTOR, LABEL, f"{WEIGHT} / 2 AS {WEIGHT}")

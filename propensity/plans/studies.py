@@ -50,7 +50,7 @@ def compare_classifiers(
     Also reports the importances and the tree's test ROC curve.
     """
     with job_output(spark, output_dir, "compare_classifiers") as output:
-        selection = _select_features(output, campaign_examples(spark, data_dir, ALL_FEATURES))
+        selection = _select_features(output, campaign_examples(spark, data_dir, ALL_FEATURES).spread())
         comparison = Comparison(concurrently(spark, selection.classifier_fits()), selection.tallied)
         output.report("tree_test_roc", comparison.curves(["tree"], TEST))
         return comparison.metrics()
@@ -61,7 +61,7 @@ def logistic_study(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Also reports the importances and the selected model's training ROC curve.
     """
-    examples = campaign_examples(spark, data_dir, ALL_FEATURES)
+    examples = campaign_examples(spark, data_dir, ALL_FEATURES).spread()
     with job_output(spark, output_dir, "logistic_study") as output:
         selection = _select_features(output, examples)
         training = {"all": selection.all_features, "selected": selection.training}
@@ -124,7 +124,7 @@ def response_study(spark: SparkSession, data_dir: str, output_dir: str | None =
         clean = clean_and_report(output, load_exports(output, data_dir))
         output.report("category_shares", value_shares(clean, PROFILED, LABEL))
 
-        selection = _select_features(output, as_examples(clean), keep=[FOLD])
+        selection = _select_features(output, as_examples(clean).spread(), keep=[FOLD])
         weighted = selection.training
         thinned = _undersampled(selection.examples, weighted)
         stages = {

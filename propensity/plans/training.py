@@ -37,7 +37,7 @@ _SHORT_RIDGE_FIT = Logistic(reg_param=0.01, max_iter=10)
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten features by a random forest's importances and mark those worth keeping."""
-    training = TrainingSet.of(campaign_examples(spark, data_dir, ALL_FEATURES))
+    training = TrainingSet.of(campaign_examples(spark, data_dir, ALL_FEATURES).spread())
     return Forest().fit(training).importances().to_table(spark)
 
 
@@ -48,7 +48,7 @@ def project_selected_features(
 
     Also reports the importances behind the selection.
     """
-    training = TrainingSet.of(campaign_examples(spark, data_dir, ALL_FEATURES))
+    training = TrainingSet.of(campaign_examples(spark, data_dir, ALL_FEATURES).spread())
     importances = Forest().fit(training).importances()
     selected = ALL_FEATURES.only(importances.selected)
     with job_output(spark, output_dir, "project_selected_features") as output:
@@ -63,13 +63,13 @@ def project_selected_features(
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic model on all ten features and give its coefficients."""
-    training = TrainingSet.of(campaign_examples(spark, data_dir, ALL_FEATURES))
+    training = TrainingSet.of(campaign_examples(spark, data_dir, ALL_FEATURES).spread())
     return Logistic().fit(training).coefficients(spark)
 
 
 def logistic_objective_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the loss of a ten-iteration ridge fit on all features, to see whether it converges."""
-    training = TrainingSet.of(campaign_examples(spark, data_dir, ALL_FEATURES))
+    training = TrainingSet.of(campaign_examples(spark, data_dir, ALL_FEATURES).spread())
     return _SHORT_RIDGE_FIT.fit(training).objective_history(spark)
 
 
@@ -103,9 +103,9 @@ def decision_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a random forest on all ten features of the training customers, and score both sides."""
-    examples = campaign_examples(spark, data_dir, ALL_FEATURES)
+    examples = campaign_examples(spark, data_dir, ALL_FEATURES).spread()
     model = Forest().fit(TrainingSet.of(examples.train))
-    return model.score(examples.spread().rows.select(*COLUMNS, SPLIT))
+    return model.score(examples.rows.select(*COLUMNS, SPLIT))
 
 
 def score_new_leads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

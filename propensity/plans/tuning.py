@@ -63,7 +63,7 @@ def tune_logistic_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate encoding and the ten-feature logistic model together, for two penalties."""
-    folds = cross_validation(campaign_examples(spark, data_dir, ALL_FEATURES))
+    folds = cross_validation(campaign_examples(spark, data_dir, ALL_FEATURES).spread())
     search = search_logistic(folds, RIDGE_GRID)
     return search.to_fold_table(spark).select(
         "reg_param",
