@@ -31,7 +31,7 @@ class Forest:
     def fit(self, training: TrainingSet) -> ForestModel:
         """Grow each tree on its own bootstrap sample of the weighted rows."""
         training.examples.require_single_rows("A forest")
-        vectorizer = Vectorizer(training.examples.features, training.codes)
+        vectorizer = Vectorizer.for_trees(training, cuts={})
         estimator = RandomForestClassifier(
             numTrees=self.n_trees,
             maxDepth=self.max_depth,

@@ -47,7 +47,7 @@ class Tree:
 
     def fit_with_cuts(self, training: TrainingSet, cuts: Mapping[str, Sequence[float]]) -> TreeModel:
         """Grow the tree with the cuts for ``max_bins`` already at hand."""
-        vectorizer = Vectorizer(training.examples.features, training.codes, cuts, self.one_hot)
+        vectorizer = Vectorizer.for_trees(training, cuts, self.one_hot)
         estimator = DecisionTreeRegressor(
             maxDepth=self.max_depth,
             maxBins=max(self.max_bins, vectorizer.max_categories),

@@ -19,6 +19,10 @@ from propensity.sources.tables import local_table
 VECTOR, LABEL, WEIGHT = "_vector", "_label", "_weight"
 MLLIB_COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": WEIGHT}
 
+# MLlib's search for a split takes time quadratic in a feature's categories, and a column with
+# free text in it can have millions. Beyond this many, the rarest are split on as one.
+MAX_TREE_CATEGORIES = 1000
+
 
 @dataclass(frozen=True)
 class Vectorizer:
@@ -33,6 +37,14 @@ class Vectorizer:
     cuts: Mapping[str, Sequence[float]] = field(default_factory=dict)
     one_hot: bool = False
 
+    @classmethod
+    def for_trees(
+        cls, training: TrainingSet, cuts: Mapping[str, Sequence[float]], one_hot: bool = False
+    ) -> Vectorizer:
+        """The vectorizer for a tree or a forest, which can take only so many categories."""
+        codes = training.codes.pooled(MAX_TREE_CATEGORIES)
+        return cls(training.examples.features, codes, cuts, one_hot)
+
     @property
     def max_categories(self) -> int:
         """The most codes that a slot can hold. MLlib's trees need at least as many bins."""

@@ -76,7 +76,9 @@ class CodeBook:
     @classmethod
     def from_counts(cls, counts: DataFrame, columns: Sequence[str]) -> CodeBook:
         """Fit on ``column_name, value, n``, with one row per column and value."""
-        weights = counts.where("value IS NOT NULL").selectExpr("column_name", "value", "n AS weight")
+        weights = counts.where("value IS NOT NULL").selectExpr(
+            "column_name", "string(value) AS value", "n AS weight"
+        )
         order = [-F.col("weight"), F.col("value")]
         short = short_lists(weights, columns, order)
         table = local_table(
@@ -105,10 +107,23 @@ class CodeBook:
     def _sized(cls, table: DataFrame, columns: Sequence[str], lookup: Lookup) -> CodeBook:
         sizes = {name: len(codes) for name, codes in lookup.inline.items()}
         if wide := [name for name in columns if name not in sizes]:
-            entries = table.where(F.col("column_name").isin(wide))
-            sizes.update(map(tuple, entries.groupBy("column_name").count().collect()))
+            per_column = table.where(F.col("column_name").isin(wide)).groupBy("column_name")
+            sizes.update(map(tuple, per_column.agg(F.max("code") + 1).collect()))
         return cls(table, {name: sizes[name] for name in columns}, lookup)
 
+    def pooled(self, n_codes: int) -> CodeBook:
+        """A book with at most ``n_codes`` codes per column: the rarest values share the last."""
+        if all(size <= n_codes for size in self.sizes.values()):
+            return self
+        last = n_codes - 1
+        table = self.table.withColumn("code", F.least("code", F.lit(last)))
+        inline = {
+            name: {value: min(code, last) for value, code in codes.items()}
+            for name, codes in self.lookup.inline.items()
+        }
+        sizes = {name: min(size, n_codes) for name, size in self.sizes.items()}
+        return CodeBook(table, sizes, Lookup(_entries(table), inline))
+
     def encode(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """Add ``<column>_index`` for the given columns, or for all: a double, never null.
 

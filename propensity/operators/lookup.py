@@ -40,7 +40,8 @@ class Lookup:
         inlined = {}
         for name, output in outputs.items():
             if name in self.inline:
-                inlined[output] = nested_literal(dict(self.inline[name]), map_type)[F.col(name)]
+                results = nested_literal(dict(self.inline[name]), map_type)
+                inlined[output] = results[F.col(name).cast("string")]
             else:
                 own = self.entries.where(F.col("column_name") == name)
                 rows = left_join(rows, own.select("value", "result").toDF(name, output), [name])

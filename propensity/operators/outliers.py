@@ -11,12 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensity.functions.literals import sql_name
 from propensity.functions.numeric import percentage, without_nan
 from propensity.operators.joins import left_join
-from propensity.operators.ordered import OrderedGroups
 from propensity.operators.profiling import numeric_statistics
-from propensity.operators.quantiles import Distributions
-from propensity.operators.reshape import stack_columns, summary_rows
+from propensity.operators.quantiles import Distributions, quantiles_by_group
+from propensity.operators.reshape import summary_rows
 from propensity.sources.tables import local_table
 
 # Tukey's rule: a fence stands this many interquartile ranges beyond its quartile.
@@ -163,22 +163,19 @@ def fences_by_group(
     rows: DataFrame, columns: Sequence[str], by: Sequence[str], factor: float = IQR_FACTOR
 ) -> DataFrame:
     """Exact fences per group and column, with its ``n`` values and the ``n_outside`` of them."""
-    keys = [*by, "column_name"]
-    values = stack_columns(rows, {name: without_nan(F.col(name)) for name in columns}, by)
-    counts = values.groupBy(*keys, F.expr("ifnull(value, 0) AS _value")).agg(F.count("value").alias("n"))
-    ordered = OrderedGroups.by_number(counts, keys, "_value")
-    q1, q3 = F.col("q1"), F.col("q3")
-    bounds = (
-        ordered.with_running_totals("n")
-        .rows.groupBy(*keys)
-        .agg(
-            F.expr("min(_value) FILTER (WHERE n > 0 AND 4 * running_n >= total_n) AS q1"),
-            F.expr("min(_value) FILTER (WHERE n > 0 AND 4 * running_n >= 3 * total_n) AS q3"),
+    quartiles = quantiles_by_group(rows, columns, by, (25, 75))
+    fitted, summaries = [], []
+    for position, name in enumerate(columns):
+        is_own = F.col("column_name") == name
+        q1, q3 = (F.max(F.when(is_own & (F.col("pct") == pct), F.col("value"))) for pct in (25, 75))
+        fields = {"n": F.max(F.when(is_own, F.col("n")))} | Fence.from_quartiles(q1, q3, factor)._asdict()
+        fitted += [value.alias(f"_{field}_{position}") for field, value in fields.items()]
+        # Spark takes NaN, as a value or as a bound, to be above every number.
+        value, lower, upper = sql_name(name), f"_lower_bound_{position}", f"_upper_bound_{position}"
+        is_outside = f"NOT (isnan({value}) OR isnan({lower}) OR {value} BETWEEN {lower} AND {upper})"
+        summaries.append(
+            {"column_name": F.lit(name)}
+            | {field: F.first(f"_{field}_{position}") for field in fields}
+            | {"n_outside": F.count_if(F.expr(is_outside))}
         )
-        .withColumns({"lower_bound": q1 - factor * (q3 - q1), "upper_bound": q3 + factor * (q3 - q1)})
-    )
-    return left_join(ordered.rows, bounds, keys).groupBy(*keys).agg(
-        F.sum("n").alias("n"),
-        *[F.first(name).alias(name) for name in Fence._fields],
-        F.expr("sum(if(NOT isnan(lower_bound) AND (_value < lower_bound OR _value > upper_bound), n, 0)) AS n_outside"),
-    )
+    return summary_rows(left_join(rows, quartiles.groupBy(*by).agg(*fitted), by), summaries, by)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from propensity.functions.literals import nested_literal
 from propensity.functions.numeric import finite, percentage
-from propensity.operators.reshape import stack_columns, summary_rows
+from propensity.operators.reshape import POSITION, aggregate_columns, summary_rows
 from propensity.operators.sampling import labelled
 from propensity.sources.tables import local_table
 
@@ -94,10 +94,15 @@ def describe_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def value_counts(
     rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), weight: Column | None = None
 ) -> DataFrame:
-    """``column_name, *by, value, n`` for columns of one type, in one pass. Null is a value."""
-    weighted = rows.withColumn("_weight", F.lit(1) if weight is None else weight)
-    values = stack_columns(weighted, {name: F.col(name) for name in columns}, [*by, "_weight"])
-    return values.groupBy("column_name", *by, "value").agg(F.sum("_weight").alias("n"))
+    """``column_name, *by, value, n`` for all the columns in one pass. Null is a value.
+
+    Columns of different types are counted as text.
+    """
+    prepared = {"_weight": F.lit(1) if weight is None else weight}
+    if len({data_type for _, data_type in rows.select(*columns).dtypes}) > 1:
+        prepared |= {name: F.col(name).cast("string") for name in columns}
+    weighted = rows.withColumns(prepared)
+    return aggregate_columns(weighted, columns, [*by, "value"], F.expr("sum(_weight) AS n"))
 
 
 def value_shares(rows: DataFrame, columns: Sequence[str], label: str | None = None) -> DataFrame:
@@ -140,9 +145,12 @@ def class_balance_by(rows: DataFrame, label: str, by: Sequence[str]) -> DataFram
 
 def positive_rates(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """``column_name, value, n, n_positive, response_rate`` among the rows of class 0 or 1."""
-    values = stack_columns(labelled(rows, label), {name: F.col(name) for name in columns}, [label])
-    counts = values.groupBy("column_name", "value").agg(
-        F.count("*").alias("n"), F.count_if(F.col(label) == 1).alias("n_positive")
+    counts = aggregate_columns(
+        labelled(rows, label),
+        columns,
+        ["value"],
+        F.count("*").alias("n"),
+        F.count_if(F.col(label) == 1).alias("n_positive"),
     )
     return counts.selectExpr("*", "n_positive / n AS response_rate")
 
@@ -156,19 +164,16 @@ def histograms_by_label(
     """
     numbers = labelled(rows, label).select(label, *[finite(F.col(c)).alias(c) for c in columns])
     extremes = numbers.agg(*[F.array(F.min(name), F.max(name)) for name in columns]).first()
-    binned = {}
-    for name, (low, high) in zip(columns, extremes, strict=True):
-        value = F.col(name)
-        place = F.lit(0) if low == high else F.floor(n_bins * (value - low) / (high - low))
-        bin_ = F.least(place, F.lit(n_bins - 1)).cast("int")
-        binned[name] = F.struct(bin_.alias("bin"), value.alias("number"))
-    return (
-        stack_columns(numbers, binned, [label])
-        .where("value.number IS NOT NULL")
-        .groupBy("column_name", label, F.col("value.bin").alias("bin"))
-        .agg(
-            F.count("*").alias("n"),
-            F.min("value.number").alias("min_value"),
-            F.max("value.number").alias("max_value"),
-        )
+    low, high = (
+        F.get(nested_literal(list(ends), "array<double>"), POSITION) for ends in zip(*extremes, strict=True)
+    )
+    place = F.zeroifnull(F.floor(F.try_divide(n_bins * (F.col("value") - low), high - low)))
+    histograms = aggregate_columns(
+        numbers,
+        columns,
+        [label, F.least(place, F.lit(n_bins - 1)).cast("int").alias("bin")],
+        F.count("value").alias("n"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
     )
+    return histograms.where("n > 0")

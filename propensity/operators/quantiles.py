@@ -1,6 +1,6 @@
 """Exact and approximate quantiles that neither sort nor shuffle the rows.
 
-One scan counts the values in bins on a logarithmic scale, noting each bin's smallest and largest
+One scan counts the values in bins that widen with their size, noting each bin's smallest and largest
 value. Only bins that hide a wanted rank are then split and counted again. Whole numbers such as
 ages need one scan and amounts in cents usually two, however long the table is and however often
 a value repeats. The number of bins is limited by the range of a double, not by the row count.
@@ -15,15 +15,31 @@ from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from propensity.functions.literals import sql_double, sql_name
+from propensity.functions.literals import nested_literal, sql_double, sql_name
+from propensity.functions.numeric import without_nan
+from propensity.operators.joins import left_join
+from propensity.operators.ordered import OrderedGroups
+from propensity.operators.reshape import aggregate_columns, stack_columns
+from propensity.sources.storage import checkpointed
 from propensity.sources.tables import local_table
 
-# Bins about 0.1% wide. Each infinity has one to itself.
-_LOG_BIN = "rint(1024 * signum(value) * log1p(abs(value)))"
-_PARTS_PER_SPLIT = 4096
+_PARTS_PER_SPLIT = 8192
+
+
+def _bin_key(steps: int) -> str:
+    """SQL for the first scan's bin of ``value``. Each infinity has a bin to itself.
+
+    Bins are a quarter wide up to the size ``steps``, and beyond that ``1 / steps`` of their values.
+    """
+    logarithmic = f"{steps} * signum(value) * ln(abs(value))"
+    return f"floor(if(abs(value) < {steps}, 4 * value, {logarithmic}))"
+
+
+# Both need ln(steps) >= 4, or the two scales would overlap. Groups get fewer bins each.
+_FINE_BIN, _COARSE_BIN = _bin_key(1024), _bin_key(64)
 
 
 class _Bin(NamedTuple):
@@ -42,7 +58,7 @@ class Distributions:
     def __init__(self, rows: DataFrame, columns: Sequence[str], weight: str | None = None):
         self._rows = rows
         self._weight = sql_name(weight) if weight else "1"
-        self._bins = self._count(columns, "value IS NOT NULL AND NOT isnan(value)", _LOG_BIN)
+        self._bins = self._count(columns, "value IS NOT NULL AND NOT isnan(value)", _FINE_BIN)
         self.sizes = {name: sum(bin_.n for bin_ in bins) for name, bins in self._bins.items()}
 
     def quantiles(
@@ -142,6 +158,57 @@ def percentile_table(
     )
 
 
+def quantiles_by_group(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str], percents: Sequence[int]
+) -> DataFrame:
+    """:func:`percentile_table`, exactly, for each of any number of groups.
+
+    The bins stay on the cluster. Only the few rows in a bin that hides a wanted rank are then
+    counted by value and put in order.
+    """
+    numbers = rows.select(*by, *[without_nan(F.col(name)).alias(name) for name in columns])
+    targets = checkpointed(_target_bins(numbers, columns, by, percents))
+    keys = [*by, "column_name", "pct", "n"]
+    settled = targets.where("low <=> high").select(*keys, F.col("low").alias("value"))
+    unsettled = targets.where("low < high").select(*keys, "bin", "rank_in_bin")
+    unsettled_columns = [name for (name,) in unsettled.select("column_name").distinct().collect()]
+    if not unsettled_columns:
+        return settled
+
+    values = stack_columns(numbers, {name: name for name in unsettled_columns}, by)
+    binned = values.withColumn("bin", F.expr(_COARSE_BIN))
+    inside = left_join(binned, unsettled, [*by, "column_name", "bin"]).where("pct IS NOT NULL")
+    counts = inside.groupBy(*keys, "rank_in_bin", "value").count()
+    ranked = OrderedGroups.by_number(counts, keys, "value").with_running_totals("count").rows
+    found = ranked.where("rank_in_bin BETWEEN running_count - count + 1 AND running_count")
+    return settled.unionByName(found.select(*keys, "value"))
+
+
+def _target_bins(
+    numbers: DataFrame, columns: Sequence[str], by: Sequence[str], percents: Sequence[int]
+) -> DataFrame:
+    """Per group, column and percentile: the bin that holds its rank, and ``rank_in_bin``.
+
+    A group without values has only the empty bin of null, which stands in for every percentile.
+    """
+    bins = aggregate_columns(
+        numbers,
+        columns,
+        [*by, F.expr(f"{_COARSE_BIN} AS bin")],
+        F.expr("count(value) AS size"),
+        F.expr("min(value) AS low"),
+        F.expr("max(value) AS high"),
+    )
+    group = Window.partitionBy(*by, "column_name")
+    below = F.sum("size").over(group.orderBy("bin")) - F.col("size")
+    return (
+        bins.withColumns({"n": F.sum("size").over(group), "below": below})
+        .withColumn("pct", F.explode(nested_literal(list(percents), "array<int>")))
+        .withColumn("rank_in_bin", F.expr("greatest((pct * n + 99) DIV 100, 1) - below"))
+        .where("n = 0 OR rank_in_bin BETWEEN 1 AND size")
+    )
+
+
 def _ranks(shares: Sequence[float | Fraction], n: int) -> list[int]:
     """``ceil(share * n)`` in exact arithmetic: as doubles, 0.07 * 100 would give rank 8."""
     if not all(0 <= share <= 1 for share in shares):

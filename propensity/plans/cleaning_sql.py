@@ -1,7 +1,7 @@
 """The results of :mod:`propensity.plans.cleaning` in plain DuckDB SQL."""
 
 from propensity.plans.campaign import NUMERIC
-from propensity.plans.campaign_sql import CLEAN_CTE, NUMBERS, stacked
+from propensity.plans.campaign_sql import CLEAN_CTE, NUMBERS
 from propensity.plans.profiles_sql import STATISTICS_COLUMNS
 
 IQR_BOUNDS = f"WITH {CLEAN_CTE} SELECT * FROM fences"

@@ -97,10 +97,7 @@ def column_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = publish(clean_policyholders(spark, data_dir), CLEAN_VIEW)
     band = F.floor(F.col("annual_premium") / _PREMIUM_BAND) * _PREMIUM_BAND
     columns = [name for name in COLUMNS if name != KEY]
-    as_text = clean.withColumn("annual_premium", band).selectExpr(
-        *[f"string({name}) AS {name}" for name in columns]
-    )
-    return profiling.value_shares(as_text, columns)
+    return profiling.value_shares(clean.withColumn("annual_premium", band), columns)
 
 
 def responder_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
