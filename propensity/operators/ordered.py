@@ -21,7 +21,7 @@ from propensity.sources.storage import checkpointed
 ROWS_PER_RANGE = 100_000
 
 _MAX_RANGES = 20_000
-_RANGE = "_range"
+_RANGE, _SLICE = "_range", "_slice"
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,7 @@ class OrderedGroups:
         return informed.with_columns({name: F.coalesce(own, name) for name, own in within.items()})
 
     def _within_range(self) -> WindowSpec:
-        keys = self.by if self.n_ranges == 1 else [_RANGE, *self.by]
+        keys = self.by if self.n_ranges == 1 else [_SLICE]
         return Window.partitionBy(*keys).orderBy(*self.order)
 
     def _across_ranges(self) -> WindowSpec:
@@ -112,6 +112,9 @@ class OrderedGroups:
         """Summarise each range, derive facts from the summaries and give them to its rows."""
         keys = [_RANGE, *self.by]
         per_range = self.rows.groupBy(*keys).agg(*summary).select(*keys, *facts)
+        if _SLICE not in self.rows.columns:
+            # One number for a group's part of a range sorts much faster than the keys themselves.
+            per_range = per_range.withColumn(_SLICE, F.monotonically_increasing_id())
         return replace(self, rows=left_join(self.rows, per_range, keys))
 
 
