@@ -24,15 +24,16 @@ class Comparison:
     ``name`` is the column in which the reports name the models.
     """
 
-    def __init__(self, models: Mapping[str, Classifier], examples: Examples, name: str = "model_name"):
+    def __init__(
+        self, models: Mapping[str, Classifier], examples: Examples, name: str = "model_name"
+    ):
         self._name = name
         self._expected = list(product(models, (TRAIN, TEST)))
         outputs = {model: f"_probability_{i}" for i, model in enumerate(models)}
-        rows = examples.rows
+        rows = examples.rows.where(F.col(SPLIT).isin(TRAIN, TEST))
         for model, output in outputs.items():
             rows = models[model].with_probability(rows, output)
-        scores = {model: F.col(output) for model, output in outputs.items()}
-        stacked = stack_columns(rows, scores, [SPLIT, examples.label, N_ROWS])
+        stacked = stack_columns(rows, outputs, [SPLIT, examples.label, N_ROWS])
         named = stacked.withColumnRenamed("column_name", name)
         self._roc = Roc.of(named, examples.label, "value", [name, SPLIT], weight=N_ROWS)
 
@@ -44,7 +45,8 @@ class Comparison:
         found = self._roc.metrics()
         keys = [self._name, SPLIT]
         expected = local_table(found.sparkSession, self._expected, "model string, side string")
-        complete = expected.toDF(*keys).join(F.broadcast(found), keys, "left").fillna(0, list(CELLS))
+        joined = expected.toDF(*keys).join(F.broadcast(found), keys, "left")
+        complete = joined.fillna(0, list(CELLS))
         n_used = F.expr("sum(tp + tn + fp + fn)").over(Window.partitionBy(self._name))
         return complete.select(*keys, n_used.alias("n_used"), *CELLS, *RATES, "auc")
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.operators.encoding import CodeBook, Features
@@ -46,6 +46,11 @@ class Examples:
         usable = labelled(rows, label).where(features.has_all_numbers())
         return cls(usable.withColumn(N_ROWS, F.lit(1)), features, label)
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the rows belong to."""
+        return self.rows.sparkSession
+
     @property
     def train(self) -> Examples:
         """The training side of ``data_split``."""
@@ -81,12 +86,13 @@ class Examples:
 
         Worth it before fitting on single rows. A large table is left where it is.
         """
-        n_cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        n_cores = self.spark.sparkContext.defaultParallelism
         n_partitions = self.n_partitions()
         if not 0 < 2 * n_partitions <= n_cores:
             return self
         n_tasks = min(n_cores, n_partitions * _MAX_SPREAD)
-        return replace(self, rows=checkpointed(self.rows.repartition(n_tasks, *self.features.names)))
+        shared = self.rows.repartition(n_tasks, *self.features.names)
+        return replace(self, rows=checkpointed(shared))
 
     def undersampled(self, counts: ClassCounts, seed: int = SEED) -> Examples:
         """The examples with their majority class thinned, given their class counts."""
@@ -125,24 +131,31 @@ class TrainingSet:
         return cls(examples, counts, n_examples, weight, codes)
 
     @classmethod
-    def leaving_out(cls, examples: Examples, column: str, parts: Sequence) -> dict[object, TrainingSet]:
+    def leaving_out(
+        cls, examples: Examples, column: str, parts: Sequence
+    ) -> dict[object, TrainingSet]:
         """For each of some values of a column, the oversampled training set of all other examples.
 
         All of them come from the same two passes that a single one takes.
         """
         categorical, label = examples.features.categorical, examples.label
         sizes = _class_sizes(examples, column)
-        levels = checkpointed(value_counts(examples.rows, categorical, [column, label], F.col(N_ROWS)))
+        n_rows = F.col(N_ROWS)
+        levels = checkpointed(value_counts(examples.rows, categorical, [column, label], n_rows))
 
         def without(part: object) -> TrainingSet:
             is_training = F.col(column) != part
             counts, n_examples = _totals([size for size in sizes if size[column] != part])
             copies = counts.copies(label)
-            weights = levels.where(is_training).groupBy("column_name", "value")
-            codes = CodeBook.from_counts(weights.agg(F.sum(F.col("n") * copies).alias("n")), categorical)
-            return cls(examples.where(is_training), counts, n_examples, F.col(N_ROWS) * copies, codes)
-
-        return concurrently(levels.sparkSession, {part: partial(without, part) for part in parts})
+            weights = (
+                levels.where(is_training)
+                .groupBy("column_name", "value")
+                .agg(F.sum(F.col("n") * copies).alias("n"))
+            )
+            codes = CodeBook.from_counts(weights, categorical)
+            return cls(examples.where(is_training), counts, n_examples, n_rows * copies, codes)
+
+        return concurrently(examples.spark, {part: partial(without, part) for part in parts})
 
 
 def _class_sizes(examples: Examples, *by: str) -> list[Row]:

@@ -53,11 +53,13 @@ class ForestModel(Classifier):
     def importances(self, threshold: float = MIN_IMPORTANCE) -> Importances:
         """Each feature's share of a tree's impurity decrease, averaged over the trees."""
         shares = self.model.featureImportances.toArray().tolist()
-        return Importances(dict(zip(self.vectorizer.features.names, shares, strict=True)), threshold)
+        by_feature = dict(zip(self.vectorizer.features.names, shares, strict=True))
+        return Importances(by_feature, threshold)
 
     def _predict(self, rows: DataFrame, output: str) -> DataFrame:
         model = self.model
-        columns = {model.rawPredictionCol: "", model.predictionCol: "", model.probabilityCol: output}
+        unwanted = {model.rawPredictionCol: "", model.predictionCol: ""}
+        columns = unwanted | {model.probabilityCol: output}
         scored = model.transform(self.vectorizer.transform(rows), columns)
         return scored.withColumn(output, vector_to_array(scored[output])[1])
 

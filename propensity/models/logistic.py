@@ -64,8 +64,8 @@ class LogisticModel(Classifier):
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """``term, coefficient`` for the intercept and each feature."""
-        names = ["intercept", *self.vectorizer.features.names]
-        return local_table(spark, zip(names, self.terms, strict=True), "term string, coefficient double")
+        terms = zip(["intercept", *self.vectorizer.features.names], self.terms, strict=True)
+        return local_table(spark, terms, "term string, coefficient double")
 
     def objective_history(self, spark: SparkSession) -> DataFrame:
         """``iteration, objective``: the penalised mean log loss, from the intercept-only start."""
@@ -74,8 +74,9 @@ class LogisticModel(Classifier):
 
     def _predict(self, rows: DataFrame, output: str) -> DataFrame:
         features = self.vectorizer.features
+        probability = logistic_probability(features, [sql_double(term) for term in self.terms])
         encoded = self.vectorizer.codes.encode(rows, features.categorical)
-        return encoded.withColumn(output, logistic_probability(features, [*map(sql_double, self.terms)]))
+        return encoded.withColumn(output, probability)
 
 
 def logistic_probability(features: Features, terms: Sequence[str]) -> Column:

@@ -1,39 +1,36 @@
-"""Grid search by cross-validation or on a single hold-out.
+"""Grid search by cross-validation or on a single hold-out: folds, grids and results.
 
 Each fold learns its own class weights and category codes from its training side, and is judged
 on unweighted rows, so nothing leaks. MLlib's ``CrossValidator`` would fit every grid point and
-run an evaluation job for each. Here grid points that must give the same model share a fit, and
-one query judges them all.
+run an evaluation job for each. In :mod:`~propensity.models.tree_search` and
+:mod:`~propensity.models.logistic_search`, grid points that must give the same model share a fit,
+and one query judges them all.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import astuple, dataclass, fields, replace
-from functools import partial
+from collections.abc import Callable, Sequence
+from dataclasses import astuple, dataclass, fields
 from itertools import product
 from statistics import fmean
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.functions.literals import nested_literal
-from propensity.models.examples import N_ROWS, Examples, TrainingSet
-from propensity.models.logistic import Logistic, logistic_probability
-from propensity.models.tree import LEAF, Tree, node_depth, numeric_distributions
-from propensity.models.vectors import Vectorizer
-from propensity.operators.reshape import union_all
+from propensity.models.examples import Examples, TrainingSet
+from propensity.models.logistic import Logistic
+from propensity.models.tree import Tree
 from propensity.operators.roc import Roc
 from propensity.operators.sampling import FOLD, N_FOLDS, SPLIT, TEST
-from propensity.sources.storage import checkpointed
 from propensity.sources.tables import local_table
-from propensity.threads import MAX_THREADS, concurrently
+from propensity.threads import MAX_THREADS
 
 Settings = Tree | Logistic
 
+# Scored rows name their grid point and their fold by position.
+GRID_POINT, FOLD_NO = "_grid_point", "_fold_no"
+
 _SQL_TYPES = {"int": "int", "float": "double", "bool": "boolean"}
-_TRIAL_KEYS = ["_setting", "_fold"]
 _TASKS_PER_CORE = 3
 
 
@@ -55,9 +52,16 @@ def cross_validation(examples: Examples, n_folds: int = N_FOLDS) -> list[Fold]:
     return _folds(examples, FOLD, range(n_folds))
 
 
-def hold_out(examples: Examples) -> list[Fold]:
-    """Hold out the test side of the examples' ``data_split``, once."""
-    return _folds(examples, SPLIT, [TEST])
+def hold_out(examples: Examples) -> Fold:
+    """Hold out the test side of the examples' ``data_split``."""
+    return _folds(examples, SPLIT, [TEST])[0]
+
+
+def fits_at_once(fold: Fold) -> int:
+    """Many fits if each takes few tasks; one, and so one cached copy, if it fills the cluster."""
+    examples = fold.training.examples
+    n_tasks = _TASKS_PER_CORE * examples.spark.sparkContext.defaultParallelism
+    return min(max(n_tasks // max(examples.n_partitions(), 1), 1), MAX_THREADS)
 
 
 @dataclass(frozen=True)
@@ -81,6 +85,18 @@ class Search:
 
     trials: Sequence[Trial]
 
+    @classmethod
+    def judge(cls, curves: Roc, settings: Sequence[Settings], n_folds: int, metric: str) -> Search:
+        """Take a column of :meth:`Roc.metrics` from held-out curves by grid point and fold."""
+        measured = curves.metrics().selectExpr(GRID_POINT, FOLD_NO, "tp + tn + fp + fn", metric)
+        outcomes = {(point, fold): (n, value) for point, fold, n, value in measured.collect()}
+        trials = []
+        for point, each in enumerate(settings):
+            by_fold = [outcomes.get((point, fold), (0, None)) for fold in range(n_folds)]
+            n_judged, metrics = zip(*by_fold, strict=True)
+            trials.append(Trial(each, n_judged, metrics))
+        return cls(trials)
+
     @property
     def best(self) -> Trial:
         """The trial with the highest mean; of equal ones, the first."""
@@ -100,151 +116,17 @@ class Search:
         ]
         return self._table(spark, rows, "fold int, n_judged bigint, metric double")
 
-    def _table(self, spark: SparkSession, rows: Sequence[tuple], details: str) -> DataFrame:
+    def _table(self, spark: SparkSession, rows: Sequence[tuple], detail_schema: str) -> DataFrame:
         best = self.best
-        settings = ", ".join(f"{each.name} {_SQL_TYPES[each.type]}" for each in fields(best.settings))
-        return local_table(
-            spark,
-            [(*astuple(trial.settings), *values, trial.mean, trial is best) for trial, *values in rows],
-            f"{settings}, {details}, mean_metric double, is_best boolean",
-        )
-
-
-def search_trees(folds: Sequence[Fold], settings: Sequence[Tree], metric: str = "auc") -> Search:
-    """Judge tree settings by a column of :meth:`Roc.metrics`.
-
-    Trees grow greedily, so a shallow tree is the top of a deeper one. For each set of cuts only
-    the deepest tree is fitted, and its leaves are pooled upwards for the other depths.
-    """
-    spark = folds[0].held_out.rows.sparkSession
-    families = concurrently(
-        spark, {i: partial(_tree_families, fold.training, settings) for i, fold in enumerate(folds)}
-    )
-    fits = {
-        (i, family_no): partial(_count_by_node, folds[i], i, cuts, members)
-        for i, fold_families in families.items()
-        for family_no, (cuts, members) in enumerate(fold_families)
-    }
-    sums = [F.sum(name).alias(name) for name in ("positives", "negatives")]
-    nodes = (
-        union_all(concurrently(spark, fits, _fits_at_once(folds)).values())
-        .selectExpr("*", "inline(depths)")
-        .groupBy(*_TRIAL_KEYS, F.expr(f"shiftright({LEAF}, greatest({node_depth(LEAF)} - depth, 0))"))
-        .agg(F.expr("sum(positive_weight) / sum(weight) AS score"), *sums)
-    )
-    counts = nodes.where("positives + negatives > 0").groupBy(*_TRIAL_KEYS, "score").agg(*sums)
-    return _judge(Roc.from_counts(counts, _TRIAL_KEYS), settings, len(folds), metric)
-
-
-def search_logistic(folds: Sequence[Fold], settings: Sequence[Logistic], metric: str = "auc") -> Search:
-    """Judge logistic settings by a column of :meth:`Roc.metrics`.
-
-    A fit that ends before a lower iteration limit also stands for that limit. Each held-out row
-    is read once, and scored by all of its fold's models.
-    """
-    spark = folds[0].held_out.rows.sparkSession
-    families: dict[Logistic, dict[int, Logistic]] = defaultdict(dict)
-    for number, each in enumerate(settings):
-        families[replace(each, max_iter=0)][number] = each
-    inputs = concurrently(
-        spark, {i: partial(_shared_instances, fold.training) for i, fold in enumerate(folds)}
-    )
-    fits = {
-        (i, family): partial(_fit_iteration_limits, *inputs[i], members)
-        for i in inputs
-        for family, members in families.items()
-    }
-    fitted = concurrently(spark, fits, _fits_at_once(folds))
-    scored = union_all(
-        _score_all(fold, i, [model for family in families for model in fitted[i, family]])
-        for i, fold in enumerate(folds)
-    )
-    return _judge(Roc.of(scored, "label", "score", _TRIAL_KEYS, N_ROWS), settings, len(folds), metric)
+        settings = [f"{field.name} {_SQL_TYPES[field.type]}" for field in fields(best.settings)]
+        schema = ", ".join([*settings, detail_schema, "mean_metric double, is_best boolean"])
+        complete = [
+            (*astuple(trial.settings), *details, trial.mean, trial is best)
+            for trial, *details in rows
+        ]
+        return local_table(spark, complete, schema)
 
 
 def _folds(examples: Examples, column: str, parts: Sequence) -> list[Fold]:
     training = TrainingSet.leaving_out(examples, column, parts)
     return [Fold(training[part], examples.where(F.col(column) == part)) for part in parts]
-
-
-def _fits_at_once(folds: Sequence[Fold]) -> int:
-    """Many fits if each takes few tasks; one, and so one cached copy, if it fills the cluster."""
-    examples = folds[0].training.examples
-    n_tasks = _TASKS_PER_CORE * examples.rows.sparkSession.sparkContext.defaultParallelism
-    return min(max(n_tasks // max(examples.n_partitions(), 1), 1), MAX_THREADS)
-
-
-def _judge(roc: Roc, settings: Sequence[Settings], n_folds: int, metric: str) -> Search:
-    measured = roc.metrics().select(*_TRIAL_KEYS, F.expr("tp + tn + fp + fn"), metric).collect()
-    outcomes = {(number, fold): outcome for number, fold, *outcome in measured}
-    trials = []
-    for number, each in enumerate(settings):
-        by_fold = [outcomes.get((number, fold), (0, None)) for fold in range(n_folds)]
-        trials.append(Trial(each, *zip(*by_fold, strict=True)))
-    return Search(trials)
-
-
-def _tree_families(training: TrainingSet, settings: Sequence[Tree]) -> list[tuple[dict, dict[int, Tree]]]:
-    """The cuts and the numbered settings of each set of trees that differ only in depth."""
-    distributions = numeric_distributions(training)
-    cuts = {n_bins: distributions.cuts(n_bins) for n_bins in {each.max_bins for each in settings}}
-    families: dict[tuple, dict[int, Tree]] = defaultdict(dict)
-    for number, each in enumerate(settings):
-        families[tuple(cuts[each.max_bins].items()), each.one_hot][number] = each
-    return [(dict(shared_cuts), members) for (shared_cuts, _), members in families.items()]
-
-
-def _count_by_node(fold: Fold, fold_no: int, cuts: Mapping, members: Mapping[int, Tree]) -> DataFrame:
-    """Fit a family's deepest tree; sum the training weights and held-out rows of each leaf."""
-    training = fold.training
-    model = max(members.values(), key=lambda each: each.max_depth).fit_with_cuts(training, cuts)
-    learned = training.examples.rows.withColumns({"_weight": training.weight, N_ROWS: F.lit(0)})
-    judged = fold.held_out.rows.withColumn("_weight", F.lit(0))
-    label = F.col(training.examples.label).cast("int")
-    leaves = model.with_leaf(learned.unionByName(judged)).groupBy(LEAF).agg(
-        F.sum("_weight").alias("weight"),
-        F.sum(F.col("_weight") * label).alias("positive_weight"),
-        F.sum(F.col(N_ROWS) * label).alias("positives"),
-        F.sum(F.col(N_ROWS) * (1 - label)).alias("negatives"),
-    )
-    depths = _per_setting({number: each.max_depth for number, each in members.items()}, "depth", "int")
-    return checkpointed(leaves.withColumns({"_fold": F.lit(fold_no), "depths": depths}))
-
-
-def _shared_instances(training: TrainingSet) -> tuple[Vectorizer, DataFrame]:
-    """Encode a fold once for all of its fits. Single rows are cheaper to read again than to copy."""
-    vectorizer = Vectorizer(training.examples.features, training.codes)
-    instances = vectorizer.instances(training)
-    return vectorizer, checkpointed(instances) if training.examples.is_tallied else instances
-
-
-def _fit_iteration_limits(
-    vectorizer: Vectorizer, instances: DataFrame, members: Mapping[int, Logistic]
-) -> list[tuple[int, list[float]]]:
-    """The number and the fitted terms of each of some settings that differ only in ``max_iter``."""
-    fitted, terms, n_iterations = [], None, 0
-    for number, each in sorted(members.items(), key=lambda member: -member[1].max_iter):
-        if terms is None or n_iterations > each.max_iter:
-            model = each.fit_instances(vectorizer, instances)
-            terms, n_iterations = model.terms, model.n_iterations
-        fitted.append((number, terms))
-    return fitted
-
-
-def _score_all(fold: Fold, fold_no: int, models: Sequence[tuple[int, list[float]]]) -> DataFrame:
-    held_out, features = fold.held_out, fold.held_out.features
-    encoded = fold.training.codes.encode(held_out.rows, features.categorical)
-    terms = [f"_terms[{i}]" for i in range(len(features.names) + 1)]
-    return encoded.select("*", F.inline(_per_setting(dict(models), "_terms", "array<double>"))).select(
-        "_setting",
-        F.lit(fold_no).alias("_fold"),
-        F.col(held_out.label).alias("label"),
-        logistic_probability(features, terms).alias("score"),
-        N_ROWS,
-    )
-
-
-def _per_setting(values: Mapping[int, object], name: str, data_type: str) -> Column:
-    """A constant that ``inline`` turns into a row ``_setting, <name>`` per numbered setting."""
-    entries = [{"_setting": number, name: value} for number, value in values.items()]
-    return nested_literal(entries, f"array<struct<_setting: int, {name}: {data_type}>>")

@@ -45,12 +45,15 @@ class Tree:
         """Grow the tree on the weighted examples."""
         return self.fit_with_cuts(training, numeric_distributions(training).cuts(self.max_bins))
 
-    def fit_with_cuts(self, training: TrainingSet, cuts: Mapping[str, Sequence[float]]) -> TreeModel:
+    def fit_with_cuts(
+        self, training: TrainingSet, cuts: Mapping[str, Sequence[float]]
+    ) -> TreeModel:
         """Grow the tree with the cuts for ``max_bins`` already at hand."""
         vectorizer = Vectorizer.for_trees(training, cuts, self.one_hot)
         estimator = DecisionTreeRegressor(
             maxDepth=self.max_depth,
-            maxBins=max(self.max_bins, vectorizer.max_categories),
+            # The numbers are binned already; MLlib needs a bin for each, and may add one for zero.
+            maxBins=max(self.max_bins + 1, vectorizer.max_categories),
             minInfoGain=_MIN_GAIN,
             seed=SEED,
             **MLLIB_COLUMNS,
@@ -93,7 +96,8 @@ class TreeModel(Classifier):
             raise ValueError("Rules are listed by feature, so they need a tree on category codes")
         examples = training.examples
         is_positive = F.col(examples.label) == 1
-        leaves = self.with_leaf(examples.rows).groupBy(LEAF).agg(
+        by_leaf = self.with_leaf(examples.rows).groupBy(LEAF)
+        leaves = by_leaf.agg(
             F.sum(F.when(~is_positive, training.weight).otherwise(0)).alias("n_negative"),
             F.sum(F.when(is_positive, training.weight).otherwise(0)).alias("n_positive"),
         )
@@ -106,10 +110,11 @@ class TreeModel(Classifier):
         return nodes.selectExpr("*", "int(n_positive > n_negative) AS prediction")
 
     def _predict(self, rows: DataFrame, output: str) -> DataFrame:
-        return self.model.transform(self.vectorizer.transform(rows), {self.model.predictionCol: output})
+        vectors = self.vectorizer.transform(rows)
+        return self.model.transform(vectors, {self.model.predictionCol: output})
 
     def _rules(self) -> DataFrame:
-        """``node_id, feature, threshold, left_values``, with bins and codes turned back into values."""
+        """``node_id, feature, threshold, left_values``: bins and codes turned back into values."""
         codes = self.vectorizer.codes.table
         rules = local_table(
             codes.sparkSession,
@@ -130,7 +135,8 @@ class TreeModel(Classifier):
             return None, None, None
         feature = self.vectorizer.features.names[split.slot]
         cuts = self.vectorizer.cuts.get(feature)
-        return feature, cuts[int(split.threshold)] if cuts else split.threshold, split.left_codes
+        threshold = cuts[int(split.threshold) - 1] if cuts else split.threshold
+        return feature, threshold, split.left_codes
 
     def _structure(self) -> dict[int, _Split | None]:
         """Each node's split, None for a leaf, in the pre-order by which MLlib numbers leaves.

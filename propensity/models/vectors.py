@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml.feature import Bucketizer, OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from propensity.functions.literals import sql_name
 from propensity.models.examples import TrainingSet
@@ -29,7 +30,7 @@ class Vectorizer:
     """The fitted steps before a classifier, the same for training and for scoring.
 
     A categorical feature fills one slot with its code or, if ``one_hot``, one slot per known
-    value. A numeric feature listed in ``cuts`` enters as the number of cuts below it.
+    value. A numeric feature listed in ``cuts`` enters as the number of its bin, from 1.
     """
 
     features: Features
@@ -64,7 +65,9 @@ class Vectorizer:
             indicators = {name: f"_indicators_of_{name}" for name in known}
             prepared = _add_indicators(prepared, indicators)
             slots |= indicators
-        assembler = VectorAssembler(inputCols=[*slots.values()], outputCol=VECTOR, handleInvalid="keep")
+        assembler = VectorAssembler(
+            inputCols=[*slots.values()], outputCol=VECTOR, handleInvalid="keep"
+        )
         return assembler.transform(prepared).select(*rows.columns, VECTOR)
 
     def instances(self, training: TrainingSet) -> DataFrame:
@@ -74,7 +77,9 @@ class Vectorizer:
         examples = training.examples
         weighted = examples.rows.withColumn(WEIGHT, training.weight)
         instances = self.transform(weighted).selectExpr(
-            VECTOR, f"double({sql_name(examples.label)}) AS {LABEL}", f"double({WEIGHT}) AS {WEIGHT}"
+            VECTOR,
+            f"double({sql_name(examples.label)}) AS {LABEL}",
+            f"double({WEIGHT}) AS {WEIGHT}",
         )
         if any(name not in self.codes.lookup.inline for name in self.features.categorical):
             # MLlib runs the plan of its input several times, and would repeat the joins each time.
@@ -112,17 +117,19 @@ class Vectorizer:
             for name in outputs
         ]
         bucketizer = Bucketizer(
-            splitsArray=splits, inputCols=[*outputs], outputCols=[*outputs.values()], handleInvalid="keep"
+            splitsArray=splits,
+            inputCols=list(outputs),
+            outputCols=list(outputs.values()),
+            handleInvalid="keep",
         )
-        rows = bucketizer.transform(rows)
-        for output in outputs.values():
-            # The bucketizer marks its output as categories, which a tree would take as unordered.
-            rows = rows.withMetadata(output, {"ml_attr": {"type": "numeric"}})
-        return rows
+        # Adding 1 drops the metadata that marks buckets as unordered categories. It also avoids
+        # the value 0, whose share MLlib's trees only estimate and can miss.
+        numbers = {output: F.col(output) + 1 for output in outputs.values()}
+        return bucketizer.transform(rows).withColumns(numbers)
 
 
 def _add_indicators(encoded: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
-    """The encoder reads the sizes from metadata, and drops the last code: that of null and unseen."""
+    """The encoder takes its sizes from metadata, and drops the last code, that of null."""
     if not outputs:
         return encoded
     encoder = OneHotEncoder(inputCols=[*map(index_name, outputs)], outputCols=[*outputs.values()])

@@ -6,12 +6,15 @@ differ a little from those in :mod:`propensity.operators.outliers`. Only finite
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from propensity.functions.literals import nested_literal
 from propensity.functions.numeric import finite
 from propensity.operators.outliers import Fence
 from propensity.operators.quantiles import Distributions
@@ -19,8 +22,8 @@ from propensity.operators.reshape import stack_columns, summary_rows
 
 
 class _Box(NamedTuple):
-    fence: Fence = Fence()
-    median: float | None = None
+    fence: Fence
+    median: float | None
 
 
 def box_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -49,20 +52,21 @@ def box_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def fliers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``column_name, value, side, n``: each distinct value beyond a whisker, ``low`` or ``high``."""
+    """``column_name, value, side, n``: each distinct value beyond the low or the high whisker."""
     numbers = _finite_values(rows, columns)
-    points = {}
-    for name, (fence, _) in _boxes(numbers).items():
-        value = F.col(name)
-        side = F.when(value < fence.lower_bound, "low").when(value > fence.upper_bound, "high")
-        points[name] = F.struct(value.alias("value"), side.alias("side"))
-    return (
-        stack_columns(numbers, points)
-        .select("column_name", "value.*")
-        .where("side IS NOT NULL")
-        .groupBy("column_name", "value", "side")
+    boxes = _boxes(numbers)
+    outside = {name: ~box.fence.contains(F.col(name)) for name, box in boxes.items()}
+    points = {name: F.when(is_outside, F.col(name)) for name, is_outside in outside.items()}
+    counts = (
+        stack_columns(numbers.where(reduce(operator.or_, outside.values())), points)
+        .where("value IS NOT NULL")
+        .groupBy("column_name", "value")
         .agg(F.count("*").alias("n"))
     )
+    medians = {name: box.median for name, box in boxes.items()}
+    is_low = F.col("value") < nested_literal(medians, "map<string, double>")[F.col("column_name")]
+    side = F.when(is_low, "low").otherwise("high")
+    return counts.select("column_name", "value", side.alias("side"), "n")
 
 
 def _finite_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -70,22 +74,8 @@ def _finite_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _boxes(numbers: DataFrame) -> dict[str, _Box]:
-    """Interpolate each column's quartiles at the positions ``p * (n - 1)``, counted from 0."""
-    distributions = Distributions(numbers, numbers.columns)
-    positions = {
-        name: [divmod(quarters * (n - 1), 4) for quarters in (1, 2, 3)]
-        for name, n in distributions.sizes.items()
-        if n
+    quartiles = Distributions(numbers, numbers.columns).interpolated([0.25, 0.5, 0.75])
+    return {
+        name: _Box(Fence.from_quartiles(q1, q3), median)
+        for name, (q1, median, q3) in quartiles.items()
     }
-    neighbours = {
-        name: [rank for whole, rest in places for rank in (whole + 1, whole + 1 + (rest > 0))]
-        for name, places in positions.items()
-    }
-    boxes = dict.fromkeys(numbers.columns, _Box())
-    for name, values in distributions.values_at(neighbours).items():
-        q1, median, q3 = (
-            below + (above - below) * rest / 4
-            for (_, rest), below, above in zip(positions[name], values[::2], values[1::2], strict=True)
-        )
-        boxes[name] = _Box(Fence.from_quartiles(q1, q3), median)
-    return boxes

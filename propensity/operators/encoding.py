@@ -50,8 +50,10 @@ class Features:
         return Features(names, tuple(name for name in names if name in self.categorical))
 
     def has_all_numbers(self) -> Column:
-        """Whether no numeric feature is null or NaN. A missing category has a code; these do not."""
-        present = [f"{name} IS NOT NULL AND NOT isnan({name})" for name in map(sql_name, self.numeric)]
+        """Whether no numeric feature is null or NaN. Only missing categories have a code."""
+        present = [
+            f"{name} IS NOT NULL AND NOT isnan({name})" for name in map(sql_name, self.numeric)
+        ]
         return F.expr(" AND ".join(present) or "true")
 
 

@@ -35,7 +35,7 @@ class Lookup:
         return cls(entries, inline)
 
     def add_results(self, rows: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
-        """For each column in ``outputs``, add its result under the given name; null if it has none."""
+        """Add each named column's result under the name that ``outputs`` gives; null for none."""
         map_type = f"map<string, {self.entries.schema['result'].dataType.simpleString()}>"
         inlined = {}
         for name, output in outputs.items():

@@ -28,7 +28,7 @@ _RANGE, _SLICE = "_range", "_slice"
 class OrderedGroups:
     """Rows in groups, with an order that has no ties within a group.
 
-    ``rows`` carries a helper column, so finish with a ``select`` of what is wanted.
+    ``rows`` carries helper columns, so finish with a ``select`` of what is wanted.
     """
 
     rows: DataFrame
@@ -69,7 +69,7 @@ class OrderedGroups:
         return replace(self, rows=self.rows.withColumns(dict(columns)))
 
     def with_running_totals(self, *columns: str) -> OrderedGroups:
-        """Add ``running_<column>``, up to and including the row, and the group's ``total_<column>``."""
+        """Add ``running_<column>``, which includes the row, and the group's ``total_<column>``."""
         so_far = self._within_range().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         if self.n_ranges == 1:
             whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -82,12 +82,14 @@ class OrderedGroups:
         whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         informed = self._with_range_facts(
             [F.sum(name).alias(name) for name in columns],
-            [F.zeroifnull(F.sum(name).over(earlier)).alias(f"running_{name}") for name in columns]
+            [F.sum(name).over(earlier).alias(f"_before_{name}") for name in columns]
             + [F.sum(name).over(whole).alias(f"total_{name}") for name in columns],
         )
-        return informed.with_columns(
-            {f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in columns}
-        )
+        running = {
+            f"running_{name}": F.zeroifnull(f"_before_{name}") + F.sum(name).over(so_far)
+            for name in columns
+        }
+        return informed.with_columns(running)
 
     def with_next(self, *columns: str) -> OrderedGroups:
         """Add ``next_<column>`` of columns without nulls; it is null in a group's last row."""

@@ -11,7 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.functions.literals import sql_name
 from propensity.functions.numeric import percentage, without_nan
 from propensity.operators.joins import left_join
 from propensity.operators.profiling import numeric_statistics
@@ -34,7 +33,9 @@ class Fence(NamedTuple):
     upper_bound: float | None = None
 
     @classmethod
-    def from_quartiles(cls, q1: float | None, q3: float | None, factor: float = IQR_FACTOR) -> Fence:
+    def from_quartiles(
+        cls, q1: float | None, q3: float | None, factor: float = IQR_FACTOR
+    ) -> Fence:
         """Put the bounds ``factor`` interquartile ranges outside the quartiles."""
         if q1 is None or q3 is None:
             return cls()
@@ -77,7 +78,9 @@ class Fences:
         return cls(fitted, keep_missing)
 
     @classmethod
-    def from_table(cls, table: DataFrame, columns: Sequence[str], keep_missing: bool = False) -> Fences:
+    def from_table(
+        cls, table: DataFrame, columns: Sequence[str], keep_missing: bool = False
+    ) -> Fences:
         """Restore the fences of some columns from the rows of :meth:`to_table`."""
         wanted = table.where(F.col("column_name").isin(*columns))
         stored = wanted.select("column_name", *Fence._fields).collect()
@@ -108,7 +111,9 @@ class Fences:
 
     def flag(self, rows: DataFrame) -> DataFrame:
         """Add a 0/1 flag ``<column>_out`` per column, and their sum as ``outliers``."""
-        flags = {f"{name}_out": F.when(self.accepts(name), 0).otherwise(1) for name in self.by_column}
+        flags = {
+            f"{name}_out": F.when(self.accepts(name), 0).otherwise(1) for name in self.by_column
+        }
         return rows.withColumns({**flags, OUTLIER_COUNT: reduce(operator.add, flags.values())})
 
 
@@ -163,19 +168,30 @@ def fences_by_group(
     rows: DataFrame, columns: Sequence[str], by: Sequence[str], factor: float = IQR_FACTOR
 ) -> DataFrame:
     """Exact fences per group and column, with its ``n`` values and the ``n_outside`` of them."""
-    quartiles = quantiles_by_group(rows, columns, by, (25, 75))
-    fitted, summaries = [], []
-    for position, name in enumerate(columns):
-        is_own = F.col("column_name") == name
-        q1, q3 = (F.max(F.when(is_own & (F.col("pct") == pct), F.col("value"))) for pct in (25, 75))
-        fields = {"n": F.max(F.when(is_own, F.col("n")))} | Fence.from_quartiles(q1, q3, factor)._asdict()
-        fitted += [value.alias(f"_{field}_{position}") for field, value in fields.items()]
-        # Spark takes NaN, as a value or as a bound, to be above every number.
-        value, lower, upper = sql_name(name), f"_lower_bound_{position}", f"_upper_bound_{position}"
-        is_outside = f"NOT (isnan({value}) OR isnan({lower}) OR {value} BETWEEN {lower} AND {upper})"
-        summaries.append(
-            {"column_name": F.lit(name)}
-            | {field: F.first(f"_{field}_{position}") for field in fields}
-            | {"n_outside": F.count_if(F.expr(is_outside))}
-        )
-    return summary_rows(left_join(rows, quartiles.groupBy(*by).agg(*fitted), by), summaries, by)
+    q1, q3 = F.col("q1"), F.col("q3")
+    reach = factor * (q3 - q1)
+    fences = (
+        quantiles_by_group(rows, columns, by, (25, 75))
+        .groupBy(*by, "column_name", "n")
+        .agg(F.min("value").alias("q1"), F.max("value").alias("q3"))
+        .withColumns({"lower_bound": q1 - reach, "upper_bound": q3 + reach})
+    )
+    # With a group's fences side by side, as <column>_<field>, each row is looked up only once.
+    fields = ["n", *Fence._fields]
+    side_by_side = (
+        fences.groupBy(*by)
+        .pivot("column_name", list(columns))
+        .agg(*[F.first(field).alias(field) for field in fields])
+    )
+    summaries = [
+        {"column_name": F.lit(name)}
+        | {field: F.first(f"{name}_{field}") for field in fields}
+        | {"n_outside": F.count_if(_is_outside(name, f"{name}_lower_bound", f"{name}_upper_bound"))}
+        for name in columns
+    ]
+    return summary_rows(left_join(rows.select(*by, *columns), side_by_side, by), summaries, by)
+
+
+def _is_outside(value: str, lower_bound: str, upper_bound: str) -> Column:
+    number, lower, upper = (without_nan(F.col(name)) for name in (value, lower_bound, upper_bound))
+    return ~number.between(lower, upper)

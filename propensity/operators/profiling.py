@@ -163,10 +163,8 @@ def histograms_by_label(
     Both classes share bins of equal width, from a column's smallest to its largest finite value.
     """
     numbers = labelled(rows, label).select(label, *[finite(F.col(c)).alias(c) for c in columns])
-    extremes = numbers.agg(*[F.array(F.min(name), F.max(name)) for name in columns]).first()
-    low, high = (
-        F.get(nested_literal(list(ends), "array<double>"), POSITION) for ends in zip(*extremes, strict=True)
-    )
+    extremes = numbers.agg(F.array(*map(F.min, columns)), F.array(*map(F.max, columns))).first()
+    low, high = (F.get(nested_literal(ends, "array<double>"), POSITION) for ends in extremes)
     place = F.zeroifnull(F.floor(F.try_divide(n_bins * (F.col("value") - low), high - low)))
     histograms = aggregate_columns(
         numbers,

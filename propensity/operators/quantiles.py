@@ -1,6 +1,6 @@
 """Exact and approximate quantiles that neither sort nor shuffle the rows.
 
-One scan counts the values in bins that widen with their size, noting each bin's smallest and largest
+One scan counts the values in bins that widen with their size, noting each bin's lowest and highest
 value. Only bins that hide a wanted rank are then split and counted again. Whole numbers such as
 ages need one scan and amounts in cents usually two, however long the table is and however often
 a value repeats. The number of bins is limited by the range of a double, not by the row count.
@@ -69,6 +69,23 @@ class Distributions:
         found = self.values_at(ranks, relative_error)
         return {name: found.get(name, [None] * len(shares)) for name in self.sizes}
 
+    def interpolated(self, shares: Sequence[float]) -> dict[str, list[float | None]]:
+        """Each column's values interpolated at the positions ``share * (n - 1)``, from 0."""
+        positions = {
+            name: [_exact(share) * (n - 1) for share in shares]
+            for name, n in self.sizes.items()
+            if n
+        }
+        ranks = {
+            name: [nearest(place) + 1 for place in places for nearest in (math.floor, math.ceil)]
+            for name, places in positions.items()
+        }
+        found = {name: [None] * len(shares) for name in self.sizes}
+        for name, values in self.values_at(ranks).items():
+            neighbours = zip(positions[name], values[::2], values[1::2], strict=True)
+            found[name] = [low + (high - low) * float(place % 1) for place, low, high in neighbours]
+        return found
+
     def cuts(self, max_bins: int) -> dict[str, tuple[float, ...]]:
         """Inclusive upper ends that divide each column into at most ``max_bins`` even parts.
 
@@ -209,11 +226,15 @@ def _target_bins(
     )
 
 
+def _exact(share: float | Fraction) -> Fraction:
+    """The share as it is written. In doubles, ``ceil(0.07 * 100)`` would be rank 8."""
+    if not 0 <= share <= 1:
+        raise ValueError(f"A quantile's share must lie between 0 and 1, not at {share}")
+    return Fraction(str(share))
+
+
 def _ranks(shares: Sequence[float | Fraction], n: int) -> list[int]:
-    """``ceil(share * n)`` in exact arithmetic: as doubles, 0.07 * 100 would give rank 8."""
-    if not all(0 <= share <= 1 for share in shares):
-        raise ValueError(f"Quantile shares must lie between 0 and 1, not {list(shares)}")
-    return [max(math.ceil(Fraction(str(share)) * n), 1) for share in shares]
+    return [max(math.ceil(_exact(share) * n), 1) for share in shares]
 
 
 def _locate(

@@ -110,7 +110,10 @@ class Roc:
         """
         repeats = "next_positives <=> positives AND next_negatives <=> negatives"
         marked = self.steps.with_next("positives", "negatives").with_columns(
-            {"kept": F.expr(f"int(running_points = 1 OR NOT ({repeats}))"), "won": F.expr(_PAIRS_WON)}
+            {
+                "kept": F.expr(f"int(running_points = 1 OR NOT ({repeats}))"),
+                "won": F.expr(_PAIRS_WON),
+            }
         )
         totals = marked.with_running_totals("kept", "won").rows
         kept = totals.where(f"kept = 1 AND {_HAS_BOTH_CLASSES}")
@@ -191,7 +194,9 @@ def balanced_cut_offs(rows: DataFrame, label: str, score: str, by: Sequence[str]
         for side in (TRAIN, TEST)
         for kind in ("positives", "negatives")
     }
-    counts = outcomes.groupBy(*by, "score").agg(*[F.expr(f"{s} AS {name}") for name, s in sums.items()])
+    counts = outcomes.groupBy(*by, "score").agg(
+        *[F.expr(f"{s} AS {name}") for name, s in sums.items()]
+    )
     steps = OrderedGroups.by_number(counts, by, "score", descending=True).with_running_totals(*sums)
     candidates = steps.rows.where(
         "train_positives + train_negatives > 0"
@@ -245,7 +250,9 @@ def _binned(outcomes: DataFrame, by: Sequence[str], worst_case: str, allowed: fl
     bin_no = F.expr(f"floor(greatest(-1, least(score * {_N_BINS}, {_N_BINS + 1}))) AS bin")
     bins = checkpointed(
         outcomes.groupBy(*by, bin_no).agg(
-            F.expr("min(score) < max(score) AS is_mixed"), F.min("score").alias("score"), *_class_sums()
+            F.expr("min(score) < max(score) AS is_mixed"),
+            F.expr("min(score) AS score"),
+            *_class_sums(),
         )
     )
     errors = bins.groupBy(*by).agg(F.expr(f"{worst_case} AS error"))

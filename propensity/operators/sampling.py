@@ -6,6 +6,7 @@ step needs a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -98,7 +99,9 @@ class ClassCounts:
         )
 
 
-def balance_by_stage(spark: SparkSession, label: str, **stages: ClassCounts) -> DataFrame:
+def balance_by_stage(
+    spark: SparkSession, label: str, stages: Mapping[str, ClassCounts]
+) -> DataFrame:
     """``stage, <label>, n, pct`` for each class that occurs in each of the named stages."""
     shares = [
         (stage, value, n, 100 * n / counts.total)

@@ -111,6 +111,11 @@ def as_examples(clean: DataFrame, features: Features = ALL_FEATURES) -> Examples
     return Examples.of(with_fold(with_split(clean, KEY), KEY), features, LABEL)
 
 
-def campaign_examples(spark: SparkSession, data_dir: str, features: Features) -> Examples:
-    """What the models learn from: :func:`as_examples` of the current campaign."""
-    return as_examples(clean_policyholders(spark, data_dir), features)
+def three_feature_examples(spark: SparkSession, data_dir: str) -> Examples:
+    """The current campaign's examples with the chosen features, which tally to a few rows."""
+    return as_examples(clean_policyholders(spark, data_dir), CHOSEN_FEATURES)
+
+
+def ten_feature_examples(spark: SparkSession, data_dir: str) -> Examples:
+    """The current campaign's examples with all features, ready for fits on single rows."""
+    return as_examples(clean_policyholders(spark, data_dir), ALL_FEATURES).spread()

@@ -34,6 +34,12 @@ def cleaning_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.before_and_after(rows, Fences.fit(rows, NUMERIC))
 
 
+def retention_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the one figure that says whether enough data is left: the share of rows kept."""
+    rows = policyholders(spark, data_dir)
+    return outliers.retention(rows, Fences.fit(rows, NUMERIC))
+
+
 def retention_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether cleaning costs some sales channels, or their responders, more than others."""
     rows = policyholders(spark, data_dir)

@@ -21,6 +21,13 @@ CLEANING_EFFECT = f"WITH {CLEAN_CTE}" + " UNION ALL ".join(
     for name in NUMERIC
 )
 
+RETENTION_RATE = f"""
+    WITH {CLEAN_CTE}
+    SELECT count(*) AS n_before, count(*) FILTER (outliers = 0) AS n_after,
+           100 * n_after / nullif(n_before, 0) AS pct_kept
+    FROM flagged
+"""
+
 RETENTION_BY_CHANNEL = f"""
     WITH {CLEAN_CTE}
     SELECT policy_sales_channel,

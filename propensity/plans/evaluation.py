@@ -74,6 +74,12 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return Roc.of(_scored_log(spark, data_dir), LABEL, "score", _MODEL_AND_SIDE).points()
 
 
+def prediction_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the ROC curve of each model's 0/1 predictions, which shows where it is operated."""
+    log = confusion.decided(_sided_log(spark, data_dir), LABEL, "prediction")
+    return Roc.of(log, LABEL, "prediction", _MODEL_AND_SIDE).corners()
+
+
 def roc_curve_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's ROC curve without redundant points, and the area up to each point."""
     return Roc.of(_scored_log(spark, data_dir), LABEL, "score", _MODEL_AND_SIDE).corners()

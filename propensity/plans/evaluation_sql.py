@@ -32,7 +32,8 @@ _CURVE_CTE = f"""
 def _rank_sum_auc(table: str, groups: str, score: str) -> str:
     """The ROC area by the Mann-Whitney formula, from the positives' mean ranks."""
     return f"""(
-        SELECT {groups}, sum(response)::BIGINT AS n_positive, sum(1 - response)::BIGINT AS n_negative,
+        SELECT {groups},
+               sum(response)::BIGINT AS n_positive, sum(1 - response)::BIGINT AS n_negative,
                (sum(response * mid_rank) - n_positive * (n_positive + 1) / 2)
                    / nullif(n_positive * n_negative, 0) AS auc
         FROM (
@@ -70,7 +71,8 @@ OVERFIT_CHECK = f"""
            max(rate) FILTER (data_split = 'test') AS test_value,
            train_value - test_value AS gap
     FROM ({CONFUSION_METRICS})
-    UNPIVOT INCLUDE NULLS (rate FOR metric IN (accuracy, sensitivity, specificity, balanced_accuracy))
+    UNPIVOT INCLUDE NULLS
+        (rate FOR metric IN (accuracy, sensitivity, specificity, balanced_accuracy))
     GROUP BY model_name, metric
 """
 
@@ -108,6 +110,23 @@ ROC_CURVE = f"""
     WHERE place = 1
 """
 
+PREDICTION_ROC_CURVE = f"""
+    WITH points AS (
+        SELECT model_name, data_split, tp, tn, fp, fn,
+               unnest([NULL, 1, 0])::DOUBLE AS threshold,
+               unnest([0, 1 - specificity, 1]) AS fpr,
+               unnest([0, sensitivity, 1]) AS tpr,
+               unnest([0, (1 - specificity) * sensitivity / 2, balanced_accuracy]) AS area
+        FROM ({CONFUSION_METRICS})
+        WHERE balanced_accuracy IS NOT NULL
+    )
+    SELECT model_name, data_split, row_number() OVER falling - 1 AS point_no,
+           threshold, fpr, tpr, area
+    FROM points
+    WHERE threshold IS NULL OR if(threshold = 1, tp + fp, tn + fn) > 0
+    WINDOW falling AS (PARTITION BY model_name, data_split ORDER BY threshold DESC NULLS FIRST)
+"""
+
 ROC_CURVE_AREA = f"""
     WITH {_CURVE_CTE},
     drawn AS (SELECT * FROM curve WHERE n_positive > 0 AND n_negative > 0),
@@ -120,7 +139,8 @@ ROC_CURVE_AREA = f"""
         SELECT model_name, data_split, 0, NULL, 0, 0 FROM drawn WHERE place = 1
     ),
     strips AS (
-        SELECT *, coalesce((fpr - lag(fpr) OVER along) * (tpr + lag(tpr) OVER along) / 2, 0) AS strip
+        SELECT *,
+               coalesce((fpr - lag(fpr) OVER along) * (tpr + lag(tpr) OVER along) / 2, 0) AS strip
         FROM points
         WINDOW along AS (PARTITION BY model_name, data_split ORDER BY place)
     )

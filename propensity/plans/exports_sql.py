@@ -8,7 +8,8 @@ _DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 
 def _is_integer(text: str, sql_type: str = "INT") -> str:
-    return f"(regexp_full_match({text}, '{_INTEGER}') AND try_cast({text} AS {sql_type}) IS NOT NULL)"
+    is_in_range = f"try_cast({text} AS {sql_type}) IS NOT NULL"
+    return f"(regexp_full_match({text}, '{_INTEGER}') AND {is_in_range})"
 
 
 _SPLIT_CTE = f"""

@@ -96,7 +96,7 @@ def encode_new_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the category values of new leads that the campaign never had, and how common they are."""
+    """Find and count the category values of new leads that the campaign never had."""
     codes = CodeBook.fit(policyholders(spark, data_dir), CATEGORICAL)
     unseen = unseen_values(read_table(spark, data_dir, NEW_LEADS), codes, ["message_id", KEY])
     per_lead = unseen.distinct().groupBy("column_name", "value", KEY).count()

@@ -22,7 +22,8 @@ def _encoded_cte(table: str) -> str:
     """``encoded``: the rows with each column's ``_levels``, ``_code`` (or null) and ``_index``."""
     columns = ", ".join(
         f"""(SELECT count(*) FROM codes WHERE column_name = '{name}') AS {name}_levels,
-            (SELECT code FROM codes WHERE column_name = '{name}' AND value = {name}) AS {name}_code"""
+            (SELECT code FROM codes WHERE column_name = '{name}' AND value = {name})
+                AS {name}_code"""
         for name in CATEGORICAL
     )
     indexes = ", ".join(
@@ -96,7 +97,8 @@ ENCODE_NEW_LEADS = f"""
 """
 
 UNSEEN_CATEGORIES = f"""
-    SELECT column_name, value, count(DISTINCT message_id) AS n_messages, count(DISTINCT id) AS n_leads
+    SELECT column_name, value,
+           count(DISTINCT message_id) AS n_messages, count(DISTINCT id) AS n_leads
     FROM {stacked("new_leads", CATEGORICAL, "VARCHAR")}
     ANTI JOIN {CATEGORIES} USING (column_name, value)
     WHERE value IS NOT NULL

@@ -33,10 +33,11 @@ _RANK_ERROR = 0.001
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the size, columns and types of both campaigns, to show where their types differ."""
-    return union_all(
-        profiling.shape(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
-        for name in (POLICYHOLDERS, PAST_CAMPAIGN)
-    )
+    shapes = []
+    for name in (POLICYHOLDERS, PAST_CAMPAIGN):
+        shape = profiling.shape(read_table(spark, data_dir, name))
+        shapes.append(shape.select(F.lit(name).alias("table_name"), "*"))
+    return union_all(shapes)
 
 
 def null_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,9 @@ def column_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.value_shares(clean.withColumn("annual_premium", band), columns)
 
 
-def responder_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def responder_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Show how responders differ from the others: category shares per class among clean rows.
 
     Also reports each class's share of those rows.

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from propensity.operators import sampling
 from propensity.operators.outliers import Fences
-from propensity.operators.sampling import ClassCounts
-from propensity.plans.campaign import KEY, LABEL, NUMERIC, policyholders
+from propensity.operators.sampling import SPLIT, TRAIN, ClassCounts
+from propensity.plans.campaign import KEY, LABEL, NUMERIC, clean_policyholders, policyholders
 from propensity.sources.outputs import job_output
 
 
@@ -46,4 +47,18 @@ def balanced_campaign_table(
     with job_output(spark, output_dir, "balanced_campaign_table") as output:
         output.report("ratio", clean.to_table(spark))
         output.write("balanced", sampling.oversample(fences.clean(rows), LABEL, clean))
-    return sampling.balance_by_stage(spark, LABEL, raw=raw, clean=clean, balanced=clean.oversampled())
+    stages = {"raw": raw, "clean": clean, "balanced": clean.oversampled()}
+    return sampling.balance_by_stage(spark, LABEL, stages)
+
+
+def resampling_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the clean training rows' class balance before and after each kind of resampling."""
+    sided = sampling.with_split(clean_policyholders(spark, data_dir), KEY)
+    train = sided.where(F.col(SPLIT) == TRAIN)
+    counts = ClassCounts.of(train, LABEL)
+    stages = {
+        "train": counts,
+        "oversampled": counts.oversampled(),
+        "undersampled": ClassCounts.of(sampling.undersample(train, LABEL, counts), LABEL),
+    }
+    return sampling.balance_by_stage(spark, LABEL, stages)

@@ -13,7 +13,8 @@ IMBALANCE_RATIO = """
 
 OVERSAMPLE_MINORITY = f"""
     WITH {weighted_cte("policyholders")}
-    SELECT * EXCLUDE (copies, copy_no) FROM (SELECT *, unnest(range(copies)) AS copy_no FROM weighted)
+    SELECT * EXCLUDE (copies, copy_no)
+    FROM (SELECT *, unnest(range(copies)) AS copy_no FROM weighted)
 """
 
 BALANCED_CAMPAIGN_TABLE = f"""

@@ -6,8 +6,8 @@ experiment changes one thing at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,14 +23,13 @@ from propensity.operators.confusion import CELLS, RATES, train_test_gaps
 from propensity.operators.profiling import value_shares
 from propensity.operators.sampling import FOLD, SPLIT, TEST, TRAIN, balance_by_stage
 from propensity.plans.campaign import (
-    ALL_FEATURES,
-    CHOSEN_FEATURES,
     DEEP_TREE,
     LABEL,
     PROFILED,
     SHALLOW_TREE,
     as_examples,
-    campaign_examples,
+    ten_feature_examples,
+    three_feature_examples,
 )
 from propensity.plans.exports import clean_and_report, load_exports
 from propensity.plans.tuning import search_tree_grid
@@ -50,7 +49,7 @@ def compare_classifiers(
     Also reports the importances and the tree's test ROC curve.
     """
     with job_output(spark, output_dir, "compare_classifiers") as output:
-        selection = _select_features(output, campaign_examples(spark, data_dir, ALL_FEATURES).spread())
+        selection = _select_features(output, ten_feature_examples(spark, data_dir))
         comparison = Comparison(concurrently(spark, selection.classifier_fits()), selection.tallied)
         output.report("tree_test_roc", comparison.curves(["tree"], TEST))
         return comparison.metrics()
@@ -61,12 +60,12 @@ def logistic_study(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Also reports the importances and the selected model's training ROC curve.
     """
-    examples = campaign_examples(spark, data_dir, ALL_FEATURES).spread()
+    examples = ten_feature_examples(spark, data_dir)
     with job_output(spark, output_dir, "logistic_study") as output:
         selection = _select_features(output, examples)
         training = {"all": selection.all_features, "selected": selection.training}
-        models = concurrently(spark, {name: partial(Logistic().fit, on) for name, on in training.items()})
-        comparison = Comparison(models, examples, "feature_set")
+        fits = {name: partial(Logistic().fit, on) for name, on in training.items()}
+        comparison = Comparison(concurrently(spark, fits), examples, "feature_set")
         output.report("selected_training_roc", comparison.curves(["selected"], TRAIN))
     inputs = {name: ",".join(sorted(on.examples.features.names)) for name, on in training.items()}
     features = _by_name("feature_set", inputs, "string").alias("features")
@@ -75,30 +74,28 @@ def logistic_study(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def compare_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what tuning gains: the hand-set tree against the cross-validated one."""
-    examples = campaign_examples(spark, data_dir, CHOSEN_FEATURES).tallied(SPLIT, FOLD)
+    examples = three_feature_examples(spark, data_dir).tallied(SPLIT, FOLD)
     training = TrainingSet.of(examples.train)
     trees = {"baseline": DEEP_TREE, "tuned": search_tree_grid(examples.train).best.settings}
     fits = {name: partial(tree.fit, training) for name, tree in trees.items()}
-    return _test_metrics(fits, examples).select(
-        _VARIANT,
-        _by_name(_VARIANT, {name: t.max_depth for name, t in trees.items()}, "int").alias("max_depth"),
-        _by_name(_VARIANT, {name: t.max_bins for name, t in trees.items()}, "int").alias("max_bins"),
-        "n_used",
-        *_METRICS,
-    )
+    settings = {name: asdict(tree) for name, tree in trees.items()}
+    details = _by_name(_VARIANT, settings, "struct<max_depth: int, max_bins: int>")
+    metrics = _test_metrics(fits, examples).withColumn("settings", details)
+    return metrics.select(_VARIANT, "settings.*", "n_used", *_METRICS)
 
 
 def compare_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether a shallow tree does better on one-hot indicators than on category codes."""
-    examples = campaign_examples(spark, data_dir, CHOSEN_FEATURES).tallied(SPLIT)
+    examples = three_feature_examples(spark, data_dir).tallied(SPLIT)
     training = TrainingSet.of(examples.train)
     trees = {"label": SHALLOW_TREE, "one_hot": _ONE_HOT_TREE}
-    return _test_metrics({name: partial(tree.fit, training) for name, tree in trees.items()}, examples)
+    fits = {name: partial(tree.fit, training) for name, tree in trees.items()}
+    return _test_metrics(fits, examples)
 
 
 def compare_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether a shallow tree does better after undersampling than after oversampling."""
-    examples = campaign_examples(spark, data_dir, CHOSEN_FEATURES)
+    examples = three_feature_examples(spark, data_dir)
     tallied = examples.tallied(SPLIT)
     weighted = TrainingSet.of(tallied.train)
     thinned = _undersampled(examples, weighted)
@@ -132,7 +129,7 @@ def response_study(spark: SparkSession, data_dir: str, output_dir: str | None =
             "oversampled": weighted.counts.oversampled(),
             "undersampled": thinned.counts,
         }
-        output.report("class_balance", balance_by_stage(spark, LABEL, **stages))
+        output.report("class_balance", balance_by_stage(spark, LABEL, stages))
 
         def fit_tuned_tree() -> Classifier:
             search = search_tree_grid(weighted.examples)
@@ -153,7 +150,11 @@ def response_study(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 @dataclass(frozen=True)
 class _Selection:
-    """The data of a study once a forest has chosen its features."""
+    """The data of a study once a forest has chosen its features.
+
+    The forest learned from ``all_features``. ``examples`` has the single rows of both sides with
+    the chosen features, ``tallied`` is their tally, and ``training`` is its training side.
+    """
 
     all_features: TrainingSet
     examples: Examples
@@ -170,12 +171,12 @@ class _Selection:
         }
 
 
-def _select_features(output: JobOutput, examples: Examples, keep: list[str] | None = None) -> _Selection:
+def _select_features(output: JobOutput, examples: Examples, keep: Sequence[str] = ()) -> _Selection:
     all_features = TrainingSet.of(examples.train)
     importances = Forest().fit(all_features).importances()
     output.report("importances", importances.to_table(output.spark))
     selected = examples.only(importances.model_inputs)
-    tallied = selected.tallied(SPLIT, *keep or [])
+    tallied = selected.tallied(SPLIT, *keep)
     return _Selection(all_features, selected, tallied, TrainingSet.of(tallied.train))
 
 

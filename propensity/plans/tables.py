@@ -35,11 +35,12 @@ def union_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reduced_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the campaign down to the customer, the three chosen features and a ``label`` column."""
-    return project(policyholders(spark, data_dir), [KEY, *CHOSEN_FEATURES.names], label=F.col(LABEL))
+    rows = policyholders(spark, data_dir)
+    return project(rows, [KEY, *CHOSEN_FEATURES.names], label=F.col(LABEL))
 
 
 def filter_by_class(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store responders and the others apart, as ``subsets/subset=yes`` and ``subsets/subset=no``."""
+    """Store responders as ``subsets/subset=yes`` and non-responders as ``subsets/subset=no``."""
     subset = F.when(F.col(LABEL) == 1, "yes").otherwise("no")
     rows = labelled(policyholders(spark, data_dir), LABEL).withColumn("subset", subset)
     with job_output(spark, output_dir, "filter_by_class") as output:

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from propensity.functions.literals import nested_literal
 from propensity.models.classifier import PREDICTION, PROBABILITY
-from propensity.models.comparison import Comparison
-from propensity.models.examples import Examples, TrainingSet
+from propensity.models.examples import N_ROWS, TrainingSet
 from propensity.models.forest import Forest
 from propensity.models.logistic import Logistic
 from propensity.models.tree import TreeModel
 from propensity.operators.encoding import feature_array
-from propensity.operators.sampling import SPLIT, TRAIN
+from propensity.operators.roc import Roc
+from propensity.operators.sampling import SPLIT
 from propensity.plans.campaign import (
     ALL_FEATURES,
     CHOSEN_FEATURES,
@@ -26,8 +26,8 @@ from propensity.plans.campaign import (
     LABEL,
     NEW_LEADS,
     SHALLOW_TREE,
-    campaign_examples,
-    clean_policyholders,
+    ten_feature_examples,
+    three_feature_examples,
 )
 from propensity.sources.outputs import job_output
 from propensity.sources.tables import read_table
@@ -37,7 +37,7 @@ _SHORT_RIDGE_FIT = Logistic(reg_param=0.01, max_iter=10)
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten features by a random forest's importances and mark those worth keeping."""
-    training = TrainingSet.of(campaign_examples(spark, data_dir, ALL_FEATURES).spread())
+    training = TrainingSet.of(ten_feature_examples(spark, data_dir))
     return Forest().fit(training).importances().to_table(spark)
 
 
@@ -48,7 +48,7 @@ def project_selected_features(
 
     Also reports the importances behind the selection.
     """
-    training = TrainingSet.of(campaign_examples(spark, data_dir, ALL_FEATURES).spread())
+    training = TrainingSet.of(ten_feature_examples(spark, data_dir))
     importances = Forest().fit(training).importances()
     selected = ALL_FEATURES.only(importances.selected)
     with job_output(spark, output_dir, "project_selected_features") as output:
@@ -63,53 +63,54 @@ def project_selected_features(
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic model on all ten features and give its coefficients."""
-    training = TrainingSet.of(campaign_examples(spark, data_dir, ALL_FEATURES).spread())
+    training = TrainingSet.of(ten_feature_examples(spark, data_dir))
     return Logistic().fit(training).coefficients(spark)
 
 
 def logistic_objective_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the loss of a ten-iteration ridge fit on all features, to see whether it converges."""
-    training = TrainingSet.of(campaign_examples(spark, data_dir, ALL_FEATURES).spread())
+    training = TrainingSet.of(ten_feature_examples(spark, data_dir))
     return _SHORT_RIDGE_FIT.fit(training).objective_history(spark)
 
 
 def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every clean contact a response probability by the three-feature logistic model."""
-    examples = campaign_examples(spark, data_dir, CHOSEN_FEATURES)
+    examples = three_feature_examples(spark, data_dir)
     model = Logistic().fit(TrainingSet.of(examples.tallied()))
     return model.score(examples.rows.select(KEY, *CHOSEN_FEATURES.names, LABEL))
 
 
 def logistic_training_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the three-feature logistic model's ROC curve on the rows that it was fitted on."""
-    everyone = clean_policyholders(spark, data_dir).withColumn(SPLIT, F.lit(TRAIN))
-    examples = Examples.of(everyone, CHOSEN_FEATURES, LABEL).tallied(SPLIT)
-    models = {"logistic": Logistic().fit(TrainingSet.of(examples))}
-    return Comparison(models, examples).curves(list(models), TRAIN).select("point_no", "fpr", "tpr")
+    examples = three_feature_examples(spark, data_dir).tallied()
+    scored = Logistic().fit(TrainingSet.of(examples)).score(examples.rows)
+    named = scored.withColumn("model_name", F.lit("logistic"))
+    curve = Roc.of(named, LABEL, PROBABILITY, ["model_name"], weight=N_ROWS)
+    return curve.thinned().select("point_no", "fpr", "tpr")
 
 
 def decision_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the deep three-feature tree on the training customers, and score both sides."""
-    examples = campaign_examples(spark, data_dir, CHOSEN_FEATURES)
+    examples = three_feature_examples(spark, data_dir)
     model = DEEP_TREE.fit(TrainingSet.of(examples.train.tallied()))
     return model.score(examples.rows.select(KEY, *CHOSEN_FEATURES.names, LABEL, SPLIT))
 
 
 def decision_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a tree that is shallow enough to read, and list its rules and class weights."""
-    training = TrainingSet.of(campaign_examples(spark, data_dir, CHOSEN_FEATURES).tallied())
+    training = TrainingSet.of(three_feature_examples(spark, data_dir).tallied())
     return SHALLOW_TREE.fit(training).nodes(training)
 
 
 def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a random forest on all ten features of the training customers, and score both sides."""
-    examples = campaign_examples(spark, data_dir, ALL_FEATURES).spread()
+    examples = ten_feature_examples(spark, data_dir)
     model = Forest().fit(TrainingSet.of(examples.train))
     return model.score(examples.rows.select(*COLUMNS, SPLIT))
 
 
 def score_new_leads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit and store the lead ``model``, then write every lead message's score to ``scored_leads``."""
+    """Fit and store the lead ``model``, then write each message's score to ``scored_leads``."""
     leads = read_table(spark, data_dir, NEW_LEADS).select("message_id", KEY, *CHOSEN_FEATURES.names)
     with job_output(spark, output_dir, "score_new_leads") as output:
         model_path = f"{output.path}/model"
@@ -121,5 +122,5 @@ def score_new_leads(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def fit_lead_model(spark: SparkSession, data_dir: str) -> TreeModel:
     """The model that scores leads: the deep three-feature tree, fitted on all clean contacts."""
-    examples = campaign_examples(spark, data_dir, CHOSEN_FEATURES)
+    examples = three_feature_examples(spark, data_dir)
     return DEEP_TREE.fit(TrainingSet.of(examples.tallied()))

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensity.models.comparison import Comparison
 from propensity.models.examples import Examples, TrainingSet
-from propensity.models.search import Search, cross_validation, hold_out, search_logistic, search_trees
+from propensity.models.logistic_search import search_logistic
+from propensity.models.search import Search, cross_validation, hold_out
+from propensity.models.tree_search import search_trees
 from propensity.operators.sampling import FOLD, SPLIT
 from propensity.plans.campaign import (
-    ALL_FEATURES,
     CHOSEN_FEATURES,
     HOLD_OUT_GRID,
     KEY,
@@ -17,20 +21,21 @@ from propensity.plans.campaign import (
     LOGISTIC_GRID,
     RIDGE_GRID,
     TREE_GRID,
-    campaign_examples,
+    ten_feature_examples,
+    three_feature_examples,
 )
 
 
 def tune_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search the three-feature tree's depth and bin count by five-fold ROC area."""
-    examples = campaign_examples(spark, data_dir, CHOSEN_FEATURES).tallied(FOLD)
+    examples = three_feature_examples(spark, data_dir).tallied(FOLD)
     trials = search_tree_grid(examples).to_table(spark)
     return trials.drop("one_hot").withColumnRenamed("mean_metric", "mean_auc")
 
 
 def tuned_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the tree on the training customers, refit the winner on them and score both sides."""
-    examples = campaign_examples(spark, data_dir, CHOSEN_FEATURES)
+    examples = three_feature_examples(spark, data_dir)
     train = examples.train.tallied(FOLD)
     winner = search_tree_grid(train).best.settings
     rows = examples.rows.select(KEY, *CHOSEN_FEATURES.names, LABEL, SPLIT).withColumns(
@@ -41,14 +46,23 @@ def tuned_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search the logistic penalty, intercept and iteration limit by five-fold balanced accuracy."""
-    examples = campaign_examples(spark, data_dir, CHOSEN_FEATURES).tallied(FOLD)
-    search = search_logistic(cross_validation(examples), LOGISTIC_GRID, "balanced_accuracy")
-    return search.to_table(spark)
+    examples = three_feature_examples(spark, data_dir).tallied(FOLD)
+    return _search_logistic_grid(examples).to_table(spark)
+
+
+def tuned_logistic_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune the logistic model on the training customers, and judge the winner on both sides."""
+    examples = three_feature_examples(spark, data_dir).tallied(SPLIT, FOLD)
+    winner = _search_logistic_grid(examples.train).best.settings
+    model = winner.fit(TrainingSet.of(examples.train))
+    metrics = Comparison({"tuned": model}, examples).metrics().drop("model_name")
+    settings = [F.lit(value).alias(name) for name, value in asdict(winner).items()]
+    return metrics.select(*settings, "*")
 
 
 def tune_logistic_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search logistic settings by their ROC area on one hold-out, at a fifth of the cost."""
-    (fold,) = hold_out(campaign_examples(spark, data_dir, CHOSEN_FEATURES).tallied(SPLIT))
+    fold = hold_out(three_feature_examples(spark, data_dir).tallied(SPLIT))
     trials = search_logistic([fold], HOLD_OUT_GRID).to_table(spark)
     return trials.select(
         "reg_param",
@@ -63,7 +77,7 @@ def tune_logistic_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate encoding and the ten-feature logistic model together, for two penalties."""
-    folds = cross_validation(campaign_examples(spark, data_dir, ALL_FEATURES).spread())
+    folds = cross_validation(ten_feature_examples(spark, data_dir))
     search = search_logistic(folds, RIDGE_GRID)
     return search.to_fold_table(spark).select(
         "reg_param",
@@ -79,3 +93,7 @@ def cross_validate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_tree_grid(examples: Examples) -> Search:
     """Cross-validate the campaign's tree grid on examples that carry ``fold``."""
     return search_trees(cross_validation(examples), TREE_GRID)
+
+
+def _search_logistic_grid(examples: Examples) -> Search:
+    return search_logistic(cross_validation(examples), LOGISTIC_GRID, "balanced_accuracy")

@@ -6,6 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    # Spark then removes a checkpoint once no DataFrame needs it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -14,10 +21,7 @@ def get_session(
 
     The library runs on any session; it depends on no setting made here.
     """
-    # Recording the Python call site of every column expression triples the time to build a plan.
-    builder = SparkSession.builder.appName("propensity").config(
-        "spark.python.sql.dataFrameDebugging.enabled", "false"
-    )
+    builder = SparkSession.builder.appName("propensity")
     if master is not None:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()

@@ -81,8 +81,8 @@ class VersionedFolder:
     @contextmanager
     def new_version(self, suffix: str = "") -> Iterator[str]:
         """Yield an unused path, and mark it as finished if the block ends without an error."""
-        taken = [path.getName()[1 : 1 + _VERSION_DIGITS] for path in self._matches(_VERSION_PATTERN)]
-        number = int(max(taken, default=0)) + 1
+        names = [path.getName() for path in self._matches(_VERSION_PATTERN)]
+        number = 1 + max((int(name[1 : 1 + _VERSION_DIGITS]) for name in names), default=0)
         version = f"{self.path}/v{number:0{_VERSION_DIGITS}d}{suffix}"
         yield version
         file_system, marker = _resolve(self.spark, f"{version}/{_COMPLETE_MARKER}")

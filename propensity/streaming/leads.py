@@ -25,17 +25,23 @@ def kept_fences(
     spark: SparkSession, folder: str, columns: Sequence[str], fit: Callable[[], Fences]
 ) -> Fences:
     """The fences stored in the folder. The first run fits them, so a restart cannot move them."""
-    path = _stored_once(spark, f"{folder}/fences", lambda to: fit().to_table(spark).write.parquet(to))
-    return Fences.from_table(spark.read.parquet(path), columns)
 
+    def store(path: str) -> None:
+        fit().to_table(spark).write.parquet(path)
 
-def kept_model(spark: SparkSession, folder: str, kind: type[Model], fit: Callable[[], Model]) -> Model:
+    stored = spark.read.parquet(_stored_once(spark, f"{folder}/fences", store))
+    return Fences.from_table(stored, columns)
+
+
+def kept_model(
+    spark: SparkSession, folder: str, kind: type[Model], fit: Callable[[], Model]
+) -> Model:
     """The model stored in the folder. The first run fits it, so a restart cannot change it."""
     return kind.load(spark, _stored_once(spark, f"{folder}/model", lambda to: fit().save(to)))
 
 
 def screen(messages: DataFrame, key: str, fences: Fences) -> DataFrame:
-    """Each message once, with its outlier flags and a ``destination``: ``clean`` or ``quarantine``."""
+    """Each message once, with its flags and a ``destination``: ``clean`` or ``quarantine``."""
     destination = F.when(F.col(OUTLIER_COUNT) == 0, CLEAN).otherwise(QUARANTINE)
     return fences.flag(first_deliveries(messages, key)).withColumn(DESTINATION, destination)
 

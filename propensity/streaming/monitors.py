@@ -19,7 +19,7 @@ _BATCH_NO = "batch_no"
 
 
 class Monitor:
-    """A streaming aggregate with one row per key. Each batch stores only the rows that it changed."""
+    """A streaming aggregate with one row per key. A batch stores only the rows that it changed."""
 
     def __init__(self, summary: DataFrame, keys: Sequence[str], folder: str):
         self._summary = summary
@@ -43,7 +43,9 @@ class Monitor:
         return self.read()
 
 
-def class_balance_monitor(outcomes: DataFrame, label: str, by: Sequence[str], folder: str) -> Monitor:
+def class_balance_monitor(
+    outcomes: DataFrame, label: str, by: Sequence[str], folder: str
+) -> Monitor:
     """Follow the class balance of each group."""
     return Monitor(class_balance_by(outcomes, label, by), by, folder)
 
@@ -53,8 +55,9 @@ def daily_profile_monitor(
 ) -> Monitor:
     """Follow the gaps and statistics of numeric columns by day. Each ``key`` counts once."""
     dated = _dated_once(messages, key, time, columns)
-    profile = profile_numeric(dated, columns, [EVENT_DATE]).withColumnRenamed("n_rows", "n_messages")
-    return Monitor(profile, [EVENT_DATE, "column_name"], folder)
+    profile = profile_numeric(dated, columns, [EVENT_DATE])
+    keys = [EVENT_DATE, "column_name"]
+    return Monitor(profile.withColumnRenamed("n_rows", "n_messages"), keys, folder)
 
 
 def daily_confusion_monitor(

@@ -35,7 +35,7 @@ def start(
 def append_to(
     rows: DataFrame, folder: str, partition_by: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each row exactly once to the partition that it names. All partitions commit together."""
+    """Append each row exactly once to the partition that it names; all commit together."""
     writer = rows.writeStream.format("parquet").option("path", f"{folder}/rows")
     return start(rows.sparkSession, writer.partitionBy(partition_by), folder, interval)
 

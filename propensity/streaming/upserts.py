@@ -16,7 +16,7 @@ _WHOLE, _CHANGES = "-whole", "-changes"
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's last row in ascending ``order``, nulls first. Hot keys shrink before the shuffle."""
+    """Each key's last row in ascending ``order``, nulls first. Hot keys shrink map-side."""
     others = [name for name in rows.columns if name not in keys]
     latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*")

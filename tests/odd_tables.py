@@ -146,7 +146,7 @@ def odd_exports() -> dict[str, list[str]]:
         HEADER,
         "",
         "   ",
-        "\t",
+        "\t.",
     ]
     plain = [line() for _ in range(300)]
     return {

@@ -45,9 +45,14 @@ def test_numeric_codes_become_their_shortest_text(spark):
 
 def test_code_text_reads_back_and_is_no_longer_than_pythons(spark):
     dice = random.Random(2)
-    values = [float(f"{dice.randrange(1, 10 ** dice.randint(1, 17))}e{dice.randint(-30, 30)}") for _ in range(5000)]
+    values = [
+        float(f"{dice.randrange(1, 10 ** dice.randint(1, 17))}e{dice.randint(-30, 30)}")
+        for _ in range(5000)
+    ]
     for value, text in zip(values, as_text(spark, values), strict=True):
-        ours, shortest = (Decimal(each).normalize().as_tuple().digits for each in (text, repr(value)))
+        ours, shortest = (
+            Decimal(each).normalize().as_tuple().digits for each in (text, repr(value))
+        )
         assert (float(text), len(ours)) == (value, len(shortest))
 
 
@@ -77,11 +82,15 @@ def test_codes_equal_mllibs(spark, sample_dir):
     outputs = [f"{name}_mllib" for name in CATEGORICAL]
     indexer = StringIndexer(inputCols=list(CATEGORICAL), outputCols=outputs, handleInvalid="keep")
     both = CodeBook.fit(rows, CATEGORICAL).encode(indexer.fit(rows).transform(rows))
-    assert both.where(" OR ".join(f"{name}_index != {name}_mllib" for name in CATEGORICAL)).isEmpty()
+    assert both.where(
+        " OR ".join(f"{name}_index != {name}_mllib" for name in CATEGORICAL)
+    ).isEmpty()
 
 
 def test_names_apply_to_numeric_codes_too(spark):
-    names = local_table(spark, [("x", 1, "one")], "column_name string, code int, display_name string")
+    names = local_table(
+        spark, [("x", 1, "one")], "column_name string, code int, display_name string"
+    )
     rows = local_table(spark, [(1,), (2,), (None,)], "x int")
     assert column(records(recode(rows, names, ["x"])), "x") == ["one", "2", None]
 
@@ -107,7 +116,9 @@ def test_training_sets_are_encoded_by_the_training_side_alone(spark, request, tm
             "copies": copies[row["response"]] if side_of[row["id"]] == "train" else 1,
             "features": features,
         }
-        for row, features in zip(used, encode(used, ALL_FEATURES.names, train).tolist(), strict=True)
+        for row, features in zip(
+            used, encode(used, ALL_FEATURES.names, train).tolist(), strict=True
+        )
     ]
     assert_same_rows(prepared, expected)
 

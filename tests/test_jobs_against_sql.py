@@ -47,6 +47,7 @@ ROWS_WHEN_EMPTY = {
     "box_stats": 3,
     "iqr_bounds": 3,
     "cleaning_effect": 6,
+    "retention_rate": 1,
     "imbalance_ratio": 1,
     "feature_slots": 10,
 }

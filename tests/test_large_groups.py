@@ -28,7 +28,9 @@ def fixed_partitions(spark):
 
 def test_a_small_table_is_broadcast_and_null_matches_null(spark):
     rows = local_table(spark, [(1,), (None,), (3,)], "key bigint")
-    joined = left_join(rows, local_table(spark, [(1, "a"), (None, "b")], "key int, x string"), ["key"])
+    joined = left_join(
+        rows, local_table(spark, [(1, "a"), (None, "b")], "key int, x string"), ["key"]
+    )
     assert "BroadcastHashJoin" in physical_plan(joined)
     assert [tuple(row) for row in joined.collect()] == [(1, "a"), (None, "b"), (3, None)]
 
@@ -36,7 +38,9 @@ def test_a_small_table_is_broadcast_and_null_matches_null(spark):
 @pytest.mark.usefixtures("as_if_large", "fixed_partitions")
 @pytest.mark.parametrize("hot_key", ["-1", "NULL"])
 def test_copies_of_a_hot_key_are_spread_and_all_matched(spark, hot_key):
-    rows = spark.range(0, 30_000, numPartitions=8).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key")
+    rows = spark.range(0, 30_000, numPartitions=8).selectExpr(
+        f"if(id % 3 = 0, {hot_key}, id) AS key"
+    )
     table = spark.range(-2, 100).selectExpr(f"if(id < 0, {hot_key}, id) AS key", "id AS x")
     joined = records(left_join(rows, table, ["key"]).withColumn("task", F.spark_partition_id()))
     matched = [key for key in range(100) if key % 3]
@@ -58,7 +62,11 @@ def test_totals_and_neighbours_cross_range_borders(spark, descending):
     assert ordered.n_ranges > 5
     found = records(ordered.with_running_totals("n").with_next("n").rows)
     for group in groups:
-        own = sorted((row for row in found if row["g"] == group), key=lambda row: row["x"], reverse=descending)
+        own = sorted(
+            (row for row in found if row["g"] == group),
+            key=lambda row: row["x"],
+            reverse=descending,
+        )
         sizes = column(own, "n")
         assert len(own) == len(groups[group])
         assert column(own, "running_n") == list(accumulate(sizes))
@@ -77,4 +85,6 @@ def test_only_columns_with_few_short_values_are_inlined(spark):
     assert set(codes.lookup.inline) == {"few"}
     assert codes.sizes == {"few": 2, "many": n_values, "long": 1}
     for row in records(codes.encode(rows)):
-        assert (row["few_index"], row["many_index"], row["long_index"]) == (int(row["few"]), int(row["many"]), 0)
+        assert (row["few_index"], row["many_index"], row["long_index"]) == (
+            int(row["few"]), int(row["many"]), 0
+        )

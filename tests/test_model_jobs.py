@@ -54,7 +54,8 @@ class Likelihood:
 
     def loss(self, terms):
         margins = self.inputs @ terms
-        return self.weights @ (np.logaddexp(0, margins) - self.labels * margins) + self.penalty @ terms**2 / 2
+        log_loss = self.weights @ (np.logaddexp(0, margins) - self.labels * margins)
+        return log_loss + self.penalty @ terms**2 / 2
 
     def best_terms(self):
         terms = np.zeros(self.inputs.shape[1])
@@ -114,7 +115,9 @@ def test_coefficients_reach_the_least_loss(spark, data_dir):
 
 
 def test_the_objective_falls_from_the_intercept_to_near_its_least(spark, data_dir):
-    iterations, history = zip(*training.logistic_objective_history(spark, data_dir).collect(), strict=True)
+    iterations, history = zip(
+        *training.logistic_objective_history(spark, data_dir).collect(), strict=True
+    )
     problem = Likelihood(data_dir, ALL_FEATURES.names, ridge=0.01)
     share = problem.weights @ problem.labels
     assert iterations == tuple(range(len(history))) and len(history) <= 11
@@ -126,17 +129,23 @@ def test_the_objective_falls_from_the_intercept_to_near_its_least(spark, data_di
 def test_logistic_scores_and_curve_are_those_of_the_likeliest_model(spark, data_dir):
     problem = Likelihood(data_dir, CHOSEN)
     best = problem.probabilities(problem.best_terms())
-    expected = {tuple(row[name] for name in CHOSEN): p for row, p in zip(problem.rows, best, strict=True)}
+    expected = {
+        tuple(row[name] for name in CHOSEN): p for row, p in zip(problem.rows, best, strict=True)
+    }
     scored = records(training.logistic_scores(spark, data_dir))
     assert sorted(column(scored, "id")) == sorted(column(problem.rows, "id"))
     wanted = [expected[tuple(row[name] for name in CHOSEN)] for row in scored]
     np.testing.assert_allclose(column(scored, "probability"), wanted, rtol=1e-3)
 
-    numbers, fpr, tpr = np.array(sorted(training.logistic_training_roc(spark, data_dir).collect())).T
+    numbers, fpr, tpr = np.array(
+        sorted(training.logistic_training_roc(spark, data_dir).collect())
+    ).T
     assert list(numbers) == list(range(len(numbers)))
     assert (fpr[0], tpr[0], fpr[-1], tpr[-1]) == (0, 0, 1, 1)
     curve = np.array([(0, 0), *exact_curve(problem.labels, best).values()])
-    assert all(np.abs(curve - point).max(axis=1).min() < 0.01 for point in zip(fpr, tpr, strict=True))
+    assert all(
+        np.abs(curve - point).max(axis=1).min() < 0.01 for point in zip(fpr, tpr, strict=True)
+    )
     assert np.trapezoid(tpr, fpr) == pytest.approx(pairwise_auc(problem.labels, best), abs=0.001)
 
 
@@ -149,7 +158,9 @@ def test_the_deep_tree_gives_each_combination_its_own_share(spark, data_dir):
 
 
 def test_following_the_listed_rules_gives_the_listed_weights(spark, data_dir):
-    nodes = {node["node_id"]: node for node in records(training.decision_tree_nodes(spark, data_dir))}
+    nodes = {
+        node["node_id"]: node for node in records(training.decision_tree_nodes(spark, data_dir))
+    }
     used, reached = used_contacts(data_dir), defaultdict(lambda: [0, 0])
     for row, weight in zip(used, class_weights(used), strict=True):
         number = 1
@@ -158,8 +169,8 @@ def test_following_the_listed_rules_gives_the_listed_weights(spark, data_dir):
             feature, threshold = nodes[number]["feature"], nodes[number]["threshold"]
             if feature is None:
                 break
-            value = row[feature]
-            goes_left = value in nodes[number]["left_values"] if threshold is None else value <= threshold
+            left_values = nodes[number]["left_values"]
+            goes_left = row[feature] in left_values if left_values else row[feature] <= threshold
             number = 2 * number + (not goes_left)
     assert 4 < max(nodes) < 64
     assert {number: [n["n_negative"], n["n_positive"]] for number, n in nodes.items()} == reached
@@ -186,7 +197,10 @@ def test_leads_get_the_share_of_contacts_like_them(spark, data_dir, tmp_path):
 
 
 def test_the_forest_finds_the_three_features_that_matter(spark, sample_dir):
-    ranked = sorted(training.feature_importance(spark, sample_dir).collect(), key=lambda row: row.importance_rank)
+    ranked = sorted(
+        training.feature_importance(spark, sample_dir).collect(),
+        key=lambda row: row.importance_rank,
+    )
     assert [row.importance_rank for row in ranked] == list(range(1, 11))
     assert {row.feature for row in ranked[:3]} == set(CHOSEN)
     assert sum(row.importance for row in ranked) == pytest.approx(1)
@@ -202,7 +216,12 @@ def test_vectors_are_rebuilt_from_the_selection(spark, data_dir, tmp_path):
     assert_same_rows(
         rows,
         [
-            {"id": row["id"], "response": row["response"], "feature_names": names, "features": vector}
+            {
+                "id": row["id"],
+                "response": row["response"],
+                "feature_names": names,
+                "features": vector,
+            }
             for row, vector in zip(used, encode(used, names, used).tolist(), strict=True)
         ],
     )
@@ -230,7 +249,9 @@ def test_the_tuned_tree_is_refitted_and_compared(spark, sample_dir):
     variants = {row["variant"]: row for row in records(studies.compare_tuning(spark, sample_dir))}
     baseline, tuned = variants["baseline"], variants["tuned"]
     assert (baseline["max_depth"], baseline["max_bins"]) == (30, 160)
-    assert {(row["max_depth"], row["max_bins"]) for row in scored} == {(tuned["max_depth"], tuned["max_bins"])}
+    assert {(row["max_depth"], row["max_bins"]) for row in scored} == {
+        (tuned["max_depth"], tuned["max_bins"])
+    }
     assert tuned["auc"] == pytest.approx(held_out_auc(scored))
     outcomes = [(row["response"], row["prediction"]) for row in side(scored, "test")]
     counts = [outcomes.count(cell) for cell in [(1, 1), (0, 0), (0, 1), (1, 0)]]
@@ -246,6 +267,13 @@ def test_logistic_search(spark, sample_dir, n_used):
     assert column(flattened, "mean_metric") == [0.5] * 6
 
 
+def test_the_tuned_logistic_model_holds_on_test_customers(spark, sample_dir, n_used):
+    test, train = records(tuning.tuned_logistic_metrics(spark, sample_dir).orderBy("data_split"))
+    assert n_counted(train) + n_counted(test) == n_used
+    assert test["balanced_accuracy"] > 0.72
+    assert test["balanced_accuracy"] == pytest.approx(train["balanced_accuracy"], abs=0.03)
+
+
 def test_hold_out_search(spark, sample_dir, n_used):
     trials = records(tuning.tune_logistic_holdout(spark, sample_dir))
     assert column(trials, "n_used") == [n_used] * 12
@@ -262,7 +290,8 @@ def test_cross_validation_fold_by_fold(spark, sample_dir, n_used):
         assert {sum(column(own, "n_judged")), *column(own, "n_used")} == {n_used}
         assert column(own, "mean_auc") == pytest.approx([np.mean(column(own, "auc"))] * 5)
     assert min(column(rows, "auc")) > 0.79
-    assert [row["mean_auc"] for row in rows if row["is_best"]] == [max(column(rows, "mean_auc"))] * 5
+    highest = max(column(rows, "mean_auc"))
+    assert [row["mean_auc"] for row in rows if row["is_best"]] == [highest] * 5
 
 
 def test_three_classifiers_on_one_split(spark, sample_dir, n_used, tmp_path):
@@ -272,7 +301,9 @@ def test_three_classifiers_on_one_split(spark, sample_dir, n_used, tmp_path):
     areas = {row["model_name"]: row["auc"] for row in side(rows, "test")}
     assert areas["logistic"] > 0.79 and areas["forest"] > 0.84 and areas["tree"] > 0.7
     curve = records(read_output(spark, str(tmp_path), "reports/tree_test_roc").orderBy("point_no"))
-    assert np.trapezoid(column(curve, "tpr"), column(curve, "fpr")) == pytest.approx(areas["tree"], abs=0.001)
+    assert np.trapezoid(column(curve, "tpr"), column(curve, "fpr")) == pytest.approx(
+        areas["tree"], abs=0.001
+    )
 
 
 def test_selection_costs_the_logistic_model_little(spark, sample_dir, n_used):

@@ -9,22 +9,30 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from propensity.models import vectors
 from propensity.models.comparison import Comparison
 from propensity.models.examples import Examples, TrainingSet
 from propensity.models.forest import Forest, Importances
 from propensity.models.logistic import Logistic
-from propensity.models.search import cross_validation, grid, search_logistic, search_trees
+from propensity.models.logistic_search import search_logistic
+from propensity.models.search import cross_validation, grid
 from propensity.models.tree import Tree
+from propensity.models.tree_search import search_trees
 from propensity.operators.encoding import Features
 from propensity.operators.sampling import oversample, with_fold
-from propensity.plans.campaign import ALL_FEATURES, CHOSEN_FEATURES, campaign_examples
+from propensity.plans.campaign import (
+    ALL_FEATURES,
+    CHOSEN_FEATURES,
+    as_examples,
+    clean_policyholders,
+)
 from propensity.sources.tables import local_table, read_table
 from tests.support import class_weights, column, pairwise_auc, records
 
 
 @pytest.fixture(scope="module")
 def examples(spark, odd_dir):
-    return campaign_examples(spark, odd_dir, ALL_FEATURES)
+    return as_examples(clean_policyholders(spark, odd_dir))
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +59,9 @@ def test_a_stump_takes_the_best_of_all_category_subsets(examples):
     rows = records(examples.rows)
     levels = set(column(rows, "gender"))
     subsets = [set(chosen) for size in range(len(levels)) for chosen in combinations(levels, size)]
-    best = min(weighted_gini(rows, lambda row, left=left: row["gender"] in left) for left in subsets)
+    best = min(
+        weighted_gini(rows, lambda row, left=left: row["gender"] in left) for left in subsets
+    )
     stump = Tree(max_depth=1, max_bins=2).fit(TrainingSet.of(examples.only(["gender"]).tallied()))
     scored = records(stump.score(examples.rows))
     assert weighted_gini(scored, lambda row: row["probability"]) == pytest.approx(best)
@@ -64,6 +74,21 @@ def test_bins_limit_the_cuts_of_numbers_even_beside_a_wide_category(examples):
     assert max(len(node["left_values"] or []) for node in nodes) > 3
 
 
+def test_trees_take_the_rarest_of_very_many_categories_as_one(examples, monkeypatch):
+    monkeypatch.setattr(vectors, "MAX_TREE_CATEGORIES", 4)
+    training = TrainingSet.of(examples.only(["policy_sales_channel"]).tallied())
+    apart = {None, *column(records(training.codes.table.where("code < 3")), "value")}
+    scored = records(Tree(max_depth=30).fit(training).score(examples.rows))
+
+    def category(row):
+        return row["policy_sales_channel"] if row["policy_sales_channel"] in apart else "rare"
+
+    assert len(set(column(scored, "probability"))) == 5
+    assert weighted_gini(scored, lambda row: row["probability"]) == pytest.approx(
+        weighted_gini(scored, category)
+    )
+
+
 @pytest.mark.parametrize("settings", [Logistic(), Tree(max_depth=3, max_bins=100)], ids=repr)
 def test_a_weighted_tally_fits_like_copied_rows(examples, settings):
     chosen = examples.only(CHOSEN_FEATURES.names)
@@ -148,7 +173,10 @@ def test_a_fold_learns_nothing_from_its_held_out_rows(two_folds):
     ("search", "settings"),
     [
         (search_trees, grid(Tree, max_depth=(0, 2, 6), max_bins=(4, 20))),
-        (search_logistic, grid(Logistic, reg_param=(0.01,), elastic_net=(0, 1), max_iter=(1, 99, 100))),
+        (
+            search_logistic,
+            grid(Logistic, reg_param=(0.01,), elastic_net=(0, 1), max_iter=(1, 99, 100)),
+        ),
     ],
     ids=["trees", "logistic"],
 )

@@ -64,7 +64,8 @@ def test_quantiles_of_crowded_values(spark, values):
 
 def test_weights_count_like_repeats(spark):
     rows = local_table(spark, [(1.0, 1), (1.00001, 5), (1.00002, 1), (9.0, 1)], "x double, w int")
-    assert Distributions(rows, ["x"], "w").quantiles([0.25, 0.75, 0.8])["x"] == [1.00001, 1.00001, 1.00002]
+    found = Distributions(rows, ["x"], "w").quantiles([0.25, 0.75, 0.8])
+    assert found == {"x": [1.00001, 1.00001, 1.00002]}
 
 
 def test_shares_outside_the_unit_interval_are_refused(spark):

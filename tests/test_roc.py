@@ -62,7 +62,9 @@ def assert_thinned(points, labels, scores):
 
 def test_hand_worked_metrics(spark):
     roc = Roc.of(scored(spark, LABELS, SCORES), "label", "p")
-    assert tuple(roc.metrics().first()) == pytest.approx((3, 4, 2, 1, 0.7, 0.75, 2 / 3, 17 / 24, 19 / 24))
+    assert tuple(roc.metrics().first()) == pytest.approx(
+        (3, 4, 2, 1, 0.7, 0.75, 2 / 3, 17 / 24, 19 / 24)
+    )
     assert roc.points().count() == 9
     assert max(column(records(roc.corners()), "area")) == pytest.approx(19 / 24)
 
@@ -88,7 +90,8 @@ def test_trillions_of_rows_do_not_overflow(spark):
 def test_scores_can_come_from_mllib_vectors(spark):
     arrays = local_table(spark, [([0.25, 0.75],), (None,)], "p array<double>")
     vectors = arrays.select(F.when(F.isnotnull("p"), array_to_vector(F.col("p"))).alias("p"))
-    assert [score for (score,) in vectors.select(positive_score(vectors, "p")).collect()] == [0.75, None]
+    scores = vectors.select(positive_score(vectors, "p").alias("score"))
+    assert column(records(scores), "score") == [0.75, None]
 
 
 @pytest.mark.parametrize("rescaling", RESCALINGS)
@@ -105,7 +108,9 @@ def test_estimated_areas_of_the_score_log(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     found = {row[:2]: row[2:] for row in approx_score_auc(spark, data_dir).collect()}
     assert found == {
-        group: (labels.count(1), labels.count(0), pytest.approx(pairwise_auc(labels, scores), abs=0.001))
+        group: (
+            labels.count(1), labels.count(0), pytest.approx(pairwise_auc(labels, scores), abs=0.001)
+        )
         for group, (labels, scores) in logged_groups(data_dir).items()
     }
 

@@ -13,12 +13,20 @@ from propensity.operators.sampling import ClassCounts
 from propensity.plans.sampling import (
     assign_folds,
     balanced_campaign_table,
+    resampling_balance,
     train_test_split,
     undersample_majority,
 )
 from propensity.sources.outputs import read_output
 from propensity.sources.tables import local_table
-from tests.support import assert_same_rows, column, physical_plan, records, table_records
+from tests.support import (
+    assert_same_rows,
+    column,
+    physical_plan,
+    records,
+    table_records,
+    used_contacts,
+)
 
 
 def with_labels(spark, labels):
@@ -65,7 +73,8 @@ def test_a_key_falls_on_the_same_side_as_text_and_as_number(spark):
 
 def test_null_keys_share_a_side(spark):
     rows = local_table(spark, [(None,)] * 50, "id string")
-    assert set(column(records(sampling.with_split(rows, "id")), "data_split")) in ({"train"}, {"test"})
+    sides = column(records(sampling.with_split(rows, "id")), "data_split")
+    assert set(sides) in ({"train"}, {"test"})
 
 
 @pytest.mark.parametrize(
@@ -100,7 +109,8 @@ def test_undersampling_keeps_all_without_a_ratio_above_one(spark, labels):
 
 
 def test_undersampling_keeps_the_rare_rows_and_thins_the_rest(spark, sample_dir):
-    given, kept = table_records(sample_dir, "policyholders"), records(undersample_majority(spark, sample_dir))
+    given = table_records(sample_dir, "policyholders")
+    kept = records(undersample_majority(spark, sample_dir))
     assert Counter(map(repr, kept)) <= Counter(map(repr, given))
     before, after = Counter(column(given, "response")), Counter(column(kept, "response"))
     expected = before[0] / (before[0] // before[1])
@@ -112,6 +122,23 @@ def test_the_stored_balanced_table_is_the_reported_one(spark, odd_dir, tmp_path)
     n = {(row["stage"], row["response"]): row["n"] for row in stages}
     stored = read_output(spark, str(tmp_path), "balanced")
     assert len(stored.columns) == 12
-    assert Counter(column(records(stored), "response")) == {0: n["balanced", 0], 1: n["balanced", 1]}
+    assert Counter(column(records(stored), "response")) == {
+        0: n["balanced", 0], 1: n["balanced", 1]
+    }
     ratio = read_output(spark, str(tmp_path), "reports/ratio").first().ratio
     assert n["balanced", 1] == ratio * n["clean", 1]
+
+
+def test_resampling_balance_of_the_clean_training_rows(spark, sample_dir):
+    side_of = {row["id"]: row["data_split"] for row in records(train_test_split(spark, sample_dir))}
+    train = [row for row in used_contacts(sample_dir) if side_of[row["id"]] == "train"]
+    (_, n_major), (_, n_minor) = Counter(column(train, "response")).most_common()
+    ratio = n_major // n_minor
+    assert {row[:2]: row.n for row in resampling_balance(spark, sample_dir).collect()} == {
+        ("train", 0): n_major,
+        ("train", 1): n_minor,
+        ("oversampled", 0): n_major,
+        ("oversampled", 1): n_minor * ratio,
+        ("undersampled", 0): pytest.approx(n_major / ratio, abs=4 * math.sqrt(n_major / ratio)),
+        ("undersampled", 1): n_minor,
+    }

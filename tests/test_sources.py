@@ -14,10 +14,10 @@ from propensity.operators.reshape import retype
 from propensity.plans import exports, exports_sql
 from propensity.plans.campaign import EXPORT_SCHEMA
 from propensity.plans.tables import filter_by_class
-from propensity.sources.csv_files import read_csv, read_numbered_lines
+from propensity.sources.csv_files import read_csv, read_data_lines, read_numbered_lines
 from propensity.sources.outputs import job_output, read_output
 from propensity.sources.storage import shared_folder
-from tests.odd_tables import HEADER, odd_exports
+from tests.odd_tables import HEADER, odd_exports, write_table
 from tests.support import assert_matches_sql, assert_same_rows, records, run_sql
 
 
@@ -72,6 +72,21 @@ def test_rejection_reasons(spark, tmp_path):
     ]
 
 
+def test_a_line_of_tabs_is_listed_for_repair_though_loading_files_passes_over_it(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n\t\t\n")
+    (rejected,) = exports.csv_rejected_lines(spark, str(tmp_path)).collect()
+    assert (rejected.line_no, rejected.reason) == (2, "shape")
+    assert read_data_lines(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_line_of_tabs_in_the_archive_is_quarantined(spark, tmp_path):
+    line = {"line_id": 1, "file_name": "a.csv", "line_no": 2, "line_text": "\t"}
+    write_table(tmp_path, "export_lines", [line])
+    output_dir = str(tmp_path / "output")
+    assert exports.load_campaign_csv(spark, str(tmp_path), output_dir).isEmpty()
+    assert read_output(spark, output_dir, "lines/destination=quarantine").first().line_text == "\t"
+
+
 def test_inferring_then_retyping_equals_declaring(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\n".join(odd_exports()["plain.csv"]))
     inferred = read_csv(spark, str(tmp_path))
@@ -84,7 +99,9 @@ def test_cleaning_publishes_its_rows_and_reports_on_them(spark, odd_dir, tmp_pat
     n_clean = exports.clean_campaign_csv(spark, odd_dir, str(tmp_path)).count()
     assert spark.sql("SELECT count(*) FROM clean_exports").first()[0] == n_clean
     sizes = {"shape": 12, "nulls": 12, "fences": 3, "statistics": 6, "retention": 1}
-    reports = {name: read_output(spark, str(tmp_path), f"reports/{name}").collect() for name in sizes}
+    reports = {
+        name: read_output(spark, str(tmp_path), f"reports/{name}").collect() for name in sizes
+    }
     assert {name: len(rows) for name, rows in reports.items()} == sizes
     n_loaded = run_sql(exports_sql.LOAD_CAMPAIGN_CSV, odd_dir).num_rows
     assert reports["retention"][0] == (n_loaded, n_clean, pytest.approx(100 * n_clean / n_loaded))
@@ -134,7 +151,8 @@ def test_only_local_mode_falls_back_to_a_temporary_folder():
 def test_the_command_line_runs_a_job_and_saves_its_result(spark, odd_dir, tmp_path):
     saved, output_dir = str(tmp_path / "result"), str(tmp_path / "output")
     cli.main(["filter_by_class", odd_dir, "--save", saved, "--output-dir", output_dir])
-    assert spark.read.parquet(saved).count() == read_output(spark, output_dir, "subsets").count() > 0
+    stored = read_output(spark, output_dir, "subsets")
+    assert spark.read.parquet(saved).count() == stored.count() > 0
 
 
 def test_the_help_lists_every_job(capsys):

@@ -77,18 +77,24 @@ def test_each_lead_keeps_the_first_models_score_of_its_latest_message(spark, odd
         write_table(tmp_path, "new_leads", delivery, part=str(number))
         result = feeds.stream_score_leads(spark, str(tmp_path), str(output_dir))
 
-    by_age = sorted(tables["new_leads"], key=lambda row: (row["updated_at"] or datetime.min, row["message_id"]))
+    by_age = sorted(
+        tables["new_leads"], key=lambda row: (row["updated_at"] or datetime.min, row["message_id"])
+    )
     latest = {row["id"]: row["message_id"] for row in by_age}
     in_batch = records(score_new_leads(spark, odd_dir))
     assert result.columns == ["id", "message_id", "probability", "prediction"]
-    assert_same_rows(records(result), [row for row in in_batch if latest[row["id"]] == row["message_id"]])
+    assert_same_rows(
+        records(result), [row for row in in_batch if latest[row["id"]] == row["message_id"]]
+    )
 
 
 def test_a_running_monitor_picks_up_new_files(spark, odd_dir, tmp_path):
     first, *later = in_three_deliveries(odd_rows()["policyholders"])
     write_table(tmp_path, "policyholders", first, part="first")
     outcomes = stream_table(spark, str(tmp_path), "policyholders")
-    monitor = class_balance_monitor(outcomes, "response", ["policy_sales_channel"], str(tmp_path / "output"))
+    monitor = class_balance_monitor(
+        outcomes, "response", ["policy_sales_channel"], str(tmp_path / "output")
+    )
     query = monitor.start("100 milliseconds")
     try:
         for number, delivery in enumerate(later):
@@ -111,5 +117,7 @@ def test_upserts_survive_being_folded_into_a_whole_copy(spark, tmp_path):
         table.upsert(local_table(spark, batch, "key string, version int"))
         for key, version in batch:
             expected[key] = max(expected.get(key), version, key=lambda each: each or 0)
-        assert sorted(map(tuple, table.read().collect()), key=repr) == sorted(expected.items(), key=repr)
+        assert sorted(map(tuple, table.read().collect()), key=repr) == sorted(
+            expected.items(), key=repr
+        )
     assert len(list(tmp_path.glob("table/*-whole"))) == 2
