@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from propensity.operators import sampling
 from propensity.operators.outliers import Fences
-from propensity.operators.sampling import SPLIT, TRAIN, ClassCounts
-from propensity.plans.campaign import KEY, LABEL, NUMERIC, clean_policyholders, policyholders
+from propensity.operators.sampling import ClassCounts
+from propensity.plans.campaign import KEY, LABEL, NUMERIC, policyholders, three_feature_examples
 from propensity.sources.outputs import job_output
 
 
@@ -53,12 +52,11 @@ def balanced_campaign_table(
 
 def resampling_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the clean training rows' class balance before and after each kind of resampling."""
-    sided = sampling.with_split(clean_policyholders(spark, data_dir), KEY)
-    train = sided.where(F.col(SPLIT) == TRAIN)
-    counts = ClassCounts.of(train, LABEL)
+    train = three_feature_examples(spark, data_dir).train
+    counts = ClassCounts.of(train.rows, LABEL)
     stages = {
         "train": counts,
         "oversampled": counts.oversampled(),
-        "undersampled": ClassCounts.of(sampling.undersample(train, LABEL, counts), LABEL),
+        "undersampled": ClassCounts.of(train.undersampled(counts).rows, LABEL),
     }
     return sampling.balance_by_stage(spark, LABEL, stages)
