@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ def sql_double(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def sql_doubles(values: Iterable[float]) -> str:
+    """SQL text for an array of exactly these doubles."""
+    return f"array({', '.join(map(sql_double, values))})"
+
+
 def nested_literal(value: list | dict, data_type: str) -> Column:
     """An array or map constant of the given DDL type.
 

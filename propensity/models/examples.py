@@ -96,18 +96,14 @@ class Examples:
 
     def undersampled(self, counts: ClassCounts, seed: int = SEED) -> Examples:
         """The examples with their majority class thinned, given their class counts."""
-        self.require_single_rows("Undersampling")
+        if self.is_tallied:
+            raise ValueError("Undersampling draws single rows, so it must come before tallying")
         return replace(self, rows=undersample(self.rows, self.label, counts, seed))
 
     def n_partitions(self) -> int:
         """The number of tasks that a pass over the examples takes."""
         return self.rows.rdd.getNumPartitions()
 
-    def require_single_rows(self, step: str) -> None:
-        """Refuse tallied examples for a step that draws rows at random."""
-        if self.is_tallied:
-            raise ValueError(f"{step} draws single rows, so it cannot work on tallied examples")
-
 
 @dataclass(frozen=True)
 class TrainingSet:

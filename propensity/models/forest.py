@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from propensity.models.classifier import Classifier
-from propensity.models.examples import TrainingSet
+from propensity.models.examples import N_ROWS, Examples, TrainingSet
 from propensity.models.vectors import LABEL, MLLIB_COLUMNS, Vectorizer
 from propensity.operators.sampling import SEED
 from propensity.sources.tables import local_table
@@ -18,6 +19,8 @@ from propensity.sources.tables import local_table
 # A feature is selected if its importance is strictly above this.
 MIN_IMPORTANCE = 0.05
 
+_MAX_PIECES = 100
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -29,8 +32,9 @@ class Forest:
     seed: int = SEED
 
     def fit(self, training: TrainingSet) -> ForestModel:
-        """Grow each tree on its own bootstrap sample of the weighted rows."""
-        training.examples.require_single_rows("A forest")
+        """Grow each tree on its own bootstrap sample of the weighted examples."""
+        if training.examples.is_tallied:
+            training = replace(training, examples=_in_pieces(training.examples))
         vectorizer = Vectorizer.for_trees(training, cuts={})
         estimator = RandomForestClassifier(
             numTrees=self.n_trees,
@@ -97,3 +101,14 @@ class Importances:
             ],
             "feature string, slot int, importance double, importance_rank int, selected boolean",
         )
+
+
+def _in_pieces(tally: Examples) -> Examples:
+    """Undo enough of a tally for the bootstrap, which would take or leave an example as a whole.
+
+    An example of few rows becomes those rows again. A larger one becomes ``_MAX_PIECES`` equal
+    pieces, so its weight is kept in full and varies by about a tenth from tree to tree.
+    """
+    n_pieces = F.least(N_ROWS, F.lit(_MAX_PIECES))
+    pieces = F.array_repeat(F.col(N_ROWS) / n_pieces, n_pieces.cast("int"))
+    return replace(tally, rows=tally.rows.withColumn(N_ROWS, F.explode(pieces)))

@@ -7,12 +7,13 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.feature import Bucketizer, OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.functions.literals import sql_name
 from propensity.models.examples import TrainingSet
+from propensity.operators.buckets import with_bucket
 from propensity.operators.encoding import CodeBook, Features, index_name
 from propensity.sources.storage import checkpointed
 from propensity.sources.tables import local_table
@@ -56,10 +57,9 @@ class Vectorizer:
         """Add the column ``VECTOR``. A missing number becomes NaN."""
         slots = dict(zip(self.features.names, self.features.encoded_names, strict=True))
         prepared = self.codes.encode(rows, self.features.categorical)
-        if self.cuts:
-            bins = {name: f"_bin_of_{name}" for name in self.cuts}
-            prepared = self._add_bins(prepared, bins)
-            slots |= bins
+        for name, cuts in self.cuts.items():
+            slots[name] = f"_bin_of_{name}"
+            prepared = _add_bin(prepared, name, cuts, slots[name])
         if self.one_hot:
             known = [name for name in self.features.categorical if self.codes.sizes[name]]
             indicators = {name: f"_indicators_of_{name}" for name in known}
@@ -110,22 +110,12 @@ class Vectorizer:
         codes = CodeBook.from_table(spark.read.parquet(f"{path}/codes"), features.categorical)
         return cls(features, codes, layout["cuts"], layout["one_hot"])
 
-    def _add_bins(self, rows: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
-        # Buckets exclude their upper end, while a cut belongs to the bin below it.
-        splits = [
-            [-math.inf, *(math.nextafter(cut, math.inf) for cut in self.cuts[name]), math.inf]
-            for name in outputs
-        ]
-        bucketizer = Bucketizer(
-            splitsArray=splits,
-            inputCols=list(outputs),
-            outputCols=list(outputs.values()),
-            handleInvalid="keep",
-        )
-        # Adding 1 drops the metadata that marks buckets as unordered categories. It also avoids
-        # the value 0, whose share MLlib's trees only estimate and can miss.
-        numbers = {output: F.col(output) + 1 for output in outputs.values()}
-        return bucketizer.transform(rows).withColumns(numbers)
+
+def _add_bin(rows: DataFrame, column: str, cuts: Sequence[float], output: str) -> DataFrame:
+    """Bins count from 1, because MLlib's trees only estimate the share of zeros and can miss it."""
+    just_above = [math.nextafter(cut, math.inf) for cut in cuts]
+    binned = with_bucket(rows, column, list(filter(math.isfinite, just_above)), output)
+    return binned.withColumn(output, F.col(output) + 1)
 
 
 def _add_indicators(encoded: DataFrame, outputs: Mapping[str, str]) -> DataFrame:

@@ -11,10 +11,10 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from propensity.operators.buckets import with_bucket
 from propensity.operators.joins import left_join
 from propensity.sources.storage import checkpointed
 
@@ -48,10 +48,10 @@ class OrderedGroups:
             return cls(rows, by, [key], n_ranges)
         shares = [i / n_ranges for i in range(1, n_ranges)]
         cuts = rows.approxQuantile(column, shares, 0.25 / n_ranges)
-        splits = sorted({-math.inf, 0.0, *cuts, math.inf})
-        ranged = Bucketizer(splits=splits, inputCol=column, outputCol=_RANGE).transform(rows)
-        place = F.col(_RANGE).cast("int") * (-1 if descending else 1)
-        return cls(ranged.withColumn(_RANGE, place), by, [key], n_ranges)
+        ranged = with_bucket(rows, column, sorted(filter(math.isfinite, set(cuts))), _RANGE)
+        if descending:
+            ranged = ranged.withColumn(_RANGE, -F.col(_RANGE))
+        return cls(ranged, by, [key], n_ranges)
 
     @classmethod
     def by_keys(cls, rows: DataFrame, by: Sequence[str], keys: Sequence[Column]) -> OrderedGroups:

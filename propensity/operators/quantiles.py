@@ -18,15 +18,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from propensity.functions.literals import nested_literal, sql_double, sql_name
+from propensity.functions.literals import nested_literal, sql_doubles, sql_name
 from propensity.functions.numeric import without_nan
+from propensity.operators.buckets import with_bucket
 from propensity.operators.joins import left_join
 from propensity.operators.ordered import OrderedGroups
 from propensity.operators.reshape import aggregate_columns, stack_columns
 from propensity.sources.storage import checkpointed
 from propensity.sources.tables import local_table
 
-_PARTS_PER_SPLIT = 8192
+# A further scan divides the bins that are too wide into this many parts in all.
+_PARTS_PER_SCAN = 2**15
+_MIN_PARTS_PER_BIN = 16
 
 
 def _bin_key(steps: int) -> str:
@@ -56,9 +59,12 @@ class Distributions:
     """
 
     def __init__(self, rows: DataFrame, columns: Sequence[str], weight: str | None = None):
-        self._rows = rows
-        self._weight = sql_name(weight) if weight else "1"
-        self._bins = self._count(columns, "value IS NOT NULL AND NOT isnan(value)", _FINE_BIN)
+        self._names = {name: f"value_{place}" for place, name in enumerate(columns)}
+        self._rows = rows.selectExpr(
+            f"{sql_name(weight) if weight else 1} AS weight",
+            *[f"double({sql_name(name)}) AS {own}" for name, own in self._names.items()],
+        )
+        self._bins = self._count(self._rows, columns, _FINE_BIN)
         self.sizes = {name: sum(bin_.n for bin_ in bins) for name, bins in self._bins.items()}
 
     def quantiles(
@@ -127,30 +133,28 @@ class Distributions:
 
     def _split(self, too_wide: Mapping[str, set[_Bin]]) -> dict[str, list[_Bin]]:
         """Count the values of the given bins again, in parts of equal width."""
-        cases = []
-        for position, bins in enumerate(too_wide.values()):
-            for bin_ in sorted(bins):
-                low, high = sql_double(bin_.low), sql_double(bin_.high)
-                first_part = len(cases) * (_PARTS_PER_SPLIT + 1)
-                cases.append(
-                    f"WHEN position = {position} AND value >= {low} AND value <= {high} THEN "
-                    f"{first_part} + floor((value - {low}) / ({high} - {low}) * {_PARTS_PER_SPLIT})"
-                )
-        part = f"CASE {' '.join(cases)} END"
-        return self._count(list(too_wide), f"{part} IS NOT NULL", part)
-
-    def _count(self, columns: Sequence[str], wanted: str, bin_key: str) -> dict[str, list[_Bin]]:
-        """One scan: each column's bins, ascending, of the values that meet ``wanted``."""
+        n_parts = max(_PARTS_PER_SCAN // sum(map(len, too_wide.values())), _MIN_PARTS_PER_BIN)
+        rows, parts = self._rows, []
+        for name, bins in too_wide.items():
+            value = self._names[name]
+            lows, highs, _ = zip(*sorted(bins), strict=True)
+            low, high = (f"{sql_doubles(ends)}[bin_of_{value}]" for ends in (lows, highs))
+            inside = F.expr(f"if({value} >= {low} AND {value} <= {high}, {value}, NULL)")
+            rows = with_bucket(rows, value, lows[1:], f"bin_of_{value}").withColumn(value, inside)
+            place = f"floor(({value} - {low}) / ({high} - {low}) * {n_parts})"
+            parts.append(f"bin_of_{value} * {n_parts + 1} + {place}")
+        return self._count(rows, list(too_wide), f"array({', '.join(parts)})[position]")
+
+    def _count(self, rows: DataFrame, columns: Sequence[str], key: str) -> dict[str, list[_Bin]]:
+        """One scan: each column's bins, ascending, by the SQL ``key`` of ``value``."""
         bins: dict[str, list[_Bin]] = {name: [] for name in columns}
         if not columns:
             return bins
-        values = ", ".join(f"double({sql_name(name)})" for name in columns)
-        stacked = self._rows.selectExpr(
-            f"posexplode(array({values})) AS (position, value)", f"{self._weight} AS weight"
-        )
+        values = ", ".join(self._names[name] for name in columns)
+        stacked = rows.selectExpr("*", f"posexplode(array({values})) AS (position, value)")
         counted = (
-            stacked.where(wanted)
-            .groupBy("position", F.expr(f"{bin_key} AS bin"))
+            stacked.where("value IS NOT NULL AND NOT isnan(value)")
+            .groupBy("position", F.expr(f"{key} AS bin"))
             .agg(F.min("value"), F.max("value"), F.sum("weight"))
         )
         for position, _, *bin_ in sorted(counted.collect()):

@@ -19,6 +19,7 @@ from propensity.models.comparison import Comparison
 from propensity.models.examples import Examples, TrainingSet
 from propensity.models.forest import Forest
 from propensity.models.logistic import Logistic
+from propensity.models.tree import Tree
 from propensity.operators.confusion import CELLS, RATES, train_test_gaps
 from propensity.operators.profiling import value_shares
 from propensity.operators.sampling import FOLD, SPLIT, TEST, TRAIN, balance_by_stage
@@ -36,8 +37,12 @@ from propensity.plans.tuning import search_tree_grid
 from propensity.sources.outputs import JobOutput, job_output
 from propensity.threads import concurrently
 
+# Fits that are still to be run, side by side, by the name of their model.
+_Fits = dict[str, Callable[[], Classifier]]
+
 _VARIANT = "variant"
 _METRICS = [*CELLS, *RATES, "auc"]
+_CLASSIFIERS = {"logistic": Logistic(), "forest": Forest(), "tree": DEEP_TREE}
 _ONE_HOT_TREE = replace(SHALLOW_TREE, one_hot=True)
 
 
@@ -50,7 +55,8 @@ def compare_classifiers(
     """
     with job_output(spark, output_dir, "compare_classifiers") as output:
         selection = _select_features(output, ten_feature_examples(spark, data_dir))
-        comparison = Comparison(concurrently(spark, selection.classifier_fits()), selection.tallied)
+        models = concurrently(spark, _fits(_CLASSIFIERS, selection.training))
+        comparison = Comparison(models, selection.tallied)
         output.report("tree_test_roc", comparison.curves(["tree"], TEST))
         return comparison.metrics()
 
@@ -77,10 +83,9 @@ def compare_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = three_feature_examples(spark, data_dir).tallied(SPLIT, FOLD)
     training = TrainingSet.of(examples.train)
     trees = {"baseline": DEEP_TREE, "tuned": search_tree_grid(examples.train).best.settings}
-    fits = {name: partial(tree.fit, training) for name, tree in trees.items()}
     settings = {name: asdict(tree) for name, tree in trees.items()}
     details = _by_name(_VARIANT, settings, "struct<max_depth: int, max_bins: int>")
-    metrics = _test_metrics(fits, examples).withColumn("settings", details)
+    metrics = _test_metrics(_fits(trees, training), examples).withColumn("settings", details)
     return metrics.select(_VARIANT, "settings.*", "n_used", *_METRICS)
 
 
@@ -89,8 +94,7 @@ def compare_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = three_feature_examples(spark, data_dir).tallied(SPLIT)
     training = TrainingSet.of(examples.train)
     trees = {"label": SHALLOW_TREE, "one_hot": _ONE_HOT_TREE}
-    fits = {name: partial(tree.fit, training) for name, tree in trees.items()}
-    return _test_metrics(fits, examples)
+    return _test_metrics(_fits(trees, training), examples)
 
 
 def compare_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +140,7 @@ def response_study(spark: SparkSession, data_dir: str, output_dir: str | None =
             output.report("tree_search", search.to_table(spark))
             return search.best.settings.fit(weighted)
 
-        fits = selection.classifier_fits() | {
+        fits = _fits(_CLASSIFIERS, weighted) | {
             "tuned": fit_tuned_tree,
             "one_hot": partial(_ONE_HOT_TREE.fit, weighted),
             "undersampled": partial(SHALLOW_TREE.fit, thinned),
@@ -161,15 +165,6 @@ class _Selection:
     tallied: Examples
     training: TrainingSet
 
-    def classifier_fits(self) -> dict[str, Callable[[], Classifier]]:
-        """The three classifiers. The forest draws single rows, so it cannot use the tally."""
-        single_rows = replace(self.all_features, examples=self.examples.train)
-        return {
-            "logistic": partial(Logistic().fit, self.training),
-            "forest": partial(Forest().fit, single_rows),
-            "tree": partial(DEEP_TREE.fit, self.training),
-        }
-
 
 def _select_features(output: JobOutput, examples: Examples, keep: Sequence[str] = ()) -> _Selection:
     all_features = TrainingSet.of(examples.train)
@@ -180,13 +175,17 @@ def _select_features(output: JobOutput, examples: Examples, keep: Sequence[str]
     return _Selection(all_features, selected, tallied, TrainingSet.of(tallied.train))
 
 
+def _fits(settings: Mapping[str, Logistic | Forest | Tree], training: TrainingSet) -> _Fits:
+    return {name: partial(each.fit, training) for name, each in settings.items()}
+
+
 def _undersampled(examples: Examples, weighted: TrainingSet) -> TrainingSet:
     """The training side with its majority thinned, in place of the weights of ``weighted``."""
     return TrainingSet.of(examples.train.undersampled(weighted.counts).tallied(), oversample=False)
 
 
-def _test_metrics(fits: Mapping[str, Callable[[], Classifier]], examples: Examples) -> DataFrame:
-    models = concurrently(examples.rows.sparkSession, fits)
+def _test_metrics(fits: _Fits, examples: Examples) -> DataFrame:
+    models = concurrently(examples.spark, fits)
     return _test_side(Comparison(models, examples, _VARIANT).metrics())
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -18,6 +19,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_start_lock = threading.Lock()
+
 
 def start(
     spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None
@@ -28,7 +31,7 @@ def start(
     what has arrived and stops.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _defaults(spark, _STATE_DEFAULTS):
+    with _start_lock, _defaults(spark, _STATE_DEFAULTS):
         return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
 
 

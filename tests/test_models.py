@@ -19,12 +19,13 @@ from propensity.models.search import cross_validation, grid
 from propensity.models.tree import Tree
 from propensity.models.tree_search import search_trees
 from propensity.operators.encoding import Features
-from propensity.operators.sampling import oversample, with_fold
+from propensity.operators.sampling import ClassCounts, oversample, with_fold
 from propensity.plans.campaign import (
     ALL_FEATURES,
     CHOSEN_FEATURES,
     as_examples,
     clean_policyholders,
+    three_feature_examples,
 )
 from propensity.sources.tables import local_table, read_table
 from tests.support import class_weights, column, pairwise_auc, records
@@ -150,9 +151,29 @@ def test_no_training_rows_is_a_clear_error(spark):
         Tree().fit(tiny_training_set(spark, [("a", None, 1), ("a", 1, 9)]))
 
 
-def test_a_forest_refuses_a_tally(examples):
+def test_a_tally_cannot_be_undersampled(examples):
     with pytest.raises(ValueError, match="single rows"):
-        Forest().fit(TrainingSet.of(examples.only(["age"]).tallied()))
+        examples.only(["age"]).tallied().undersampled(ClassCounts(9, 1))
+
+
+def test_a_forest_on_a_tally_is_as_good_as_one_on_single_rows(spark, sample_dir):
+    single = three_feature_examples(spark, sample_dir)
+    tallied = single.tallied("data_split")
+    models = {
+        "single": Forest().fit(TrainingSet.of(single.train)),
+        "tallied": Forest().fit(TrainingSet.of(tallied.train)),
+    }
+    one, other = Comparison(models, tallied).metrics().where("data_split = 'test'").collect()
+    assert one.auc == pytest.approx(other.auc, abs=0.005)
+
+
+@pytest.mark.parametrize(
+    ("search", "settings"), [(search_trees, [Tree()]), (search_logistic, [Logistic()])]
+)
+def test_a_search_on_one_class_has_no_areas_but_judges_every_row(examples, search, settings):
+    negatives = examples.only(["age"]).where(F.col("response") == 0)
+    best = search(cross_validation(negatives.tallied("fold")), settings).best
+    assert (best.mean, sum(best.n_judged)) == (None, negatives.rows.count())
 
 
 def test_selection_is_strict_and_ties_keep_slot_order():

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from propensity.operators.box_plots import box_summary
+from propensity.operators.buckets import with_bucket
 from propensity.operators.outliers import Fence, Fences, fences_by_group, retention
 from propensity.operators.quantiles import Distributions
 from propensity.plans.campaign import NUMERIC
@@ -62,6 +63,23 @@ def test_quantiles_of_crowded_values(spark, values):
     assert_exact(spark, values)
 
 
+def test_all_percentiles_of_several_crowded_columns(spark):
+    dice = random.Random(9)
+    given = [(dice.gauss(0, 1e-6), 1e12 + dice.random()) for _ in range(50_000)]
+    rows = local_table(spark, given, "value double, weight double")
+    found = Distributions(rows, rows.columns).quantiles([p / 100 for p in range(1, 101)])
+    assert list(found.values()) == [sorted(own)[499::500] for own in zip(*given, strict=True)]
+
+
+@pytest.mark.parametrize("n_edges", [0, 3, 40])
+def test_buckets_count_the_edges_at_or_below(spark, n_edges):
+    edges = [float(edge) for edge in range(n_edges)]
+    values = [-math.inf, -1, -0.0, 0.0, 0.5, 2, 39, math.inf]
+    placed = with_bucket(numbers(spark, [*values, math.nan, None]), "x", edges, "bucket")
+    expected = [bisect_right(edges, value) for value in values]
+    assert column(records(placed), "bucket") == [*expected, n_edges, None]
+
+
 def test_weights_count_like_repeats(spark):
     rows = local_table(spark, [(1.0, 1), (1.00001, 5), (1.00002, 1), (9.0, 1)], "x double, w int")
     found = Distributions(rows, ["x"], "w").quantiles([0.25, 0.75, 0.8])

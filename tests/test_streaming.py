@@ -61,6 +61,7 @@ def test_restarts_and_replayed_batches_change_nothing(spark, odd_dir, tmp_path,
 def test_csv_files_are_loaded_once_as_they_arrive(spark, odd_dir, tmp_path):
     inbox, output_dir = tmp_path / "inbox", tmp_path / "output"
     inbox.mkdir()
+    assert feeds.stream_load_csv(spark, str(inbox), str(output_dir)).isEmpty()
     for name, lines in odd_exports().items():
         (inbox / name).write_text("\n".join(lines))
         ledger = feeds.stream_load_csv(spark, str(inbox), str(output_dir))
