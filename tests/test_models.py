@@ -159,12 +159,15 @@ def test_a_tally_cannot_be_undersampled(examples):
 def test_a_forest_on_a_tally_is_as_good_as_one_on_single_rows(spark, sample_dir):
     single = three_feature_examples(spark, sample_dir)
     tallied = single.tallied("data_split")
-    models = {
-        "single": Forest().fit(TrainingSet.of(single.train)),
-        "tallied": Forest().fit(TrainingSet.of(tallied.train)),
-    }
-    one, other = Comparison(models, tallied).metrics().where("data_split = 'test'").collect()
-    assert one.auc == pytest.approx(other.auc, abs=0.005)
+
+    def mean_test_auc(train):
+        """One forest's area moves by up to 0.01 with its seed alone, so several are averaged."""
+        training = TrainingSet.of(train)
+        models = {str(seed): Forest(seed=seed).fit(training) for seed in range(500, 505)}
+        tested = Comparison(models, tallied).metrics().where("data_split = 'test'")
+        return tested.agg(F.avg("auc")).first()[0]
+
+    assert mean_test_auc(tallied.train) == pytest.approx(mean_test_auc(single.train), abs=0.005)
 
 
 @pytest.mark.parametrize(
