@@ -129,7 +129,7 @@ class Distributions:
             if not too_wide:
                 return values
             for name, parts in self._split(too_wide).items():
-                bins[name] = sorted({*bins[name]} - too_wide[name] | {*parts})
+                bins[name] = sorted([*set(bins[name]).difference(too_wide[name]), *parts])
 
     def _split(self, too_wide: Mapping[str, set[_Bin]]) -> dict[str, list[_Bin]]:
         """Count the values of the given bins again, in parts of equal width."""

@@ -19,7 +19,11 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            # The tests' many tiny queries never repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
