@@ -45,6 +45,7 @@ class Comparison:
         found = self._roc.metrics()
         keys = [self._name, SPLIT]
         expected = local_table(found.sparkSession, self._expected, "model string, side string")
+        # Both tables have two rows per model at most.
         joined = expected.toDF(*keys).join(F.broadcast(found), keys, "left")
         complete = joined.fillna(0, list(CELLS))
         n_used = F.expr("sum(tp + tn + fp + fn)").over(Window.partitionBy(self._name))

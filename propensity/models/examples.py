@@ -91,8 +91,7 @@ class Examples:
         if not 0 < 2 * n_partitions <= n_cores:
             return self
         n_tasks = min(n_cores, n_partitions * _MAX_SPREAD)
-        shared = self.rows.repartition(n_tasks, *self.features.names)
-        return replace(self, rows=checkpointed(shared))
+        return replace(self, rows=checkpointed(self.rows.repartition(n_tasks)))
 
     def undersampled(self, counts: ClassCounts, seed: int = SEED) -> Examples:
         """The examples with their majority class thinned, given their class counts."""

@@ -3,7 +3,8 @@
 One scan counts the values in bins that widen with their size, noting each bin's lowest and highest
 value. Only bins that hide a wanted rank are then split and counted again. Whole numbers such as
 ages need one scan and amounts in cents usually two, however long the table is and however often
-a value repeats. The number of bins is limited by the range of a double, not by the row count.
+a value repeats. The number of bins does not grow with the table: some thousands are typical, and
+the whole range of a double has 1.5 million.
 """
 
 from __future__ import annotations

@@ -101,9 +101,10 @@ def metrics_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     A score counts once in each channel of its customer, or else under the null channel.
     """
     channels = read_table(spark, data_dir, PAST_CAMPAIGN).select(KEY, CHANNEL).dropna().distinct()
-    log = _scored_log(spark, data_dir).select(KEY, *_MODEL_AND_SIDE, LABEL, "score")
-    by_channel = left_join(log, channels, [KEY])
-    return Roc.of(by_channel, LABEL, "score", [*_MODEL_AND_SIDE, CHANNEL]).areas()
+    # Repeats are counted first, or a customer with many channels would multiply every one.
+    scores = _scored_log(spark, data_dir).groupBy(KEY, *_MODEL_AND_SIDE, LABEL, "score").count()
+    by_channel = left_join(scores, channels, [KEY])
+    return Roc.of(by_channel, LABEL, "score", [*_MODEL_AND_SIDE, CHANNEL], weight="count").areas()
 
 
 def _sided_log(spark: SparkSession, data_dir: str) -> DataFrame:

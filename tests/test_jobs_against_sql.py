@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -53,18 +54,42 @@ ROWS_WHEN_EMPTY = {
 }
 
 
+@pytest.fixture(scope="class")
+def results(request, spark):
+    """The selected jobs, started side by side on the class's tables; alone each uses one core."""
+    data_dir = request.getfixturevalue(request.cls.tables)
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(JOBS[name], spark, data_dir) for name in names}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_tables(spark, sample_dir, name):
-    result = JOBS[name](spark, sample_dir)
-    assert_matches_sql(result, STATEMENTS[name], sample_dir)
-    plan = physical_plan(result)
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan
+class TestSampleTables:
+    tables = "sample_dir"
+
+    def test_result_and_plan(self, results, sample_dir, name):
+        result = results[name].result()
+        assert_matches_sql(result, STATEMENTS[name], sample_dir)
+        plan = physical_plan(result)
+        for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert operator not in plan
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_odd_tables(spark, odd_dir, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+class TestOddTables:
+    tables = "odd_dir"
+
+    def test_result(self, results, odd_dir, name):
+        assert_matches_sql(results[name].result(), STATEMENTS[name], odd_dir)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+class TestEmptyTables:
+    tables = "empty_dir"
+
+    def test_row_count(self, results, name):
+        assert len(results[name].result().collect()) == ROWS_WHEN_EMPTY.get(name, 0)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -73,6 +98,8 @@ def test_paths_for_large_tables(spark, odd_dir, name):
     assert_matches_sql(JOBS[name](spark, odd_dir), STATEMENTS[name], odd_dir)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WHEN_EMPTY.get(name, 0)
+@pytest.mark.parametrize("name", ["class_balance", "column_distributions", "responder_profile"])
+def test_shares_and_their_totals_come_from_one_scan(spark, sample_dir, name):
+    result = JOBS[name](spark, sample_dir)
+    result.collect()
+    assert physical_plan(result).partition("== Initial Plan ==")[0].count("FileScan") == 1

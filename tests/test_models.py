@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import replace
+from functools import partial
 from itertools import combinations
 
 import pytest
@@ -28,6 +29,7 @@ from propensity.plans.campaign import (
     three_feature_examples,
 )
 from propensity.sources.tables import local_table, read_table
+from propensity.threads import concurrently
 from tests.support import class_weights, column, pairwise_auc, records
 
 
@@ -163,7 +165,8 @@ def test_a_forest_on_a_tally_is_as_good_as_one_on_single_rows(spark, sample_dir)
     def mean_test_auc(train):
         """One forest's area moves by up to 0.01 with its seed alone, so several are averaged."""
         training = TrainingSet.of(train)
-        models = {str(seed): Forest(seed=seed).fit(training) for seed in range(500, 505)}
+        fits = {str(seed): partial(Forest(seed=seed).fit, training) for seed in range(500, 505)}
+        models = concurrently(spark, fits)
         tested = Comparison(models, tallied).metrics().where("data_split = 'test'")
         return tested.agg(F.avg("auc")).first()[0]
 
