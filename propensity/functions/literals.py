@@ -14,6 +14,15 @@ def sql_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(wish: str, taken: Iterable[str]) -> str:
+    """A name for a helper column that differs from all the given ones, in any letter case."""
+    taken = {name.lower() for name in taken}
+    name = f"_{wish}"
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def sql_double(value: float) -> str:
     """SQL text for exactly this double, infinities included."""
     return f"double('{float(value)!r}')"

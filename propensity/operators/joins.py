@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from propensity.functions.literals import sql_name
+from propensity.functions.literals import sql_name, unused_name
 from propensity.sources.storage import checkpointed
 
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -17,7 +17,6 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 _MAX_HOT_KEYS = 1000
 _PROBE_FRACTION = 0.01
 _FIELD_BYTES = 16
-_SALT = "_salt"
 
 
 def left_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -32,13 +31,14 @@ def left_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame
     if _size_in_bytes(table) <= BROADCAST_BYTES:
         return _null_safe_join(rows, F.broadcast(table), on)
 
+    salt = unused_name("salt", rows.columns + table.columns)
     n_salts = shuffle_partitions(rows.sparkSession)
     salts = F.when(F.xxhash64(*on).isin(_hot_key_hashes(rows, on)), n_salts).otherwise(1)
     # The partition, unlike a hash of the row, also separates exact copies; unlike a random
     # number, it is the same when a lost task is run again.
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _null_safe_join(salted, copies.hint("merge"), [*on, _SALT]).drop(_SALT)
+    salted = rows.withColumn(salt, F.spark_partition_id() % salts)
+    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _null_safe_join(salted, copies.hint("merge"), [*on, salt]).drop(salt)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -47,7 +47,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def _null_safe_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    theirs = {key: f"_their_{key}" for key in on}
+    theirs = {key: unused_name(f"their_{key}", rows.columns + table.columns) for key in on}
     matches = [F.col(key).eqNullSafe(F.col(their_key)) for key, their_key in theirs.items()]
     return rows.join(table.withColumnsRenamed(theirs), matches, "left").drop(*theirs.values())
 
