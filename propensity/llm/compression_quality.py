@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,9 +17,13 @@ from propensity.llm.labels import Calibration
 from propensity.llm.text import text_of
 
 LEVEL = 3
+# A compressor soon learns more from the text than from its dictionary. So texts are compressed in
+# separate blocks, and the end of a long one says as much as its beginning.
+BLOCK_BYTES = 256
 
 # Segment and probe sizes of the dictionary builder. Fixing them spares it a search.
 _SEGMENT_BYTES, _PROBE_BYTES = 200, 8
+_MIN_TRAINING_BLOCKS = 16
 _MAX_EXAMPLE_BYTES = 16 * 1024
 
 
@@ -36,7 +41,7 @@ class CompressionClassifier:
 
     @classmethod
     def fit(
-        cls, sample: DataFrame, dictionary_bytes: int = 110 * 1024, dictionary_texts: int = 2000
+        cls, sample: DataFrame, dictionary_bytes: int = 8 * 1024, dictionary_texts: int = 2000
     ) -> CompressionClassifier:
         """Learn from a ``labelled_sample`` in which 1 marks good text.
 
@@ -60,25 +65,24 @@ class CompressionClassifier:
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``score``, the probability that the text is good.
 
-        Texts are compressed whole and alone, so repeats score alike and no rows give no rows. A
+        All of a text counts, and nothing else, so repeats score alike and no rows give no rows. A
         null text is empty, and an empty one, having nothing to learn from, scores zero.
         """
         chance = self.calibration.probability(_measures(text_of(text), self.dictionaries))
         return docs.withColumn("score", F.when(text_of(text) != "", chance).otherwise(0.0))
 
 
+def _blocks(text: bytes) -> Iterator[bytes]:
+    return (text[start : start + BLOCK_BYTES] for start in range(0, len(text), BLOCK_BYTES))
+
+
 def _dictionary(texts: list[bytes], size: int) -> bytes:
     """A trained dictionary, or the texts themselves if they are too few to choose from."""
-    texts = list(dict.fromkeys(filter(None, texts)))
-    if sum(map(len, texts)) <= size:
-        return b"".join(texts)
-    try:
-        trained = zstandard.train_dictionary(
-            size, texts, k=_SEGMENT_BYTES, d=_PROBE_BYTES, level=LEVEL
-        )
-    except zstandard.ZstdError:
-        return b"".join(texts)
-    return trained.as_bytes()
+    blocks = list(dict.fromkeys(block for text in texts for block in _blocks(text)))
+    if sum(map(len, blocks)) <= size or len(blocks) < _MIN_TRAINING_BLOCKS:
+        return b"".join(blocks)
+    settings = {"k": _SEGMENT_BYTES, "d": _PROBE_BYTES, "level": LEVEL}
+    return zstandard.train_dictionary(size, blocks, **settings).as_bytes()
 
 
 def _measures(text: Column, dictionaries: tuple[bytes, bytes]) -> list[Column]:
@@ -92,10 +96,11 @@ def _measures(text: Column, dictionaries: tuple[bytes, bytes]) -> list[Column]:
 
 
 def _sizes(texts: pa.Array, dictionaries: tuple[bytes, bytes]) -> list[tuple[int, int, int]]:
-    bad, good = (
-        zstandard.ZstdCompressor(
-            LEVEL, zstandard.ZstdCompressionDict(data), write_dict_id=False
-        ).compress
+    compressors = [
+        zstandard.ZstdCompressor(LEVEL, zstandard.ZstdCompressionDict(data), write_dict_id=False)
         for data in dictionaries
-    )
-    return [(len(text), len(bad(text)), len(good(text))) for text in utf8(texts)]
+    ]
+    return [
+        (len(text), *(sum(map(len, map(each.compress, _blocks(text)))) for each in compressors))
+        for text in utf8(texts)
+    ]
