@@ -27,6 +27,8 @@ LEGAL_CUES = (
     "redistribut",
     "rights",
     "software",
+    "source code",
+    "terms of",
     "warrant",
 )
 
