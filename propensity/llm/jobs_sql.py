@@ -21,11 +21,11 @@ WITH docs AS MATERIALIZED (
         regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), windows AS (
-    SELECT row, unnest(list_transform(
-        range(1, len(words) - 3),
-        lambda i: {{'start': i, 'phrase': array_to_string(words[i:i + 4], ' ')}}
-    ), recursive := true)
-    FROM docs
+    SELECT row, start, word || ' ' || lead(word, 1) OVER onward || ' ' || lead(word, 2) OVER onward
+        || ' ' || lead(word, 3) OVER onward || ' ' || lead(word, 4) OVER onward AS phrase
+    FROM (SELECT row, unnest(range(len(words))) AS start, unnest(words) AS word FROM docs)
+    WINDOW onward AS (PARTITION BY row ORDER BY start)
+    QUALIFY phrase IS NOT NULL
 ), repeats AS (
     SELECT row, count(DISTINCT start + step) AS n
     FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY row, phrase) > 1), range(5) AS _(step)
