@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 import zstandard
@@ -23,8 +24,12 @@ BLOCK_BYTES = 256
 
 # Segment and probe sizes of the dictionary builder. Fixing them spares it a search.
 _SEGMENT_BYTES, _PROBE_BYTES = 200, 8
-_MIN_TRAINING_BLOCKS = 16
+_MIN_SIZE = 16 * BLOCK_BYTES
 _MAX_EXAMPLE_BYTES = 16 * 1024
+# Added to every text's length, so that a few bytes' difference in a tiny text says little.
+_PRIOR_BYTES = 64
+# Prose does not shrink below this share of its size in such small blocks; repetition does.
+_PROSE_RATIO = 0.5
 
 
 @dataclass(frozen=True)
@@ -33,7 +38,7 @@ class CompressionClassifier:
 
     The evidence is the size under the bad dictionary less the size under the good one, per byte
     of text. A text that repeats itself needs neither dictionary and shows hardly any difference,
-    so the curve also takes in how well the text compresses at best.
+    so the curve also takes in how much better than prose the text compresses.
     """
 
     dictionaries: tuple[bytes, bytes]
@@ -41,26 +46,28 @@ class CompressionClassifier:
 
     @classmethod
     def fit(
-        cls, sample: DataFrame, dictionary_bytes: int = 8 * 1024, dictionary_texts: int = 2000
+        cls, sample: DataFrame, dictionary_bytes: int = 110 * 1024, dictionary_texts: int = 2000
     ) -> CompressionClassifier:
         """Learn from a ``labelled_sample`` in which 1 marks good text.
 
         Half the texts calibrate, so the curve sees only what the dictionaries have not. From the
         other half, each dictionary is built of at most ``dictionary_texts`` whole texts of up to
-        16 KB. A class without examples gets an empty dictionary.
+        16 KB. Both get the size that the scarcer class can fill; without examples, one is empty.
         """
         draw = uniform_draw("dictionary", 0, "text")
         short = sample.where((draw < 0.5) & (F.octet_length("text") <= _MAX_EXAMPLE_BYTES))
         sizes = dict(short.groupBy("label").count().collect())
-        dictionaries = []
+        by_class = []
         for label in (0, 1):
             # Only the lowest draws can be among the first, so tasks send on few texts.
             is_early = draw * sizes.get(label, 0) < dictionary_texts
             texts = short.where((F.col("label") == label) & is_early).select("text")
             chosen = texts.orderBy(draw).limit(dictionary_texts).toArrow()["text"]
-            dictionaries.append(_dictionary(utf8(chosen), dictionary_bytes))
-        measures = _measures(F.col("text"), tuple(dictionaries))
-        return cls(tuple(dictionaries), Calibration.fit(sample.where(draw >= 0.5), measures))
+            by_class.append(list(dict.fromkeys(chain.from_iterable(map(_blocks, utf8(chosen))))))
+        size = min(dictionary_bytes, *[sum(map(len, blocks)) // 2 for blocks in by_class])
+        dictionaries = tuple(_dictionary(blocks, max(size, _MIN_SIZE)) for blocks in by_class)
+        measures = _measures(F.col("text"), dictionaries)
+        return cls(dictionaries, Calibration.fit(sample.where(draw >= 0.5), measures))
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``score``, the probability that the text is good.
@@ -76,10 +83,9 @@ def _blocks(text: bytes) -> Iterator[bytes]:
     return (text[start : start + BLOCK_BYTES] for start in range(0, len(text), BLOCK_BYTES))
 
 
-def _dictionary(texts: list[bytes], size: int) -> bytes:
-    """A trained dictionary, or the texts themselves if they are too few to choose from."""
-    blocks = list(dict.fromkeys(block for text in texts for block in _blocks(text)))
-    if sum(map(len, blocks)) <= size or len(blocks) < _MIN_TRAINING_BLOCKS:
+def _dictionary(blocks: list[bytes], size: int) -> bytes:
+    """A trained dictionary, or the blocks themselves if they are too few to choose from."""
+    if sum(map(len, blocks)) <= size:
         return b"".join(blocks)
     settings = {"k": _SEGMENT_BYTES, "d": _PROBE_BYTES, "level": LEVEL}
     return zstandard.train_dictionary(size, blocks, **settings).as_bytes()
@@ -90,9 +96,8 @@ def _measures(text: Column, dictionaries: tuple[bytes, bytes]) -> list[Column]:
         text, partial(_sizes, dictionaries=dictionaries), "raw long, bad long, good long"
     )
     bad, good = sizes["bad"], sizes["good"]
-    # The frame of a very short text is larger than the text.
-    scale = F.greatest(sizes["raw"], bad, good)
-    return [(bad - good) / scale, F.least(bad, good) / scale]
+    ratio = F.try_divide(F.least(bad, good), sizes["raw"])
+    return [(bad - good) / (sizes["raw"] + _PRIOR_BYTES), F.least(ratio, F.lit(_PROSE_RATIO))]
 
 
 def _sizes(texts: pa.Array, dictionaries: tuple[bytes, bytes]) -> list[tuple[int, int, int]]:
