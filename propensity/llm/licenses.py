@@ -20,11 +20,11 @@ LEGAL_CUES = (
     "conditions",
     "copyright",
     "disclaim",
+    "distribut",
     "licen",
     "merchantab",
     "permi",
     "public domain",
-    "redistribut",
     "rights",
     "software",
     "source code",
@@ -94,7 +94,7 @@ def _is_legal(text: Column) -> Column:
 
 def _passages(text: Column, is_license_file: Column) -> Column:
     def of_lines(lines: Column) -> Column:
-        sentences = F.flatten(F.transform(lines, lambda line: F.split(line, r"(?<=\w\w[.!?])\s")))
+        sentences = F.flatten(F.transform(lines, lambda line: F.split(line, r"(?<=\S\S[.!?])\s")))
         header, whole = F.array_join(lines, "\n"), F.when(is_license_file, text)
         found = F.concat(F.filter(sentences, _is_legal), F.array(header, whole))
         return F.array_distinct(F.array_compact(found))
