@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -39,20 +40,22 @@ _JOB_MODULES = (
 )
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that map ``(spark, data_dir)`` to a DataFrame."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
         if not name.startswith("_") and _is_job(function)
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES
+) -> None:
     """Run one job, then store its result or show its first rows."""
-    options = _parser().parse_args(arguments)
+    options = _parser(modules).parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("propensity").setLevel(logging.INFO)
     stores = {"output_dir": options.output_dir} if "output_dir" in options else {}
@@ -69,10 +72,10 @@ def _is_job(function: Callable) -> bool:
     return takes_tables and signature.return_annotation == "DataFrame"
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="propensity", description="Run a campaign job on Spark.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="propensity", description="Run a job on Spark.")
     jobs = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, function in find_jobs().items():
+    for name, function in find_jobs(modules).items():
         description = inspect.getdoc(function)
         summary = description.splitlines()[0].replace("%", "%%")
         job = jobs.add_parser(name, help=summary, description=description)
