@@ -1,7 +1,7 @@
 """Folders on the cluster's shared file system.
 
-Nothing here overwrites or deletes. A result is replaced by writing a newer version beside it,
-so a failed run leaves the last good one in place, and readers are never cut off midway.
+Nothing here overwrites. A result is replaced by writing a newer version beside it, so a failed run
+leaves the last good one in place. Only the run that wrote a version can remove it again.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +46,17 @@ def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return output_dir or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new path in the shared folder, which is removed again when the block ends."""
+    path = job_folder(spark, None, purpose)
+    try:
+        yield path
+    finally:
+        file_system, folder = _resolve(spark, path)
+        file_system.delete(folder, True)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, safe from executor loss."""
     shared_folder(rows.sparkSession)
@@ -59,12 +69,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-@dataclass(frozen=True)
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files in a folder."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 class VersionedFolder:
-    """Numbered subfolders, written one at a time, of which only the finished ones count."""
+    """Numbered subfolders, made by one writer at a time, of which only the finished ones count."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._last_number: int | None = None
+        self._made: set[str] = set()
 
     def versions(self) -> list[str]:
         """The paths of the finished versions, oldest first."""
@@ -81,18 +99,35 @@ class VersionedFolder:
     @contextmanager
     def new_version(self, suffix: str = "") -> Iterator[str]:
         """Yield an unused path, and mark it as finished if the block ends without an error."""
-        names = [path.getName() for path in self._matches(_VERSION_PATTERN)]
-        number = 1 + max((int(name[1 : 1 + _VERSION_DIGITS]) for name in names), default=0)
-        version = f"{self.path}/v{number:0{_VERSION_DIGITS}d}{suffix}"
+        if self._last_number is None:
+            names = [path.getName() for path in self._matches(_VERSION_PATTERN)]
+            self._last_number = max(map(version_number, names), default=0)
+        self._last_number += 1
+        version = f"{self.path}/v{self._last_number:0{_VERSION_DIGITS}d}{suffix}"
+        if exists(self.spark, version):
+            raise FileExistsError(f"Another writer has made {version}")
         yield version
         file_system, marker = _resolve(self.spark, f"{version}/{_COMPLETE_MARKER}")
         file_system.create(marker, False).close()
+        self._made.add(version)
+
+    def discard(self, version: str) -> None:
+        """Remove a version that this very object has made. Any other is left where it is."""
+        if version in self._made:
+            self._made.remove(version)
+            file_system, folder = _resolve(self.spark, version)
+            file_system.delete(folder, True)
 
     def _matches(self, pattern: str) -> list:
         file_system, glob = _resolve(self.spark, f"{self.path}/{pattern}")
         return [status.getPath() for status in file_system.globStatus(glob) or []]
 
 
+def version_number(version: str) -> int:
+    """The number in the name or path of a version."""
+    return int(version.rpartition("/")[2][1 : 1 + _VERSION_DIGITS])
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple:
     """Hadoop's file system and path objects; PySpark has no API of its own for listing."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from propensity.sources.storage import VersionedFolder
+from propensity.sources.storage import VersionedFolder, size_in_bytes, version_number
 from propensity.streaming.runner import start
 
-_WHOLE, _CHANGES = "-whole", "-changes"
+# A part named v00000009-from4 holds the rows of versions 4 to 9, and replaces those before it.
+_FROM = "-from"
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -22,26 +23,37 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
 
 
-@dataclass(frozen=True)
 class UpsertTable:
     """Of all the rows that were ever upserted for a key, holds the last in ``order``.
 
     That does not depend on when or how often a row comes, so a late row never replaces a newer
     one, and a batch that is replayed after a failure does no harm.
 
-    An upsert writes only its own rows, which readers merge with the last whole copy. After
-    ``max_changes`` of these, a new whole copy is written, and earlier versions are no longer read.
+    The table is a few parts, which readers merge. An upsert adds one, and folds into it the latest
+    parts if together they have outgrown the one before them. So the parts number about the
+    logarithm of the table's size, and the bulk is rewritten only when as much again has come.
+
+    A replaced part stays for ``grace`` more upserts, for the readers that have begun on it, and is
+    then removed. What an earlier run wrote is never removed; :meth:`replaced_parts` lists it.
     """
 
-    spark: SparkSession
-    folder: str
-    keys: Sequence[str]
-    order: Sequence[str]
-    max_changes: int = 16
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        order: Sequence[str],
+        grace: int = 8,
+    ):
+        self.spark, self.folder, self.keys, self.order = spark, folder, keys, order
+        self._versions = VersionedFolder(spark, f"{folder}/table")
+        self._expiring: deque[list[str]] = deque([[]] * grace)
+        # The writer lists the folder once, and from then on knows the parts and their sizes.
+        self._sizes: dict[str, int] = {}
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        parts = self._current_parts()
+        parts = _current(self._versions.versions())
         if not parts:
             raise FileNotFoundError(f"Nothing has been upserted into {self.folder}")
         rows = self.spark.read.parquet(*parts)
@@ -49,12 +61,25 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows of new keys, and let newer rows replace older ones."""
-        parts = self._current_parts()
-        write_whole = not parts or len(parts) > self.max_changes
-        if parts and write_whole:
-            rows = rows.unionByName(rows.sparkSession.read.parquet(*parts))
-        with self._versions().new_version(_WHOLE if write_whole else _CHANGES) as path:
+        if not self._sizes:
+            parts = _current(self._versions.versions())
+            self._sizes = {part: size_in_bytes(self.spark, part) for part in parts}
+        suffix = ""
+        if folded := _outgrown(self._sizes):
+            rows = rows.unionByName(rows.sparkSession.read.schema(rows.schema).parquet(*folded))
+            suffix = f"{_FROM}{_first_version(folded[0])}"
+        with self._versions.new_version(suffix) as path:
             latest_per_key(rows, self.keys, self.order).write.parquet(path)
+        self._sizes = {part: size for part, size in self._sizes.items() if part not in folded}
+        self._sizes[path] = size_in_bytes(self.spark, path)
+        self._expiring.append(folded)
+        for part in self._expiring.popleft():
+            self._versions.discard(part)
+
+    def replaced_parts(self) -> list[str]:
+        """The folders that no new reader needs, and that a retention policy may remove."""
+        versions = self._versions.versions()
+        return sorted(set(versions).difference(_current(versions)))
 
     def follow(
         self,
@@ -68,11 +93,25 @@ class UpsertTable:
         )
         return start(self.spark, writer, self.folder, interval)
 
-    def _versions(self) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self.folder}/table")
 
-    def _current_parts(self) -> list[str]:
-        """The last whole copy and the changes since."""
-        versions = self._versions().versions()
-        whole = [place for place, path in enumerate(versions) if path.endswith(_WHOLE)]
-        return versions[whole[-1] :] if whole else []
+def _first_version(part: str) -> int:
+    return int(part.rpartition("/")[2].partition(_FROM)[2] or version_number(part))
+
+
+def _current(versions: Sequence[str]) -> list[str]:
+    """The parts, oldest first, that no later one has taken in."""
+    parts: list[str] = []
+    for part in reversed(versions):
+        if not parts or version_number(part) < _first_version(parts[-1]):
+            parts.append(part)
+    return parts[::-1]
+
+
+def _outgrown(sizes: dict[str, int]) -> list[str]:
+    """The parts from the oldest that is no larger than all after it together."""
+    later = sum(sizes.values())
+    for place, size in enumerate(sizes.values()):
+        later -= size
+        if size <= later:
+            return list(sizes)[place:]
+    return []

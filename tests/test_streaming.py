@@ -10,6 +10,7 @@ import pytest
 
 from propensity.plans import feeds, feeds_sql
 from propensity.plans.training import score_new_leads
+from propensity.sources.storage import VersionedFolder
 from propensity.sources.tables import local_table, stream_table
 from propensity.streaming.monitors import class_balance_monitor
 from propensity.streaming.upserts import UpsertTable
@@ -110,15 +111,35 @@ def test_a_running_monitor_picks_up_new_files(spark, odd_dir, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_upserts_survive_being_folded_into_a_whole_copy(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), keys=["key"], order=["version"], max_changes=2)
+def test_upserts_survive_restarts_and_being_folded_together(spark, tmp_path):
     batches = [[("a", 2), (None, 1)], [("a", 1)], [("b", None)], [("b", 1), (None, 5)], [("a", 2)]]
     expected = {}
     for batch in batches:
+        table = UpsertTable(spark, str(tmp_path), keys=["key"], order=["version"], grace=0)
         table.upsert(local_table(spark, batch, "key string, version int"))
         for key, version in batch:
             expected[key] = max(expected.get(key), version, key=lambda each: each or 0)
         assert sorted(map(tuple, table.read().collect()), key=repr) == sorted(
             expected.items(), key=repr
         )
-    assert len(list(tmp_path.glob("table/*-whole"))) == 2
+    # No run removes what another has written.
+    assert len(list(tmp_path.glob("table/*"))) == len(batches) and table.replaced_parts()
+
+
+def test_many_small_upserts_neither_pile_up_nor_rewrite_the_table(spark, tmp_path, monkeypatch):
+    def stored_bytes():
+        return sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+
+    table = UpsertTable(spark, str(tmp_path), keys=["id"], order=["version"])
+    table.upsert(spark.range(100_000).selectExpr("id", "0 AS version", "xxhash64(id) AS value"))
+    (bulk,), bulk_bytes = tmp_path.glob("table/*"), stored_bytes()
+    with monkeypatch.context() as patch:
+        patch.delattr(VersionedFolder, "_matches")
+        for version in range(1, 101):
+            changes = spark.range(version, version + 2).coalesce(1)
+            table.upsert(changes.selectExpr("id", f"{version} AS version", "0L AS value"))
+    assert bulk.exists() and str(bulk) not in table.replaced_parts()
+    assert len(list(tmp_path.glob("table/*"))) < 15 and stored_bytes() < 1.1 * bulk_bytes
+    changed = dict(table.read().where("value = 0").select("id", "version").collect())
+    assert changed == {key: min(key, 100) for key in range(1, 102)}
+    assert table.read().count() == 100_000
