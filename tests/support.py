@@ -26,10 +26,10 @@ def table_records(data_dir: str, name: str) -> list[dict]:
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            if (path := Path(data_dir) / f"{name}.parquet").exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE TABLE {name} AS SELECT * FROM '{files}'")
+                connection.execute(f"CREATE TABLE {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 

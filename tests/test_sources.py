@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,26 +12,44 @@ from pyspark.sql import functions as F
 
 from propensity import cli
 from propensity.operators.reshape import retype
-from propensity.plans import exports, exports_sql
+from propensity.plans import cleaning_sql, exports, exports_sql
 from propensity.plans.campaign import EXPORT_SCHEMA
+from propensity.plans.feeds import stream_load_csv
+from propensity.plans.profiles import column_distributions, responder_profile
 from propensity.plans.tables import filter_by_class
-from propensity.sources.csv_files import read_csv, read_data_lines, read_numbered_lines
+from propensity.sources.csv_files import read_csv, read_numbered_lines
 from propensity.sources.outputs import job_output, read_output
 from propensity.sources.storage import shared_folder
 from tests.odd_tables import HEADER, odd_exports, write_table
-from tests.support import assert_matches_sql, assert_same_rows, records, run_sql
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    column,
+    records,
+    run_sql,
+    used_contacts,
+)
+
+
+@pytest.fixture
+def small_blocks(spark):
+    """Make Spark split files among tasks, and a task's lines into several batches."""
+    limits = {"files.maxPartitionBytes": "12000", "execution.arrow.maxRecordsPerBatch": "50"}
+    for name, limit in limits.items():
+        spark.conf.set(f"spark.sql.{name}", limit)
+    yield
+    for name in limits:
+        spark.conf.unset(f"spark.sql.{name}")
 
 
 @pytest.fixture(params=["\n", "\r\n"], ids=["unix", "windows"])
-def csv_dir(request, spark, tmp_path_factory):
+def csv_dir(request, small_blocks, tmp_path_factory):
     """The odd exports as real files, which Spark is made to split into several blocks each."""
     folder = tmp_path_factory.mktemp("csv")
     for name, lines in odd_exports().items():
         (folder / name).write_bytes("".join(line + request.param for line in lines).encode())
     (folder / "notes.txt").write_text("Not an export.\nIt must be passed over.\n")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "12000")
-    yield str(folder)
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    return str(folder)
 
 
 def test_files_load_like_their_archive_and_no_line_is_lost(spark, csv_dir, odd_dir, tmp_path):
@@ -72,19 +91,55 @@ def test_rejection_reasons(spark, tmp_path):
     ]
 
 
-def test_a_line_of_tabs_is_listed_for_repair_though_loading_files_passes_over_it(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(f"{HEADER}\n\t\t\n")
-    (rejected,) = exports.csv_rejected_lines(spark, str(tmp_path)).collect()
-    assert (rejected.line_no, rejected.reason) == (2, "shape")
-    assert read_data_lines(spark, str(tmp_path)).isEmpty()
-
-
-def test_a_line_of_tabs_in_the_archive_is_quarantined(spark, tmp_path):
-    line = {"line_id": 1, "file_name": "a.csv", "line_no": 2, "line_text": "\t"}
-    write_table(tmp_path, "export_lines", [line])
-    output_dir = str(tmp_path / "output")
-    assert exports.load_campaign_csv(spark, str(tmp_path), output_dir).isEmpty()
-    assert read_output(spark, output_dir, "lines/destination=quarantine").first().line_text == "\t"
+@pytest.mark.parametrize("route", ["files", "archive"])
+@pytest.mark.usefixtures("small_blocks")
+def test_no_route_loses_or_alters_an_awkward_line(spark, tmp_path, route):
+    # The lines are made up, and corrupted on purpose.
+    fine = "1,Male,41,1,3.0,0,new,No,10,7.0,9,0"
+    loaded = [fine, fine.replace("Male", '"M\uffff,"""'), *[fine] * 900]
+    rejected = ["\t\t", "\x00", f"{fine}\x1f\x1e\x1f,13,14", HEADER]
+    files = {"a.csv": ["", *loaded, "  ", *rejected], "b.csv": [fine], "c.csv": [fine, fine]}
+    folder, batch, stream = (tmp_path / name for name in ("in", "batch", "stream"))
+    folder.mkdir()
+    if route == "files":
+        for name, lines in files.items():
+            (folder / name).write_text("\n".join(lines))
+    else:
+        archive = [
+            {"line_id": number, "file_name": name, "line_no": number, "line_text": text}
+            for name, lines in files.items()
+            for number, text in enumerate(lines, start=1)
+        ]
+        write_table(folder, "export_lines", archive)
+
+    exports.load_campaign_csv(spark, str(folder), str(batch))
+    stream_load_csv(spark, str(folder), str(stream))
+    for lines in (read_output(spark, str(batch), "lines"), spark.read.parquet(f"{stream}/rows")):
+        typed, quarantine = (records(lines.where(f"reason IS {x} NULL")) for x in ("", "NOT"))
+        assert Counter(column(typed, "gender")) == {"Male": 902, 'M\uffff,"': 1}
+        assert {(row["age"], row["annual_premium"]) for row in typed} == {(41, 10)}
+        assert sorted(column(quarantine, "line_text")) == sorted(rejected)
+    listed = records(exports.csv_rejected_lines(spark, str(folder)))
+    assert sorted(column(listed, "line_text")) == sorted(rejected)
+    audited = records(exports.audit_csv_folder(spark, str(folder)))
+    fates = {"header": 3, "blank": 1, "loaded": 903, "quarantined": 4}
+    assert Counter(column(audited, "status")) == fates
+
+
+def test_the_audit_accounts_for_every_line(spark, csv_dir, odd_dir, tmp_path):
+    audit = exports.audit_csv_folder(spark, csv_dir, str(tmp_path))
+    assert sorted(audit.select("file_name", "line_no", "line_text").collect()) == sorted(
+        (name, number, text)
+        for name, texts in odd_exports().items()
+        for number, text in enumerate(texts, start=1)
+    )
+    assert audit.where("status != 'loaded'").dropna("all", subset=EXPORT_SCHEMA.names).isEmpty()
+    typed = read_output(spark, str(tmp_path), "lines/status=loaded").select(EXPORT_SCHEMA.names)
+    assert_matches_sql(typed, exports_sql.LOAD_CAMPAIGN_CSV, odd_dir)
+    columns = ["file_name", "line_no", "reason", "line_text"]
+    quarantine = read_output(spark, str(tmp_path), "lines/status=quarantined").select(columns)
+    rejected = run_sql(exports_sql.CSV_REJECTED_LINES, odd_dir).select(columns)
+    assert_same_rows(records(quarantine), rejected.to_pylist())
 
 
 def test_inferring_then_retyping_equals_declaring(spark, tmp_path):
@@ -107,6 +162,21 @@ def test_cleaning_publishes_its_rows_and_reports_on_them(spark, odd_dir, tmp_pat
     assert reports["retention"][0] == (n_loaded, n_clean, pytest.approx(100 * n_clean / n_loaded))
 
 
+def test_exploring_publishes_the_clean_rows(spark, odd_dir):
+    column_distributions(spark, odd_dir)
+    published = spark.sql("SELECT * FROM clean_policyholders")
+    assert_matches_sql(published, cleaning_sql.REMOVE_OUTLIERS, odd_dir)
+
+
+def test_the_responder_profile_reports_each_classes_share(spark, odd_dir, tmp_path):
+    responder_profile(spark, odd_dir, str(tmp_path))
+    sizes = Counter(column(used_contacts(odd_dir), "response"))
+    assert_same_rows(
+        records(read_output(spark, str(tmp_path), "reports/class_balance")),
+        [{"response": label, "n": n, "pct": 100 * n / sizes.total()} for label, n in sizes.items()],
+    )
+
+
 def test_each_class_can_be_read_alone(spark, odd_dir, tmp_path):
     filter_by_class(spark, odd_dir, str(tmp_path))
     for subset, response in (("yes", 1), ("no", 0)):
