@@ -1,7 +1,6 @@
 """Splitting rows for validation, and evening out a rare class.
 
-All chance comes from hashes of the data, so results survive retries and repartitioning, and no
-step needs a shuffle.
+All chance comes from hashes of the data, so results survive retries and repartitioning.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.functions.draws import uniform_draw
+from propensity.functions.literals import unused_name
 from propensity.operators.joins import shuffle_partitions
 from propensity.sources.tables import local_table
 
@@ -144,12 +144,22 @@ def undersample(
 ) -> DataFrame:
     """All minority rows and each majority row with chance ``1 / ratio``; other labels are dropped.
 
-    The draw takes in every column, so only exact copies share their fate. Keep the key among the
-    columns until after this step.
+    The draw takes in every column, so keep the key among them until after this step. Exact copies
+    are counted, in each task first, and of ``n`` copies ``n / ratio`` stay, rounded up or down by
+    chance. So the sample has its due size even if one row makes up most of the class.
     """
     counts = counts or ClassCounts.of(rows, label)
-    is_drawn = uniform_draw("sample", seed, *rows.columns) < 1 / (counts.ratio or 1)
-    return labelled(rows, label).where((F.col(label) == counts.minority_class) | is_drawn)
+    rows = labelled(rows, label)
+    if (counts.ratio or 1) == 1:
+        return rows
+    n = unused_name("n", rows.columns)
+    thinned = F.floor(F.col(n) / counts.ratio + uniform_draw("sample", seed, *rows.columns))
+    kept = F.when(F.col(label) == counts.minority_class, F.col(n)).otherwise(thinned)
+    drawn = rows.groupBy(*rows.columns).agg(F.count("*").alias(n)).withColumn(n, kept)
+    # The copies of a row are made in batches, which are shared out among the tasks.
+    still_to_make = F.explode(F.sequence(F.col(n), F.lit(1), F.lit(-MAX_COPIES_PER_TASK)))
+    batches = drawn.where(F.col(n) > 0).withColumn(n, still_to_make).hint("rebalance")
+    return _repeat(batches, F.least(n, F.lit(MAX_COPIES_PER_TASK))).drop(n)
 
 
 def _repeat(rows: DataFrame, times: Column) -> DataFrame:

@@ -117,6 +117,21 @@ def test_undersampling_keeps_the_rare_rows_and_thins_the_rest(spark, sample_dir)
     assert after == {1: before[1], 0: pytest.approx(expected, abs=4 * math.sqrt(expected))}
 
 
+def test_undersampling_thins_the_copies_of_a_row_in_many_tasks(spark):
+    rows = spark.range(50_000).selectExpr("least(id, 30000) AS id", "int(id < 5000) AS label")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        thinned = sampling.undersample(rows, "label")
+        kept = records(thinned.withColumn("task", F.spark_partition_id()))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert Counter(column(kept, "label")) == {1: 5000, 0: pytest.approx(5000, abs=4 * 5000**0.5)}
+    copies = Counter(row["task"] for row in kept if row["id"] == 30_000)
+    assert copies.total() == pytest.approx(20_000 / 9, abs=1) and len(copies) > 1
+    again = records(sampling.undersample(rows.repartition(5), "label"))
+    assert Counter(column(again, "id")) == Counter(column(kept, "id"))
+
+
 def test_the_stored_balanced_table_is_the_reported_one(spark, odd_dir, tmp_path):
     stages = records(balanced_campaign_table(spark, odd_dir, str(tmp_path)))
     n = {(row["stage"], row["response"]): row["n"] for row in stages}
