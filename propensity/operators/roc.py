@@ -139,6 +139,24 @@ class Roc:
         place = F.row_number().over(Window.partitionBy(*self.steps.by).orderBy(*self.steps.order))
         return self._from_origin(kept.withColumn("point_no", place), fpr=_FPR, tpr=_TPR)
 
+    def gains(self) -> DataFrame:
+        """``decile, n, n_positive, min_score, contacted, gain, lift``, best scores first.
+
+        A row's decile follows from the share of rows that score higher, so ties stay together.
+        ``contacted`` and ``gain`` are the shares of all rows and of the positives down to there.
+        """
+        reached = "running_positives + running_negatives"
+        n_rows = "total_positives + total_negatives"
+        decile = f"int(10 * ({reached} - positives - negatives) DIV ({n_rows})) + 1 AS decile"
+        deciles = self.steps.rows.groupBy(*self.steps.by, F.expr(decile)).agg(
+            F.expr("sum(positives + negatives) AS n"),
+            F.expr("sum(positives) AS n_positive"),
+            F.expr("min(score) AS min_score"),
+            F.expr(f"max(({reached}) / ({n_rows})) AS contacted"),
+            F.expr(f"max({_TPR}) AS gain"),
+        )
+        return deciles.withColumn("lift", F.expr("gain / contacted"))
+
     def _per_group(self, *aggregates: str) -> DataFrame:
         return self.steps.rows.groupBy(*self.steps.by).agg(*map(F.expr, aggregates))
 

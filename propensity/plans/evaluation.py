@@ -90,6 +90,11 @@ def thinned_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.plot_points(_scored_log(spark, data_dir), LABEL, "score", _MODEL_AND_SIDE)
 
 
+def response_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many responders each model's best tenths of customers hold, and their lift."""
+    return Roc.of(_scored_log(spark, data_dir), LABEL, "score", _MODEL_AND_SIDE).gains()
+
+
 def balanced_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the cut-off that evens out a model's sensitivity and specificity, and test it."""
     return roc.balanced_cut_offs(_scored_log(spark, data_dir), LABEL, "score", [_MODEL])

@@ -182,3 +182,24 @@ METRICS_BY_CHANNEL = f"""
     placed AS (SELECT * FROM scored LEFT JOIN channels USING (id))
     SELECT * FROM {_rank_sum_auc("placed", "model_name, data_split, policy_sales_channel", "score")}
 """
+
+RESPONSE_GAINS = f"""
+    WITH {_SCORED_CTE},
+    placed AS (
+        SELECT *, 10 * (rank() OVER (whole ORDER BY score DESC) - 1)
+                  // count(*) OVER whole AS tenths
+        FROM scored
+        WINDOW whole AS (PARTITION BY model_name, data_split)
+    ),
+    deciles AS (
+        SELECT model_name, data_split, (tenths + 1)::INT AS decile,
+               count(*) AS n, sum(response)::BIGINT AS n_positive, min(score) AS min_score
+        FROM placed
+        GROUP BY ALL
+    )
+    SELECT *, sum(n) OVER so_far / sum(n) OVER whole AS contacted,
+           sum(n_positive) OVER so_far / nullif(sum(n_positive) OVER whole, 0) AS gain,
+           gain / contacted AS lift
+    FROM deciles
+    WINDOW whole AS (PARTITION BY model_name, data_split), so_far AS (whole ORDER BY decile)
+"""
