@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from itertools import accumulate, count, takewhile
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from propensity.functions.literals import nested_literal
+
 _DOUBLE_BITS = 53
+_MAX_TABULATED_MEAN = 64
 
 
 def uniform_draw(purpose: str, seed: int, *values: Column | str) -> Column:
@@ -17,3 +23,29 @@ def uniform_draw(purpose: str, seed: int, *values: Column | str) -> Column:
     """
     bits = F.xxhash64(F.lit(f"{purpose}:{seed}"), *values)
     return F.shiftrightunsigned(bits, 64 - _DOUBLE_BITS) / float(2**_DOUBLE_BITS)
+
+
+def poisson_draw(mean: Column, draw: Column) -> Column:
+    """The Poisson number, for a whole ``mean`` of at least 1, that a uniform draw stands for.
+
+    It is how often ``mean`` equal rows are taken in all if a bootstrap draws each on its own.
+    Small means invert their tabulated distribution. For the others, a normal number with the
+    Cornish-Fisher term for skewness gets every cumulative probability right to 0.001.
+    """
+    tables = [_poisson_steps(each) for each in range(_MAX_TABULATED_MEAN + 1)]
+    # Most rows are unique, and a few comparisons settle their draw.
+    single = F.lit(len(tables[1]))
+    for times, step in reversed(list(enumerate(tables[1]))):
+        single = F.when(draw < step, times).otherwise(single)
+    steps = nested_literal(tables, "array<array<double>>")[mean.cast("int")]
+    several = F.array_position(F.sort_array(F.array_append(steps, draw)), draw) - 1
+    # The draw's lower bits serve as the second number that the Box-Muller transform needs.
+    normal = F.sqrt(-2 * F.log(1 - draw)) * F.cos(2 * math.pi * (draw * 2**26 % 1))
+    many = F.round(mean + F.sqrt(mean) * normal + (normal**2 - 1) / 6)
+    return F.when(mean == 1, single).when(mean <= _MAX_TABULATED_MEAN, several).otherwise(many)
+
+
+def _poisson_steps(mean: int) -> list[float]:
+    """The chances of at most 0, 1, 2, ..., as long as they differ from 1."""
+    chances = accumulate(count(1), lambda chance, k: chance * mean / k, initial=math.exp(-mean))
+    return list(takewhile(lambda step: step < 1 - 1e-12, accumulate(chances)))

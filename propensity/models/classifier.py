@@ -7,13 +7,13 @@ from dataclasses import dataclass
 from typing import ClassVar, Self
 
 from pyspark.ml import Model
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.models.vectors import Vectorizer
 from propensity.operators.roc import CUT_OFF
 
-PROBABILITY, PREDICTION = "probability", "prediction"
+RAW_PREDICTION, PROBABILITY, PREDICTION = "raw_prediction", "probability", "prediction"
 
 
 @dataclass(frozen=True)
@@ -25,18 +25,32 @@ class Classifier(ABC):
 
     model_type: ClassVar[type]
 
-    def score(self, rows: DataFrame) -> DataFrame:
+    def score(self, rows: DataFrame, raw: bool = False) -> DataFrame:
         """Add ``probability`` of class 1 and the 0/1 ``prediction``, replacing an earlier model's.
 
-        Null and unseen categories are scored. Both are null where a numeric feature is missing.
+        With ``raw``, they follow ``raw_prediction``, the model's own scores of class 0 and 1.
+        Null and unseen categories are scored. All are null where a numeric feature is missing.
         """
-        scored = self.with_probability(rows.drop(PROBABILITY, PREDICTION), PROBABILITY)
+        rows = rows.drop(RAW_PREDICTION, PROBABILITY, PREDICTION)
+        if raw:
+            probability = self.class_probabilities(F.col(RAW_PREDICTION))[1]
+            scored = self.with_raw_scores(rows, RAW_PREDICTION).withColumn(PROBABILITY, probability)
+        else:
+            scored = self.with_probability(rows, PROBABILITY)
         return scored.withColumn(PREDICTION, (F.col(PROBABILITY) > CUT_OFF).cast("int"))
 
     def with_probability(self, rows: DataFrame, output: str) -> DataFrame:
         """Add only the probability, under a new name; so several models can share a scan."""
-        probability = F.when(self.vectorizer.features.has_all_numbers(), F.col(output))
-        return self._predict(rows, output).select(*rows.columns, probability.alias(output))
+        return self._predict(rows, output).select(*rows.columns, self._if_complete(output))
+
+    def with_raw_scores(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add only the array of raw scores, under a new name."""
+        return self._predict_raw(rows, output).select(*rows.columns, self._if_complete(output))
+
+    @staticmethod
+    def class_probabilities(raw: Column) -> Column:
+        """The array of both classes' probabilities, from their raw scores."""
+        return F.array(*[raw[label] / (raw[0] + raw[1]) for label in (0, 1)])
 
     def save(self, path: str) -> None:
         """Store the model with its category codes under a path that does not exist yet."""
@@ -48,6 +62,13 @@ class Classifier(ABC):
         """Restore what :meth:`save` stored."""
         return cls(Vectorizer.load(spark, path), cls.model_type.load(f"{path}/model"))
 
+    def _if_complete(self, output: str) -> Column:
+        return F.when(self.vectorizer.features.has_all_numbers(), F.col(output)).alias(output)
+
     @abstractmethod
     def _predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the probability as ``output``; helper columns may come along."""
+
+    @abstractmethod
+    def _predict_raw(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add the raw scores as ``output``; helper columns may come along."""

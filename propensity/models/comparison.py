@@ -8,11 +8,11 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from propensity.models.classifier import Classifier
+from propensity.models.classifier import PREDICTION, PROBABILITY, RAW_PREDICTION, Classifier
 from propensity.models.examples import N_ROWS, Examples
 from propensity.operators.confusion import CELLS, RATES
 from propensity.operators.reshape import stack_columns
-from propensity.operators.roc import Roc
+from propensity.operators.roc import CUT_OFF, Roc
 from propensity.operators.sampling import SPLIT, TEST, TRAIN
 from propensity.sources.tables import local_table
 
@@ -54,3 +54,25 @@ class Comparison:
     def curves(self, models: Sequence[str], side: str) -> DataFrame:
         """The ROC curves of some models on one side, thinned for plotting."""
         return self._roc.where(F.col(self._name).isin(*models) & (F.col(SPLIT) == side)).thinned()
+
+
+def score_log(models: Mapping[str, Classifier], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``model_name, *keep, raw_prediction, probability, prediction`` per row and model.
+
+    Both arrays list class 0, then class 1. All models share one scan.
+    """
+    entries = []
+    for number, (name, model) in enumerate(models.items()):
+        raw = f"_raw_{number}"
+        rows = model.with_raw_scores(rows, raw)
+        chances = model.class_probabilities(F.col(raw))
+        entries.append(
+            F.struct(
+                F.lit(name).alias("model_name"),
+                F.col(raw).alias(RAW_PREDICTION),
+                chances.alias(PROBABILITY),
+                (chances[1] > CUT_OFF).cast("double").alias(PREDICTION),
+            )
+        )
+    log = rows.select(*keep, F.inline(F.array(*entries)))
+    return log.select("model_name", *keep, RAW_PREDICTION, PROBABILITY, PREDICTION)

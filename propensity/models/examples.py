@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.operators.encoding import CodeBook, Features
-from propensity.operators.profiling import value_counts
+from propensity.operators.encoding import CodeBook, Codes, Features, GivenCodes
+from propensity.operators.reshape import aggregate_columns
 from propensity.operators.sampling import (
     SEED,
     SPLIT,
@@ -21,7 +22,7 @@ from propensity.operators.sampling import (
     labelled,
     undersample,
 )
-from propensity.sources.storage import checkpointed
+from propensity.sources.storage import checkpointed, scratch_folder
 from propensity.threads import concurrently
 
 # The number of input rows that an example stands for.
@@ -72,19 +73,31 @@ class Examples:
     def tallied(self, *keep: str) -> Examples:
         """Merge the examples that agree in features, label and the ``keep`` columns.
 
-        A tree, a logistic model and every metric depend on the rows only through these counts.
-        With few coarse features, any table shrinks to some thousand examples in one scan, and a
-        search with hundreds of fits never reads it again.
+        Every model and every metric depends on the rows only through these counts. With few
+        coarse features, any table shrinks to some thousand examples in one scan, and a search
+        with hundreds of fits never reads it again.
         """
         keys = [*self.features.names, self.label, *keep]
         counts = checkpointed(self.rows.groupBy(*keys).agg(F.sum(N_ROWS).alias(N_ROWS)))
         n_tasks = max(math.ceil(counts.count() / _ROWS_PER_TASK), 1)
         return replace(self, rows=counts.coalesce(n_tasks), is_tallied=True)
 
+    @contextmanager
+    def stored_by(self, column: str) -> Iterator[Examples]:
+        """Keep the features and labels in the shared folder for a while, a partition per value.
+
+        Fits then no longer go back to the source, and a filter on the column reads only its part.
+        """
+        rows = self.rows.select(*self.features.names, self.label, N_ROWS, column)
+        with scratch_folder(self.spark, "examples") as path:
+            rows.write.partitionBy(column).parquet(path)
+            yield replace(self, rows=self.spark.read.schema(rows.schema).parquet(path))
+
     def spread(self) -> Examples:
         """Share the examples out if they lie in too few partitions to keep the cores busy.
 
-        Worth it before fitting on single rows. A large table is left where it is.
+        Worth it before a logistic fit on single rows, and changes no model. A large table is left
+        where it is.
         """
         n_cores = self.spark.sparkContext.defaultParallelism
         n_partitions = self.n_partitions()
@@ -109,21 +122,31 @@ class TrainingSet:
     """Examples with the class weights and category codes that were learned from them alone.
 
     Oversampling is done by weight: a rare row counts ``ratio`` times without being copied.
+    ``concentration`` is the chance that two draws by weight hit the same example.
     """
 
     examples: Examples
     counts: ClassCounts
     n_examples: int
-    weight: Column
-    codes: CodeBook
+    copies: Column
+    concentration: float
+    codes: Codes
+
+    @property
+    def weight(self) -> Column:
+        """How often an example counts."""
+        return F.col(N_ROWS) * self.copies
 
     @classmethod
     def of(cls, examples: Examples, oversample: bool = True) -> TrainingSet:
-        """Learn the weights, then the codes by weighted frequency."""
-        counts, n_examples = _totals(_class_sizes(examples))
-        weight = F.col(N_ROWS) * counts.copies(examples.label) if oversample else F.col(N_ROWS)
-        codes = CodeBook.fit(examples.rows, examples.features.categorical, weight)
-        return cls(examples, counts, n_examples, weight, codes)
+        """Learn the weights, then the codes by weighted frequency, from one pass."""
+        return cls._from_levels(examples, *_levels_and_sizes(examples), oversample)
+
+    @classmethod
+    def with_codes(cls, examples: Examples, codes: Codes) -> TrainingSet:
+        """Learn only the weights."""
+        classes = examples.rows.groupBy(F.col(examples.label).alias("label"))
+        return cls._weighted(examples, classes.agg(*_sizes()).collect(), True, codes)
 
     @classmethod
     def leaving_out(
@@ -131,33 +154,53 @@ class TrainingSet:
     ) -> dict[object, TrainingSet]:
         """For each of some values of a column, the oversampled training set of all other examples.
 
-        All of them come from the same two passes that a single one takes.
+        All of them come from the one pass that a single one takes.
         """
-        categorical, label = examples.features.categorical, examples.label
-        sizes = _class_sizes(examples, column)
-        n_rows = F.col(N_ROWS)
-        levels = checkpointed(value_counts(examples.rows, categorical, [column, label], n_rows))
+        levels, sizes = _levels_and_sizes(examples, column)
 
         def without(part: object) -> TrainingSet:
             is_training = F.col(column) != part
-            counts, n_examples = _totals([size for size in sizes if size[column] != part])
-            copies = counts.copies(label)
-            weights = (
-                levels.where(is_training)
-                .groupBy("column_name", "value")
-                .agg(F.sum(F.col("n") * copies).alias("n"))
-            )
-            codes = CodeBook.from_counts(weights, categorical)
-            return cls(examples.where(is_training), counts, n_examples, n_rows * copies, codes)
+            others = [size for size in sizes if size[column] != part]
+            return cls._from_levels(examples.where(is_training), levels.where(is_training), others)
 
         return concurrently(examples.spark, {part: partial(without, part) for part in parts})
 
+    @classmethod
+    def _from_levels(
+        cls, examples: Examples, levels: DataFrame, sizes: Sequence[Row], oversample: bool = True
+    ) -> TrainingSet:
+        uncoded = cls._weighted(examples, sizes, oversample, GivenCodes({}))
+        weights = levels.groupBy("column_name", "value").agg(F.sum(uncoded.weight).alias("n"))
+        return replace(uncoded, codes=CodeBook.from_counts(weights, examples.features.categorical))
 
-def _class_sizes(examples: Examples, *by: str) -> list[Row]:
-    classes = examples.rows.groupBy(F.col(examples.label).alias("label"), *by)
-    return classes.agg(F.sum(N_ROWS).alias("n_rows"), F.count("*").alias("n_examples")).collect()
-
-
-def _totals(sizes: Sequence[Row]) -> tuple[ClassCounts, int]:
-    n_rows = [sum(size.n_rows for size in sizes if size.label == label) for label in (0, 1)]
-    return ClassCounts(*n_rows), sum(size.n_examples for size in sizes)
+    @classmethod
+    def _weighted(
+        cls, examples: Examples, sizes: Sequence[Row], oversample: bool, codes: Codes
+    ) -> TrainingSet:
+        counts = ClassCounts(*(sum(s[N_ROWS] for s in sizes if s.label == k) for k in (0, 1)))
+        times = {0: 1, 1: 1, counts.minority_class: (counts.ratio or 1) if oversample else 1}
+        total = sum(size[N_ROWS] * times[size.label] for size in sizes)
+        squares = sum(size.squares * times[size.label] ** 2 for size in sizes)
+        n_examples = sum(size.n_examples for size in sizes)
+        copies = counts.copies(examples.label) if oversample else F.lit(1)
+        return cls(examples, counts, n_examples, copies, squares / max(total, 1) ** 2, codes)
+
+
+def _sizes() -> list[Column]:
+    return [
+        F.sum(N_ROWS).alias(N_ROWS),
+        F.count("*").alias("n_examples"),
+        F.sum(F.col(N_ROWS).cast("double") * F.col(N_ROWS)).alias("squares"),
+    ]
+
+
+def _levels_and_sizes(examples: Examples, *by: str) -> tuple[DataFrame, list[Row]]:
+    """The sizes of every category within each class, and from those the sizes of the classes."""
+    # Null is counted too, so any one column adds up to all rows. A constant does if there is none.
+    texts = {name: F.col(name).cast("string") for name in examples.features.categorical}
+    texts = texts or {"_constant": F.lit(None).cast("string")}
+    rows, keys = examples.rows.withColumns(texts), [examples.label, *by, "value"]
+    levels = checkpointed(aggregate_columns(rows, list(texts), keys, *_sizes()))
+    first = levels.where(F.col("column_name") == next(iter(texts)))
+    sums = [F.sum(name).alias(name) for name in (N_ROWS, "n_examples", "squares")]
+    return levels, first.groupBy(F.col(examples.label).alias("label"), *by).agg(*sums).collect()

@@ -2,29 +2,35 @@
 
 from __future__ import annotations
 
+import math
+import random
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param import Param
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensity.functions.draws import poisson_draw, uniform_draw
 from propensity.models.classifier import Classifier
-from propensity.models.examples import N_ROWS, Examples, TrainingSet
-from propensity.models.vectors import LABEL, MLLIB_COLUMNS, Vectorizer
+from propensity.models.examples import N_ROWS, TrainingSet
+from propensity.models.growing import Node, class_weights, grow
+from propensity.models.tree import numeric_distributions
+from propensity.models.tree_files import as_forest
+from propensity.models.vectors import LABEL, VECTOR, WEIGHT, Vectorizer
 from propensity.operators.sampling import SEED
+from propensity.sources.storage import checkpointed
 from propensity.sources.tables import local_table
 
 # A feature is selected if its importance is strictly above this.
 MIN_IMPORTANCE = 0.05
 
-_MAX_PIECES = 100
-
 
 @dataclass(frozen=True)
 class Forest:
-    """The settings of a Gini forest. ``max_bins`` is raised if a feature has more categories."""
+    """The settings of a Gini forest. ``max_bins`` limits the cuts of numbers, never categories."""
 
     n_trees: int = 20
     max_depth: int = 5
@@ -32,25 +38,42 @@ class Forest:
     seed: int = SEED
 
     def fit(self, training: TrainingSet) -> ForestModel:
-        """Grow each tree on its own bootstrap sample of the weighted examples."""
-        if training.examples.is_tallied:
-            training = replace(training, examples=_in_pieces(training.examples))
-        vectorizer = Vectorizer.for_trees(training, cuts={})
-        estimator = RandomForestClassifier(
-            numTrees=self.n_trees,
-            maxDepth=self.max_depth,
-            maxBins=max(self.max_bins, vectorizer.max_categories),
-            seed=self.seed,
-            **MLLIB_COLUMNS,
-        )
-        # Declaring both classes saves MLlib a pass, and keeps them both if only one occurs.
-        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        instances = vectorizer.instances(training).withMetadata(LABEL, two_classes)
-        return ForestModel(vectorizer, estimator.fit(instances))
+        """Grow each tree on its own bootstrap of the rows; each node tries some of the features.
+
+        The forest depends on the rows and the seed alone: not on their order, their partitions or
+        whether they come tallied.
+        """
+        cuts = numeric_distributions(training).cuts(self.max_bins)
+        vectorizer = Vectorizer(training.examples.features, training.codes, cuts)
+        slots = range(len(vectorizer.slot_sizes))
+
+        def slots_to_try(node: Node) -> list[int]:
+            dice = random.Random(f"{self.seed} {node.tree} {node.number}")
+            return dice.sample(slots, math.ceil(math.sqrt(len(slots))))
+
+        cells = self._bootstrap(vectorizer.cells(training))
+        nodes = grow(cells, vectorizer, self.n_trees, self.max_depth, slots_to_try)
+        for node in nodes:
+            # From a handful of rows, a bootstrap may take none. That tree then favours no class.
+            if not node.negative + node.positive:
+                node.negative = node.positive = 1.0
+        model = as_forest(training.examples.spark, nodes, vectorizer.slot_sizes)
+        return ForestModel(vectorizer, model.setFeaturesCol(VECTOR))
+
+    def _bootstrap(self, cells: DataFrame) -> DataFrame:
+        """Each cell for each tree, weighed by how often that tree draws the cell's rows."""
+        trees = F.sequence(F.lit(0), F.lit(self.n_trees - 1))
+        draws = F.transform(trees, lambda tree: uniform_draw("bootstrap", self.seed, "cell", tree))
+        times = F.transform(draws, lambda draw: poisson_draw(F.col(N_ROWS), draw))
+        named = cells.withColumn("cell", F.xxhash64("values", LABEL))
+        drawn = checkpointed(named.withColumn("times", times).drop("cell"))
+        taken = drawn.select("*", F.posexplode("times").alias("node", "n")).where("n > 0")
+        weight = F.col(WEIGHT) / F.col(N_ROWS) * F.col("n")
+        return taken.select("values", "node", *class_weights(weight))
 
 
 class ForestModel(Classifier):
-    """A fitted forest. A row's probability is the mean of its trees' probabilities."""
+    """A fitted forest. Its raw scores are the sums of its trees' probabilities."""
 
     model_type = RandomForestClassificationModel
 
@@ -61,11 +84,17 @@ class ForestModel(Classifier):
         return Importances(by_feature, threshold)
 
     def _predict(self, rows: DataFrame, output: str) -> DataFrame:
+        scored = self._with_only(self.model.probabilityCol, rows, output)
+        return scored.withColumn(output, F.col(output)[1])
+
+    def _predict_raw(self, rows: DataFrame, output: str) -> DataFrame:
+        return self._with_only(self.model.rawPredictionCol, rows, output)
+
+    def _with_only(self, wanted: Param, rows: DataFrame, output: str) -> DataFrame:
         model = self.model
-        unwanted = {model.rawPredictionCol: "", model.predictionCol: ""}
-        columns = unwanted | {model.probabilityCol: output}
-        scored = model.transform(self.vectorizer.transform(rows), columns)
-        return scored.withColumn(output, vector_to_array(scored[output])[1])
+        none = {model.rawPredictionCol: "", model.probabilityCol: "", model.predictionCol: ""}
+        scored = model.transform(self.vectorizer.transform(rows), none | {wanted: output})
+        return scored.withColumn(output, vector_to_array(scored[output]))
 
 
 @dataclass(frozen=True)
@@ -101,14 +130,3 @@ class Importances:
             ],
             "feature string, slot int, importance double, importance_rank int, selected boolean",
         )
-
-
-def _in_pieces(tally: Examples) -> Examples:
-    """Undo enough of a tally for the bootstrap, which would take or leave an example as a whole.
-
-    An example of few rows becomes those rows again. A larger one becomes ``_MAX_PIECES`` equal
-    pieces, so its weight is kept in full and varies by about a tenth from tree to tree.
-    """
-    n_pieces = F.least(N_ROWS, F.lit(_MAX_PIECES))
-    pieces = F.array_repeat(F.col(N_ROWS) / n_pieces, n_pieces.cast("int"))
-    return replace(tally, rows=tally.rows.withColumn(N_ROWS, F.explode(pieces)))

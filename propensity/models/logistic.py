@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -33,22 +34,28 @@ class Logistic:
     def fit(self, training: TrainingSet) -> LogisticModel:
         """Fit by greatest weighted likelihood."""
         vectorizer = Vectorizer(training.examples.features, training.codes)
-        return self.fit_instances(vectorizer, vectorizer.instances(training))
-
-    def fit_instances(self, vectorizer: Vectorizer, instances: DataFrame) -> LogisticModel:
-        """Fit on instances that the vectorizer has made already, and that other fits may share."""
+        return self.fit_instances(training, vectorizer.instances(training))
+
+    def fit_instances(self, training: TrainingSet, instances: DataFrame) -> LogisticModel:
+        """Fit on the training set's instances, which other fits may share."""
+        # MLlib standardises by a variance that is too large by the inverse of this factor, as if
+        # each example were one observation. On a tally that would stiffen the penalty.
+        factor = 1 - training.concentration
+        l1 = self.reg_param * self.elastic_net * math.sqrt(factor)
+        l2 = self.reg_param * (1 - self.elastic_net) * factor
         estimator = LogisticRegression(
-            regParam=self.reg_param,
-            elasticNetParam=self.elastic_net,
+            regParam=l1 + l2,
+            elasticNetParam=l1 and l1 / (l1 + l2),
             fitIntercept=self.fit_intercept,
             maxIter=self.max_iter,
             **MLLIB_COLUMNS,
         )
+        vectorizer = Vectorizer(training.examples.features, training.codes)
         return LogisticModel(vectorizer, estimator.fit(instances))
 
 
 class LogisticModel(Classifier):
-    """A fitted logistic model. It scores by column arithmetic, without building vectors."""
+    """A fitted logistic model. Its raw scores are log-odds, computed without building vectors."""
 
     model_type = LogisticRegressionModel
 
@@ -72,18 +79,33 @@ class LogisticModel(Classifier):
         history = enumerate(self.model.summary.objectiveHistory)
         return local_table(spark, history, "iteration int, objective double")
 
+    @staticmethod
+    def class_probabilities(raw: Column) -> Column:
+        return F.array(sigmoid(raw[0]), sigmoid(raw[1]))
+
     def _predict(self, rows: DataFrame, output: str) -> DataFrame:
-        features = self.vectorizer.features
-        probability = logistic_probability(features, [sql_double(term) for term in self.terms])
-        encoded = self.vectorizer.codes.encode(rows, features.categorical)
-        return encoded.withColumn(output, probability)
+        return self._encoded(rows).withColumn(output, sigmoid(self._log_odds()))
+
+    def _predict_raw(self, rows: DataFrame, output: str) -> DataFrame:
+        return self._encoded(rows).withColumn(output, F.array(-self._log_odds(), self._log_odds()))
 
+    def _encoded(self, rows: DataFrame) -> DataFrame:
+        return self.vectorizer.codes.encode(rows, self.vectorizer.features.categorical)
 
-def logistic_probability(features: Features, terms: Sequence[str]) -> Column:
-    """On encoded rows: the probability under an intercept and coefficients given as SQL text."""
+    def _log_odds(self) -> Column:
+        return log_odds(self.vectorizer.features, [sql_double(term) for term in self.terms])
+
+
+def log_odds(features: Features, terms: Sequence[str]) -> Column:
+    """On encoded rows: class 1's log-odds under an intercept and coefficients given as SQL text."""
     intercept, *coefficients = terms
     products = [
         f"{coefficient} * {sql_name(name)}"
         for coefficient, name in zip(coefficients, features.encoded_names, strict=True)
     ]
-    return F.expr(f"1 / (1 + exp(-({' + '.join([intercept, *products])})))")
+    return F.expr(" + ".join([intercept, *products]))
+
+
+def sigmoid(margin: Column) -> Column:
+    """The probability that has these log-odds."""
+    return 1 / (1 + F.exp(-margin))

@@ -1,7 +1,8 @@
 """Searching logistic settings.
 
-A fit that converges before a lower iteration limit also stands for that limit. Each held-out row
-is then read once, and scored by all of its fold's models.
+A fold is encoded once for all of its fits, and a fit that converges before a lower iteration limit
+also stands for that limit. Each held-out row is then read once, and scored by all of its fold's
+models.
 """
 
 from __future__ import annotations
@@ -15,13 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensity.functions.literals import nested_literal
-from propensity.models.examples import N_ROWS
-from propensity.models.logistic import Logistic, logistic_probability
+from propensity.models.examples import N_ROWS, TrainingSet
+from propensity.models.logistic import Logistic, log_odds, sigmoid
 from propensity.models.search import FOLD_NO, GRID_POINT, Fold, Search, fits_at_once
 from propensity.models.vectors import Vectorizer
 from propensity.operators.reshape import union_all
 from propensity.operators.roc import Roc
-from propensity.sources.storage import checkpointed
 from propensity.threads import concurrently
 
 # The intercept and the coefficients of grid points, by position.
@@ -37,37 +37,41 @@ def search_logistic(
     for point, each in enumerate(settings):
         families[replace(each, max_iter=0)][point] = each
 
-    encodings = {fold_no: partial(_encode, fold) for fold_no, fold in enumerate(folds)}
+    # Large folds take their turns, so that only one of them is kept in encoded form at a time.
+    n_fits = fits_at_once(folds[0])
+    n_folds = min(max(n_fits // 2, 1), len(folds))
     fits = {
-        (fold_no, family): partial(_fit_family, vectorizer, instances, members)
-        for fold_no, (vectorizer, instances) in concurrently(spark, encodings).items()
-        for family, members in families.items()
+        fold_no: partial(_fit_fold, fold.training, list(families.values()), n_fits // n_folds)
+        for fold_no, fold in enumerate(folds)
     }
-    fitted = concurrently(spark, fits, fits_at_once(folds[0]))
+    fitted = concurrently(spark, fits, n_folds)
     scored = union_all(
-        _score_held_out(fold, fold_no, ChainMap(*[fitted[fold_no, family] for family in families]))
-        for fold_no, fold in enumerate(folds)
+        _score_held_out(fold, fold_no, fitted[fold_no]) for fold_no, fold in enumerate(folds)
     )
     curves = Roc.of(scored, "label", "score", [GRID_POINT, FOLD_NO], weight=N_ROWS)
     return Search.judge(curves, settings, len(folds), metric)
 
 
-def _encode(fold: Fold) -> tuple[Vectorizer, DataFrame]:
-    """A tally is encoded once for all fits. Single rows are cheaper to read again than to copy."""
-    examples = fold.training.examples
-    vectorizer = Vectorizer(examples.features, fold.training.codes)
-    instances = vectorizer.instances(fold.training)
-    return vectorizer, checkpointed(instances) if examples.is_tallied else instances
+def _fit_fold(
+    training: TrainingSet, families: Sequence[Mapping[int, Logistic]], n_threads: int
+) -> _Terms:
+    vectorizer = Vectorizer(training.examples.features, training.codes)
+    instances = vectorizer.instances(training, shared=True)
+    fits = {
+        family_no: partial(_fit_family, training, instances, members)
+        for family_no, members in enumerate(families)
+    }
+    return ChainMap(*concurrently(training.examples.spark, fits, n_threads).values())
 
 
 def _fit_family(
-    vectorizer: Vectorizer, instances: DataFrame, members: Mapping[int, Logistic]
+    training: TrainingSet, instances: DataFrame, members: Mapping[int, Logistic]
 ) -> _Terms:
     """Fit grid points that differ only in ``max_iter``, from the highest limit down."""
     fitted, terms, n_iterations = {}, None, 0
     for point in sorted(members, key=lambda point: members[point].max_iter, reverse=True):
         if terms is None or n_iterations > members[point].max_iter:
-            model = members[point].fit_instances(vectorizer, instances)
+            model = members[point].fit_instances(training, instances)
             terms, n_iterations = model.terms, model.n_iterations
         fitted[point] = terms
     return fitted
@@ -85,6 +89,6 @@ def _score_held_out(fold: Fold, fold_no: int, fitted: _Terms) -> DataFrame:
         GRID_POINT,
         FOLD_NO,
         F.col(fold.held_out.label).alias("label"),
-        logistic_probability(features, terms).alias("score"),
+        sigmoid(log_odds(features, terms)).alias("score"),
         N_ROWS,
     )

@@ -4,13 +4,14 @@ They are grown by MLlib's regression tree. On a 0/1 label the variance is half t
 so it chooses Gini's splits, and a leaf's mean is its share of class 1. MLlib's classification
 tree would merge neighbouring leaves that vote alike, blurring the probabilities that leads are
 ranked by, and it orders categories by their count of positives, which can miss the best split.
+Where a feature has too many categories for MLlib, the same splits are found from counts.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
@@ -20,16 +21,21 @@ from pyspark.sql import functions as F
 from propensity.functions.literals import nested_literal
 from propensity.models.classifier import Classifier
 from propensity.models.examples import TrainingSet
-from propensity.models.vectors import MLLIB_COLUMNS, WEIGHT, Vectorizer
+from propensity.models.growing import MIN_GAIN, class_weights, grow
+from propensity.models.tree_files import as_regression_tree, leaf_weights
+from propensity.models.vectors import MLLIB_COLUMNS, VECTOR, WEIGHT, Vectorizer
+from propensity.operators.joins import left_join
 from propensity.operators.quantiles import Distributions
 from propensity.operators.sampling import SEED
+from propensity.sources.storage import checkpointed
 from propensity.sources.tables import local_table
 
 # The root is node 1, and node i has the children 2i on the left and 2i + 1 on the right.
 LEAF = "leaf_id"
 
-# Smaller gains are floating-point noise, and splitting on them would not lower the impurity.
-_MIN_GAIN = 1e-14
+# Up to this many categories MLlib is the faster way to a tree; its time grows with their square.
+MLLIB_CATEGORIES = 2048
+
 _SPLIT_LINE = re.compile(r"If \(feature (\d+) (?:<= (\S+)|in \{(.*)\})\)")
 
 
@@ -49,17 +55,30 @@ class Tree:
         self, training: TrainingSet, cuts: Mapping[str, Sequence[float]]
     ) -> TreeModel:
         """Grow the tree with the cuts for ``max_bins`` already at hand."""
-        vectorizer = Vectorizer.for_trees(training, cuts, self.one_hot)
+        vectorizer = Vectorizer(training.examples.features, training.codes, cuts, self.one_hot)
+        n_categories = max(vectorizer.slot_sizes)
+        # MLlib also refuses a feature that has more categories than there are examples.
+        if n_categories > min(MLLIB_CATEGORIES, training.n_examples):
+            return self._fit_from_counts(vectorizer, training)
         estimator = DecisionTreeRegressor(
             maxDepth=self.max_depth,
             # The numbers are binned already; MLlib needs a bin for each, and may add one for zero.
-            maxBins=max(self.max_bins + 1, vectorizer.max_categories),
-            minInfoGain=_MIN_GAIN,
+            maxBins=max(self.max_bins + 1, n_categories),
+            minInfoGain=MIN_GAIN,
             seed=SEED,
             **MLLIB_COLUMNS,
         )
         return TreeModel(vectorizer, estimator.fit(vectorizer.instances(training)))
 
+    def _fit_from_counts(self, vectorizer: Vectorizer, training: TrainingSet) -> TreeModel:
+        at_root = F.lit(0).alias("node")
+        cells = vectorizer.cells(training).select("values", at_root, *class_weights(F.col(WEIGHT)))
+        all_slots = list(range(len(vectorizer.slot_sizes)))
+        nodes = grow(checkpointed(cells), vectorizer, 1, self.max_depth, lambda _: all_slots)
+        model = as_regression_tree(training.examples.spark, nodes, vectorizer.slot_sizes)
+        # A split on an indicator has become one on a single code, so no wide vector is needed.
+        return TreeModel(replace(vectorizer, one_hot=False), model.setFeaturesCol(VECTOR))
+
 
 def numeric_distributions(training: TrainingSet) -> Distributions:
     """The weighted distributions of the numeric features, from which a tree's cuts are taken."""
@@ -74,17 +93,15 @@ class _Split(NamedTuple):
 
 
 class TreeModel(Classifier):
-    """A fitted tree. A row's probability is the weighted share of class 1 in its leaf."""
+    """A fitted tree. Its raw scores are the training weights of both classes in a row's leaf."""
 
     model_type = DecisionTreeRegressionModel
 
     def with_leaf(self, rows: DataFrame) -> DataFrame:
         """Add ``leaf_id``, the node that each row ends in."""
         leaves = [node for node, split in self._structure().items() if split is None]
-        columns = {self.model.predictionCol: "", self.model.leafCol: LEAF}
-        placed = self.model.transform(self.vectorizer.transform(rows), columns)
         leaf = F.get(nested_literal(leaves, "array<int>"), F.col(LEAF).cast("int"))
-        return placed.select(*rows.columns, leaf.alias(LEAF))
+        return self._with_leaf_number(rows).select(*rows.columns, leaf.alias(LEAF))
 
     def nodes(self, training: TrainingSet) -> DataFrame:
         """``node_id, feature, threshold, left_values, n_negative, n_positive, prediction``.
@@ -113,6 +130,14 @@ class TreeModel(Classifier):
         vectors = self.vectorizer.transform(rows)
         return self.model.transform(vectors, {self.model.predictionCol: output})
 
+    def _predict_raw(self, rows: DataFrame, output: str) -> DataFrame:
+        weights = leaf_weights(rows.sparkSession, self.model).toDF(LEAF, output)
+        return left_join(self._with_leaf_number(rows), weights, [LEAF])
+
+    def _with_leaf_number(self, rows: DataFrame) -> DataFrame:
+        columns = {self.model.predictionCol: "", self.model.leafCol: LEAF}
+        return self.model.transform(self.vectorizer.transform(rows), columns)
+
     def _rules(self) -> DataFrame:
         """``node_id, feature, threshold, left_values``: bins and codes turned back into values."""
         codes = self.vectorizer.codes.table

@@ -11,20 +11,15 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.functions.literals import sql_name
-from propensity.models.examples import TrainingSet
+from propensity.models.examples import N_ROWS, TrainingSet
 from propensity.operators.buckets import with_bucket
-from propensity.operators.encoding import CodeBook, Features, index_name
+from propensity.operators.encoding import CodeBook, Codes, Features, GivenCodes, index_name
 from propensity.sources.storage import checkpointed
 from propensity.sources.tables import local_table
 
 VECTOR, LABEL, WEIGHT = "_vector", "_label", "_weight"
 MLLIB_COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": WEIGHT}
 
-# MLlib's search for a split takes time quadratic in a feature's categories, and a column with
-# free text in it can have millions. Beyond this many, the rarest are split on as one.
-MAX_TREE_CATEGORIES = 1000
-
 
 @dataclass(frozen=True)
 class Vectorizer:
@@ -35,31 +30,19 @@ class Vectorizer:
     """
 
     features: Features
-    codes: CodeBook
+    codes: Codes
     cuts: Mapping[str, Sequence[float]] = field(default_factory=dict)
     one_hot: bool = False
 
-    @classmethod
-    def for_trees(
-        cls, training: TrainingSet, cuts: Mapping[str, Sequence[float]], one_hot: bool = False
-    ) -> Vectorizer:
-        """The vectorizer for a tree or a forest, which can take only so many categories."""
-        codes = training.codes.pooled(MAX_TREE_CATEGORIES)
-        return cls(training.examples.features, codes, cuts, one_hot)
-
     @property
-    def max_categories(self) -> int:
-        """The most codes that a slot can hold. MLlib's trees need at least as many bins."""
-        coded = () if self.one_hot else self.features.categorical
-        return max([2, *(self.codes.sizes[name] + 1 for name in coded)])
+    def slot_sizes(self) -> list[int]:
+        """Per feature, its number of codes, that of null included; zero for a number."""
+        sizes = {name: self.codes.sizes[name] + 1 for name in self.features.categorical}
+        return [sizes.get(name, 0) for name in self.features.names]
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the column ``VECTOR``. A missing number becomes NaN."""
-        slots = dict(zip(self.features.names, self.features.encoded_names, strict=True))
-        prepared = self.codes.encode(rows, self.features.categorical)
-        for name, cuts in self.cuts.items():
-            slots[name] = f"_bin_of_{name}"
-            prepared = _add_bin(prepared, name, cuts, slots[name])
+        prepared, slots = self._with_slots(rows)
         if self.one_hot:
             known = [name for name in self.features.categorical if self.codes.sizes[name]]
             indicators = {name: f"_indicators_of_{name}" for name in known}
@@ -70,25 +53,22 @@ class Vectorizer:
         )
         return assembler.transform(prepared).select(*rows.columns, VECTOR)
 
-    def instances(self, training: TrainingSet) -> DataFrame:
-        """The training set in the ``MLLIB_COLUMNS``."""
-        if not training.n_examples:
-            raise ValueError("There are no training rows with a 0/1 label and all numeric features")
-        examples = training.examples
-        weighted = examples.rows.withColumn(WEIGHT, training.weight)
-        instances = self.transform(weighted).selectExpr(
-            VECTOR,
-            f"double({sql_name(examples.label)}) AS {LABEL}",
-            f"double({WEIGHT}) AS {WEIGHT}",
+    def instances(self, training: TrainingSet, shared: bool = False) -> DataFrame:
+        """The training set in the ``MLLIB_COLUMNS``; computed at once if several fits share it."""
+        instances = self.transform(_weighted_rows(training)).select(VECTOR, LABEL, WEIGHT)
+        # MLlib runs the plan of its input several times, and would repeat any joins each time.
+        needs_joins = isinstance(self.codes, CodeBook) and any(
+            name not in self.codes.lookup.inline for name in self.features.categorical
         )
-        if any(name not in self.codes.lookup.inline for name in self.features.categorical):
-            # MLlib runs the plan of its input several times, and would repeat the joins each time.
-            instances = checkpointed(instances)
-        if training.n_examples < self.max_categories:
-            # MLlib's trees want as many rows as categories, and the code for null may have none.
-            halves = instances.selectExpr(VECTOR, LABEL, f"{WEIGHT} / 2 AS {WEIGHT}")
-            return halves.unionByName(halves)
-        return instances
+        return checkpointed(instances) if shared or needs_joins else instances
+
+    def cells(self, training: TrainingSet) -> DataFrame:
+        """``LABEL``, ``N_ROWS`` and ``WEIGHT`` per array of codes and bins, the ``values``."""
+        prepared, slots = self._with_slots(_weighted_rows(training))
+        sums = [F.sum(name).alias(name) for name in (N_ROWS, WEIGHT)]
+        merged = prepared.groupBy(*slots.values(), LABEL).agg(*sums)
+        values = F.array(*slots.values()).cast("array<double>").alias("values")
+        return merged.select(values, LABEL, N_ROWS, WEIGHT)
 
     def save(self, path: str) -> None:
         """Store the code book as a table, and the rest as one line of JSON."""
@@ -98,18 +78,40 @@ class Vectorizer:
             "cuts": dict(self.cuts),
             "one_hot": self.one_hot,
         }
-        spark = self.codes.table.sparkSession
-        local_table(spark, [(json.dumps(layout),)], "value string").write.text(f"{path}/layout")
-        self.codes.table.write.parquet(f"{path}/codes")
+        if isinstance(self.codes, GivenCodes):
+            layout["given_codes"] = dict(self.codes.sizes)
+        else:
+            self.codes.table.write.parquet(f"{path}/codes")
+        described = local_table(SparkSession.active(), [(json.dumps(layout),)], "value string")
+        described.write.text(f"{path}/layout")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Vectorizer:
         """Restore what :meth:`save` stored."""
         layout = json.loads(spark.read.text(f"{path}/layout").first().value)
         features = Features(tuple(layout["features"]), tuple(layout["categorical"]))
-        codes = CodeBook.from_table(spark.read.parquet(f"{path}/codes"), features.categorical)
+        if "given_codes" in layout:
+            codes = GivenCodes(layout["given_codes"])
+        else:
+            codes = CodeBook.from_table(spark.read.parquet(f"{path}/codes"), features.categorical)
         return cls(features, codes, layout["cuts"], layout["one_hot"])
 
+    def _with_slots(self, rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+        """The rows with codes and bins, and the column that then stands for each feature."""
+        slots = dict(zip(self.features.names, self.features.encoded_names, strict=True))
+        prepared = self.codes.encode(rows, self.features.categorical)
+        for name, cuts in self.cuts.items():
+            slots[name] = f"_bin_of_{name}"
+            prepared = _add_bin(prepared, name, cuts, slots[name])
+        return prepared, slots
+
+
+def _weighted_rows(training: TrainingSet) -> DataFrame:
+    if not training.n_examples:
+        raise ValueError("There are no training rows with a 0/1 label and all numeric features")
+    label, weight = F.col(training.examples.label).cast("double"), training.weight.cast("double")
+    return training.examples.rows.withColumns({LABEL: label, WEIGHT: weight})
+
 
 def _add_bin(rows: DataFrame, column: str, cuts: Sequence[float], output: str) -> DataFrame:
     """Bins count from 1, because MLlib's trees only estimate the share of zeros and can miss it."""

@@ -113,19 +113,6 @@ class CodeBook:
             sizes.update(map(tuple, per_column.agg(F.max("code") + 1).collect()))
         return cls(table, {name: sizes[name] for name in columns}, lookup)
 
-    def pooled(self, n_codes: int) -> CodeBook:
-        """A book with at most ``n_codes`` codes per column: the rarest values share the last."""
-        if all(size <= n_codes for size in self.sizes.values()):
-            return self
-        last = n_codes - 1
-        table = self.table.withColumn("code", F.least("code", F.lit(last)))
-        inline = {
-            name: {value: min(code, last) for value, code in codes.items()}
-            for name, codes in self.lookup.inline.items()
-        }
-        sizes = {name: min(size, n_codes) for name, size in self.sizes.items()}
-        return CodeBook(table, sizes, Lookup(_entries(table), inline))
-
     def encode(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """Add ``<column>_index`` for the given columns, or for all: a double, never null.
 
@@ -162,6 +149,27 @@ class CodeBook:
         return F.expr(f"array_remove(array({', '.join(slots)}), -1)")
 
 
+@dataclass(frozen=True)
+class GivenCodes:
+    """Stands in for a code book where an earlier step has added ``<column>_index`` already."""
+
+    sizes: Mapping[str, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, columns: Sequence[str]) -> GivenCodes:
+        """Read the sizes from the metadata that a code book or a ``StringIndexer`` leaves."""
+        described = {name: rows.schema[index_name(name)].metadata["ml_attr"] for name in columns}
+        n_codes = {name: of.get("num_vals") or len(of["vals"]) for name, of in described.items()}
+        return cls({name: n - 1 for name, n in n_codes.items()})
+
+    def encode(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """The rows as they are."""
+        return rows
+
+
+Codes = CodeBook | GivenCodes
+
+
 def feature_array(features: Features) -> Column:
     """On encoded rows: the features as doubles in slot order, or null if a number is missing."""
     values = F.array(*features.encoded_names).cast("array<double>")

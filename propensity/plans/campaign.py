@@ -117,5 +117,5 @@ def three_feature_examples(spark: SparkSession, data_dir: str) -> Examples:
 
 
 def ten_feature_examples(spark: SparkSession, data_dir: str) -> Examples:
-    """The current campaign's examples with all features, ready for fits on single rows."""
-    return as_examples(clean_policyholders(spark, data_dir), ALL_FEATURES).spread()
+    """The current campaign's examples with all features."""
+    return as_examples(clean_policyholders(spark, data_dir), ALL_FEATURES)

@@ -16,7 +16,7 @@ from propensity.operators.encoding import (
     unseen_values,
 )
 from propensity.operators.outliers import Fences
-from propensity.operators.sampling import SPLIT, TEST, TRAIN, ClassCounts, labelled, oversample
+from propensity.operators.sampling import SPLIT, TRAIN, ClassCounts, labelled, oversample
 from propensity.plans.campaign import (
     ALL_FEATURES,
     CATEGORICAL,
@@ -110,8 +110,9 @@ def prepare_training_sets(
 ) -> DataFrame:
     """Clean, split, encode and store the campaign as sets that are ready for training.
 
-    Stores ``train``, ``train_oversampled`` and ``test``, and with them the ``fences`` and the
-    ``category_codes`` that new rows must go through. Returns the training and test rows.
+    Stores ``sets/data_split=train``, ``sets/data_split=test`` and ``train_oversampled``, and with
+    them the ``fences`` and the ``category_codes`` that new rows must go through. Returns the
+    training and test rows.
     """
     rows = policyholders(spark, data_dir)
     fences = Fences.fit(rows, NUMERIC)
@@ -121,15 +122,13 @@ def prepare_training_sets(
     prepared = training.codes.encode(examples.rows).select(
         KEY, LABEL, SPLIT, copies.alias("copies"), feature_array(ALL_FEATURES).alias("features")
     )
-    train, test = (prepared.where(F.col(SPLIT) == side) for side in (TRAIN, TEST))
-    tables = {
-        "train": train,
-        "train_oversampled": oversample(train.drop("copies"), LABEL, training.counts),
-        "test": test,
-        "fences": fences.to_table(spark),
-        "category_codes": training.codes.table,
-    }
     with job_output(spark, output_dir, "prepare_training_sets") as output:
-        writes = {name: partial(output.write, name, table) for name, table in tables.items()}
-        stored = concurrently(spark, writes)
-    return stored["train"].unionByName(stored["test"])
+        writes = {
+            "sets": partial(output.write, "sets", prepared, [SPLIT]),
+            "fences": partial(output.write, "fences", fences.to_table(spark)),
+            "codes": partial(output.write, "category_codes", training.codes.table),
+        }
+        sets = concurrently(spark, writes)["sets"]
+        train = sets.where(F.col(SPLIT) == TRAIN).drop("copies")
+        output.write("train_oversampled", oversample(train, LABEL, training.counts))
+    return sets

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from propensity.functions.literals import nested_literal
 from propensity.models.classifier import Classifier
-from propensity.models.comparison import Comparison
+from propensity.models.comparison import Comparison, score_log
 from propensity.models.examples import Examples, TrainingSet
 from propensity.models.forest import Forest
 from propensity.models.logistic import Logistic
@@ -25,6 +25,7 @@ from propensity.operators.profiling import value_shares
 from propensity.operators.sampling import FOLD, SPLIT, TEST, TRAIN, balance_by_stage
 from propensity.plans.campaign import (
     DEEP_TREE,
+    KEY,
     LABEL,
     PROFILED,
     SHALLOW_TREE,
@@ -61,12 +62,26 @@ def compare_classifiers(
         return comparison.metrics()
 
 
+def classifier_score_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score both sides with the models of :func:`compare_classifiers`, and store ``score_log``.
+
+    Its raw scores, probabilities and predictions have the form that the evaluation jobs read.
+    """
+    with job_output(spark, output_dir, "classifier_score_log") as output:
+        selection = _select_features(output, ten_feature_examples(spark, data_dir))
+        models = concurrently(spark, _fits(_CLASSIFIERS, selection.training))
+        log = score_log(models, selection.examples.rows, [KEY, SPLIT, LABEL])
+        return output.write("score_log", log)
+
+
 def logistic_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check what feature selection costs: a logistic model on all features and on the selected.
 
     Also reports the importances and the selected model's training ROC curve.
     """
-    examples = ten_feature_examples(spark, data_dir)
+    examples = ten_feature_examples(spark, data_dir).spread()
     with job_output(spark, output_dir, "logistic_study") as output:
         selection = _select_features(output, examples)
         training = {"all": selection.all_features, "selected": selection.training}
@@ -125,7 +140,7 @@ def response_study(spark: SparkSession, data_dir: str, output_dir: str | None =
         clean = clean_and_report(output, load_exports(output, data_dir))
         output.report("category_shares", value_shares(clean, PROFILED, LABEL))
 
-        selection = _select_features(output, as_examples(clean).spread(), keep=[FOLD])
+        selection = _select_features(output, as_examples(clean), keep=[FOLD])
         weighted = selection.training
         thinned = _undersampled(selection.examples, weighted)
         stages = {

@@ -5,16 +5,19 @@ Every fit weighs the rare class up by the imbalance ratio of the rows that it le
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.functions.literals import nested_literal
-from propensity.models.classifier import PREDICTION, PROBABILITY
+from propensity.models import stages
+from propensity.models.classifier import PREDICTION, PROBABILITY, RAW_PREDICTION
 from propensity.models.examples import N_ROWS, TrainingSet
 from propensity.models.forest import Forest
 from propensity.models.logistic import Logistic
 from propensity.models.tree import TreeModel
 from propensity.operators.encoding import feature_array
+from propensity.operators.outliers import OUTLIER_COUNT
 from propensity.operators.roc import Roc
 from propensity.operators.sampling import SPLIT
 from propensity.plans.campaign import (
@@ -25,7 +28,9 @@ from propensity.plans.campaign import (
     KEY,
     LABEL,
     NEW_LEADS,
+    NUMERIC,
     SHALLOW_TREE,
+    policyholders,
     ten_feature_examples,
     three_feature_examples,
 )
@@ -63,13 +68,13 @@ def project_selected_features(
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic model on all ten features and give its coefficients."""
-    training = TrainingSet.of(ten_feature_examples(spark, data_dir))
+    training = TrainingSet.of(ten_feature_examples(spark, data_dir).spread())
     return Logistic().fit(training).coefficients(spark)
 
 
 def logistic_objective_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the loss of a ten-iteration ridge fit on all features, to see whether it converges."""
-    training = TrainingSet.of(ten_feature_examples(spark, data_dir))
+    training = TrainingSet.of(ten_feature_examples(spark, data_dir).spread())
     return _SHORT_RIDGE_FIT.fit(training).objective_history(spark)
 
 
@@ -120,6 +125,34 @@ def score_new_leads(spark: SparkSession, data_dir: str, output_dir: str | None =
         return output.write("scored_leads", scores.dropDuplicates(["message_id"]))
 
 
+def deploy_response_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store fences, codes, selection and tree as one ``model``; screen and score leads with it.
+
+    The leads go through the loaded model alone. Those with an outlier get no score.
+    """
+    with job_output(spark, output_dir, "deploy_response_model") as output:
+        model_path = f"{output.path}/model"
+        response_pipeline().fit(policyholders(spark, data_dir)).save(model_path)
+    leads = read_table(spark, data_dir, NEW_LEADS).select("message_id", KEY, *ALL_FEATURES.names)
+    scored = PipelineModel.load(model_path).transform(leads.distinct())
+    scores = [RAW_PREDICTION, PROBABILITY, PREDICTION]
+    return scored.select("message_id", KEY, OUTLIER_COUNT, stages.FEATURE_NAMES, *scores)
+
+
+def response_pipeline() -> Pipeline:
+    """The steps from raw contacts to the deep tree on the features that a forest selects."""
+    return Pipeline(
+        stages=[
+            stages.OutlierScreen(NUMERIC),
+            stages.CategoryCoder(ALL_FEATURES, LABEL),
+            stages.ImportanceSelector(ALL_FEATURES, LABEL),
+            stages.ResponseClassifier(DEEP_TREE, ALL_FEATURES, LABEL),
+        ]
+    )
+
+
 def fit_lead_model(spark: SparkSession, data_dir: str) -> TreeModel:
     """The model that scores leads: the deep three-feature tree, fitted on all clean contacts."""
     examples = three_feature_examples(spark, data_dir)

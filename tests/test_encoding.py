@@ -122,8 +122,8 @@ def test_training_sets_are_encoded_by_the_training_side_alone(spark, request, tm
     ]
     assert_same_rows(prepared, expected)
 
-    assert read_output(spark, output_dir, "train").count() == len(train)
-    assert read_output(spark, output_dir, "test").count() == len(used) - len(train)
+    assert read_output(spark, output_dir, "sets/data_split=train").count() == len(train)
+    assert read_output(spark, output_dir, "sets/data_split=test").count() == len(used) - len(train)
     oversampled = records(read_output(spark, output_dir, "train_oversampled"))
     assert Counter(column(oversampled, "id")) == Counter(
         row["id"] for row in train for _ in range(copies[row["response"]])

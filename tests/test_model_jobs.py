@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
@@ -10,7 +10,8 @@ import pytest
 
 from propensity.plans import studies, training, tuning
 from propensity.plans.campaign import ALL_FEATURES, CHOSEN_FEATURES, COLUMNS
-from propensity.plans.exports_sql import CLEAN_CAMPAIGN_CSV
+from propensity.plans.exports_sql import CLEAN_CAMPAIGN_CSV, LOAD_CAMPAIGN_CSV
+from propensity.plans.feeds_sql import STREAM_SCREEN_LEADS
 from propensity.sources.outputs import read_output
 from tests.support import (
     assert_same_rows,
@@ -19,6 +20,7 @@ from tests.support import (
     encode,
     exact_curve,
     pairwise_auc,
+    present,
     records,
     run_sql,
     table_records,
@@ -100,6 +102,15 @@ def assert_tree_scores(scored, data_dir):
         assert probability == pytest.approx(share)
 
 
+def report(spark, output_dir, name):
+    return records(read_output(spark, str(output_dir), f"reports/{name}"))
+
+
+def area_under(points):
+    curve = sorted(points, key=lambda point: point["point_no"])
+    return np.trapezoid(column(curve, "tpr"), column(curve, "fpr"))
+
+
 def the_best(trials, metric):
     (best,) = [trial for trial in trials if trial["is_best"]]
     assert best[metric] == max(column(trials, metric))
@@ -210,8 +221,8 @@ def test_the_forest_finds_the_three_features_that_matter(spark, sample_dir):
 
 def test_vectors_are_rebuilt_from_the_selection(spark, data_dir, tmp_path):
     rows = records(training.project_selected_features(spark, data_dir, str(tmp_path)))
-    report = read_output(spark, str(tmp_path), "reports/importances").orderBy("importance_rank")
-    names = [row.feature for row in report.collect() if row.selected]
+    ranked = sorted(report(spark, tmp_path, "importances"), key=lambda row: row["importance_rank"])
+    names = [row["feature"] for row in ranked if row["selected"]]
     used = used_contacts(data_dir)
     assert_same_rows(
         rows,
@@ -300,14 +311,59 @@ def test_three_classifiers_on_one_split(spark, sample_dir, n_used, tmp_path):
     assert column(rows, "n_used") == [n_train + n_test] * 6 == [n_used] * 6
     areas = {row["model_name"]: row["auc"] for row in side(rows, "test")}
     assert areas["logistic"] > 0.79 and areas["forest"] > 0.84 and areas["tree"] > 0.7
-    curve = records(read_output(spark, str(tmp_path), "reports/tree_test_roc").orderBy("point_no"))
-    assert np.trapezoid(column(curve, "tpr"), column(curve, "fpr")) == pytest.approx(
-        areas["tree"], abs=0.001
-    )
-
-
-def test_selection_costs_the_logistic_model_little(spark, sample_dir, n_used):
-    rows = records(studies.logistic_study(spark, sample_dir))
+    curve = report(spark, tmp_path, "tree_test_roc")
+    assert area_under(curve) == pytest.approx(areas["tree"], abs=0.001)
+
+
+def test_the_score_log_has_each_models_own_raw_scores(spark, data_dir, tmp_path):
+    log = records(studies.classifier_score_log(spark, data_dir, str(tmp_path)))
+    assert read_output(spark, str(tmp_path), "score_log").count() == len(log)
+    used = only(used_contacts(data_dir), ["id", "response"])
+    for name, floor in {"logistic": 0.77, "forest": 0.84, "tree": 0.7}.items():
+        own = [row for row in log if row["model_name"] == name]
+        assert_same_rows(only(own, ["id", "response"]), used)
+        raw, chances = (np.array(column(own, kind)) for kind in ("raw_prediction", "probability"))
+        odds = np.exp(raw / 2) if name == "logistic" else raw
+        np.testing.assert_allclose(chances, odds / odds.sum(axis=1, keepdims=True))
+        assert column(own, "prediction") == list(chances[:, 1] > 0.5)
+        scored = [row | {"probability": row["probability"][1]} for row in own]
+        assert len(own) < 30_000 or held_out_auc(scored) > floor
+        if name != "tree":
+            np.testing.assert_allclose(raw.sum(axis=1), 20 if name == "forest" else 0)
+    train, weights = side(own, "train"), defaultdict(lambda: np.zeros(2))
+    for row, weight in zip(train, class_weights(train), strict=True):
+        weights[tuple(row["raw_prediction"])][row["response"]] += weight
+    for leaf, found in weights.items():
+        assert list(found) == [weight * (found.sum() // sum(leaf)) for weight in leaf]
+
+
+def test_the_deployed_model_screens_and_scores_raw_leads(spark, data_dir):
+    scored = records(training.deploy_response_model(spark, data_dir))
+    leads = {row["message_id"]: row for row in table_records(data_dir, "new_leads")}
+    screened = run_sql(STREAM_SCREEN_LEADS, data_dir).to_pylist()
+    names = ["message_id", "id", "outliers"]
+    assert_same_rows(only(scored, names), only(screened, names))
+    (selected,) = {tuple(row["feature_names"]) for row in scored}
+    assert list(selected) == sorted(selected) and "vehicle_damage" in selected
+    shares = weighted_shares(used_contacts(data_dir), selected)
+    agreements = []
+    for row in scored:
+        if row["outliers"]:
+            assert (row["raw_prediction"], row["probability"], row["prediction"]) == (None,) * 3
+            continue
+        assert row["probability"] == row["raw_prediction"][1] / sum(row["raw_prediction"])
+        if (values := tuple(leads[row["message_id"]][name] for name in selected)) in shares:
+            agreements.append(row["prediction"] == (shares[values] > 0.5))
+    assert sum(agreements) >= 0.95 * len(agreements)
+
+
+def test_selection_costs_the_logistic_model_little(spark, sample_dir, n_used, tmp_path):
+    rows = records(studies.logistic_study(spark, sample_dir, str(tmp_path)))
+    importances = report(spark, tmp_path, "importances")
+    assert {row["feature"] for row in importances if row["selected"]} == set(CHOSEN)
+    (fitted,) = [row for row in side(rows, "train") if row["feature_set"] == "selected"]
+    curve = report(spark, tmp_path, "selected_training_roc")
+    assert area_under(curve) == pytest.approx(fitted["auc"], abs=0.001)
     assert {row["feature_set"]: row["features"].split(",") for row in rows} == {
         "all": sorted(ALL_FEATURES.names),
         "selected": sorted(CHOSEN),
@@ -347,16 +403,42 @@ def test_the_whole_study_runs_from_a_folder_of_csv_files(spark, sample_dir, tmp_
     used = run_sql(f"FROM ({CLEAN_CAMPAIGN_CSV}) WHERE response IN (0, 1)", sample_dir)
     assert set(column(rows, "n_used")) == {used.num_rows} and len({*map(n_counted, rows)}) == 1
     assert min(column(rows, "auc")) > 0.55 and max(column(rows, "auc")) > 0.82
-    assert {path.name for path in output_dir.glob("*/reports/*")} == {
-        "shape",
-        "nulls",
-        "statistics",
-        "fences",
-        "retention",
-        "category_shares",
-        "class_balance",
-        "importances",
-        "tree_search",
-        "train_against_test",
-        "tree_test_roc",
-    }
+    reports = {p.name: report(spark, output_dir, p.name) for p in output_dir.glob("*/reports/*")}
+    loaded, clean = (run_sql(sql, sample_dir) for sql in (LOAD_CAMPAIGN_CSV, CLEAN_CAMPAIGN_CSV))
+    assert_data_reports(reports, loaded, clean, used)
+    assert_model_reports(reports, {row["variant"]: row for row in rows})
+
+
+def assert_data_reports(reports, loaded, clean, used):
+    assert column(reports["shape"], "n_rows") == [loaded.num_rows] * 12
+    nulls = {row["column_name"]: row["n_null"] for row in reports["nulls"]}
+    assert nulls == {name: loaded[name].null_count for name in COLUMNS}
+    for fence in reports["fences"]:
+        values = present(loaded[fence["column_name"]].to_pylist())
+        quartiles = np.quantile(values, [0.25, 0.75], method="inverted_cdf")
+        assert [fence["q1"], fence["q3"]] == list(quartiles)
+    (kept,) = reports["retention"]
+    assert (kept["n_before"], kept["n_after"]) == (loaded.num_rows, clean.num_rows)
+    ages = [row["max_value"] for row in reports["statistics"] if row["column_name"] == "age"]
+    assert sorted(ages) == [present(table["age"].to_pylist())[-1] for table in (clean, loaded)]
+    genders = [row for row in reports["category_shares"] if row["column_name"] == "gender"]
+    assert {(row["response"], row["value"]): row["n"] for row in genders} == Counter(
+        (row["response"], row["gender"]) for row in used.to_pylist() if row["gender"] is not None
+    )
+
+
+def assert_model_reports(reports, tested):
+    sizes = {(row["stage"], row["response"]): row["n"] for row in reports["class_balance"]}
+    n_major, n_minor = sizes["train", 0], sizes["train", 1]
+    assert n_major + n_minor + n_counted(tested["tree"]) == tested["tree"]["n_used"]
+    assert sizes["oversampled", 1] == n_major // n_minor * n_minor
+    assert sizes["undersampled", 0] == pytest.approx(n_major / (n_major // n_minor), rel=0.15)
+    assert sum(column(reports["importances"], "importance")) == pytest.approx(1)
+    assert column(reports["tree_search"], "n_judged") == [n_major + n_minor] * 25
+    the_best(reports["tree_search"], "mean_metric")
+    assert set(column(reports["train_against_test"], "variant")) == set(tested)
+    for row in reports["train_against_test"]:
+        assert row["test_value"] == pytest.approx(tested[row["variant"]][row["metric"]])
+    for variant in ("tree", "tuned"):
+        curve = [point for point in reports["tree_test_roc"] if point["variant"] == variant]
+        assert area_under(curve) == pytest.approx(tested[variant]["auc"], abs=0.001)

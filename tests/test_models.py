@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import replace
-from functools import partial
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from propensity.models import vectors
 from propensity.models.comparison import Comparison
 from propensity.models.examples import Examples, TrainingSet
 from propensity.models.forest import Forest, Importances
@@ -26,10 +24,8 @@ from propensity.plans.campaign import (
     CHOSEN_FEATURES,
     as_examples,
     clean_policyholders,
-    three_feature_examples,
 )
 from propensity.sources.tables import local_table, read_table
-from propensity.threads import concurrently
 from tests.support import class_weights, column, pairwise_auc, records
 
 
@@ -45,6 +41,18 @@ def two_folds(examples):
     return cross_validation(halved, n_folds=2)
 
 
+@pytest.fixture(scope="module")
+def skewed(examples):
+    """Single rows and their tally, where one combination holds a third of the rows."""
+    chosen = examples.only(CHOSEN_FEATURES.names)
+    same = chosen.rows.where("id % 2 = 0").withColumns(
+        {"vehicle_damage": F.lit("No"), "previously_insured": F.lit("1")}
+        | {"age": F.lit(30), "response": F.lit(0)}
+    )
+    single = replace(chosen, rows=chosen.rows.union(same))
+    return TrainingSet.of(single), TrainingSet.of(single.tallied())
+
+
 def tiny_training_set(spark, rows):
     table = local_table(spark, rows, "kind string, x int, label int")
     sided = table.withColumn("data_split", F.lit("train"))
@@ -77,19 +85,12 @@ def test_bins_limit_the_cuts_of_numbers_even_beside_a_wide_category(examples):
     assert max(len(node["left_values"] or []) for node in nodes) > 3
 
 
-def test_trees_take_the_rarest_of_very_many_categories_as_one(examples, monkeypatch):
-    monkeypatch.setattr(vectors, "MAX_TREE_CATEGORIES", 4)
-    training = TrainingSet.of(examples.only(["policy_sales_channel"]).tallied())
-    apart = {None, *column(records(training.codes.table.where("code < 3")), "value")}
-    scored = records(Tree(max_depth=30).fit(training).score(examples.rows))
-
-    def category(row):
-        return row["policy_sales_channel"] if row["policy_sales_channel"] in apart else "rare"
-
-    assert len(set(column(scored, "probability"))) == 5
-    assert weighted_gini(scored, lambda row: row["probability"]) == pytest.approx(
-        weighted_gini(scored, category)
-    )
+@pytest.mark.parametrize("fit_intercept", [False, True])
+@pytest.mark.parametrize("elastic_net", [0, 0.5, 1])
+def test_a_tally_with_one_huge_cell_is_penalised_like_its_rows(skewed, elastic_net, fit_intercept):
+    settings = Logistic(0.02, elastic_net, fit_intercept)
+    on_rows, on_tally = (settings.fit(training).terms for training in skewed)
+    assert on_tally == pytest.approx(on_rows, rel=1e-3) and any(on_rows[1:])
 
 
 @pytest.mark.parametrize("settings", [Logistic(), Tree(max_depth=3, max_bins=100)], ids=repr)
@@ -158,21 +159,6 @@ def test_a_tally_cannot_be_undersampled(examples):
         examples.only(["age"]).tallied().undersampled(ClassCounts(9, 1))
 
 
-def test_a_forest_on_a_tally_is_as_good_as_one_on_single_rows(spark, sample_dir):
-    single = three_feature_examples(spark, sample_dir)
-    tallied = single.tallied("data_split")
-
-    def mean_test_auc(train):
-        """One forest's area moves by up to 0.01 with its seed alone, so several are averaged."""
-        training = TrainingSet.of(train)
-        fits = {str(seed): partial(Forest(seed=seed).fit, training) for seed in range(500, 505)}
-        models = concurrently(spark, fits)
-        tested = Comparison(models, tallied).metrics().where("data_split = 'test'")
-        return tested.agg(F.avg("auc")).first()[0]
-
-    assert mean_test_auc(tallied.train) == pytest.approx(mean_test_auc(single.train), abs=0.005)
-
-
 @pytest.mark.parametrize(
     ("search", "settings"), [(search_trees, [Tree()]), (search_logistic, [Logistic()])]
 )
