@@ -3,10 +3,3 @@
 The operators take DataFrames and column names; :mod:`propensity.llm.jobs` binds them to tables.
 Where an operator adds a column, it replaces an input column of that name and leaves the others.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the Python code they run, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
