@@ -6,6 +6,7 @@ import re
 import unicodedata
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
@@ -79,6 +80,14 @@ def folded_texts(texts: pa.Array) -> Iterator[list[str]]:
     return (folded_words(text.decode(errors="replace")) for text in utf8(texts))
 
 
+class Hit(NamedTuple):
+    """A term, and the words on either side of it; empty at the ends of the text."""
+
+    term: str
+    before: str
+    after: str
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Words, phrases and stems with their weights, and phrases in which they are harmless.
@@ -90,8 +99,8 @@ class Lexicon:
     weights: Mapping[str, float]
     exceptions: tuple[str, ...] = ()
 
-    def matches(self, texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
-        """For each text, its number of words and the terms that count, once per occurrence."""
+    def matches(self, texts: pa.Array) -> Iterator[tuple[int, list[Hit]]]:
+        """For each text, its number of words and the hits that count."""
         automaton = ahocorasick.Automaton()
         terms = {term: term for term in self.weights} | dict.fromkeys(self.exceptions)
         for phrase, term in terms.items():
@@ -100,14 +109,19 @@ class Lexicon:
                 automaton.add_word(pattern, (len(pattern), term))
         automaton.make_automaton()
         for words in folded_texts(texts):
-            found, excepted = {}, set()
-            for last, (length, term) in automaton.iter(f" {' '.join(words)} ") if automaton else ():
-                start = last + 1 - length
-                if term is None:
-                    excepted.update(range(start, last))
-                else:
-                    found[start] = max(found.get(start, term), term, key=self.weights.get)
-            yield len(words), [term for start, term in found.items() if start not in excepted]
+            yield len(words), self._hits(automaton, f"  {' '.join(words)}  ") if automaton else []
+
+    def _hits(self, automaton: ahocorasick.Automaton, line: str) -> list[Hit]:
+        found, excepted = {}, set()
+        for last, (length, term) in automaton.iter(line):
+            start = last + 1 - length
+            if term is None:
+                excepted.update(range(start, last))
+            elif start not in found or self.weights[term] > self.weights[found[start].term]:
+                end = line.index(" ", last) + 1
+                before = line[line.rindex(" ", 0, start) + 1 : start]
+                found[start] = Hit(term, before, line[end : line.index(" ", end)])
+        return [hit for start, hit in found.items() if start not in excepted]
 
 
 # Common English insults. The lighter ones have everyday meanings too.

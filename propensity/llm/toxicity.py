@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections import Counter
 from collections.abc import Iterator
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from propensity.llm.batches import map_portions
 from propensity.llm.labels import Calibration
-from propensity.llm.lexicon import INSULTS, STEM, Lexicon, folded_texts
+from propensity.llm.lexicon import INSULTS, STEM, Hit, Lexicon, folded_texts
 from propensity.llm.text import text_of
 from propensity.sources.storage import checkpointed
 from propensity.sources.tables import local_table
@@ -32,7 +33,8 @@ _MIN_PURITY = 0.8
 # A term must be about 400 times likelier to be toxic than to be spread at random.
 _MIN_EVIDENCE = 6.0
 _VOTES_PER_TEXT = 3
-_MIN_VOTES = 2
+# Within these bounds, half of a term's votes must come from different surroundings.
+_MIN_SURROUNDINGS, _AMPLE_SURROUNDINGS = 2, 10
 
 
 @dataclass(frozen=True)
@@ -49,9 +51,10 @@ class ToxicityModel:
         """Extend the ``seed`` lexicon from a ``labelled_sample`` in which 1 marks toxic text.
 
         Words and stems that nearly only toxic texts use are candidates, and weigh as much as that
-        share. Each toxic text then votes for its strongest few. That sorts out words which merely
-        stand in a toxic text with many copies. Words under a stem that mostly clean texts use
-        become exceptions. Unless both labels occur, the seed lexicon is used as it is.
+        share. Each toxic text then votes for its strongest few, and a term needs votes from
+        varied surroundings. That sorts out words which merely stand in a toxic text with many
+        copies. Words under a stem that mostly clean texts use become exceptions. Unless both
+        labels occur, the seed lexicon is used as it is.
         """
         counts = checkpointed(
             sample.select("label", "text")
@@ -91,10 +94,11 @@ class ToxicityModel:
 
 def _hits(text: Column, lexicon: Lexicon) -> Column:
     def summarise(texts: pa.Array) -> list[tuple]:
-        return [
-            (n_words, math.fsum(map(lexicon.weights.get, terms)), sorted(set(terms)))
-            for n_words, terms in lexicon.matches(texts)
-        ]
+        summaries = []
+        for n_words, hits in lexicon.matches(texts):
+            weight = math.fsum(lexicon.weights[hit.term] for hit in hits)
+            summaries.append((n_words, weight, sorted({hit.term for hit in hits})))
+        return summaries
 
     return map_portions(text, summarise, "n_words long, weight double, terms array<string>")
 
@@ -163,14 +167,21 @@ def _candidates(uses: DataFrame, toxic_share: float, max_terms: int) -> list[Row
 def _elected(sample: DataFrame, candidates: list[Row]) -> dict[str, float]:
     """The weights of the candidates that enough toxic texts count among their strongest."""
     ballot = Lexicon({row.term: row.evidence for row in candidates})
-    strongest = map_portions(F.col("text"), partial(_strongest, lexicon=ballot), "array<string>")
-    votes = sample.where("label = 1").select(F.explode(strongest).alias("term"))
-    tally = dict(votes.groupBy("term").count().collect())
-    return {row.term: row.purity for row in candidates if tally.get(row.term, 0) >= _MIN_VOTES}
+    vote_type = "array<struct<term: string, before: string, after: string>>"
+    strongest = map_portions(F.col("text"), partial(_strongest, lexicon=ballot), vote_type)
+    votes = sample.where("label = 1").select(F.inline(strongest))
+    n_surroundings = F.least(F.count_distinct("before"), F.count_distinct("after"))
+    needed = F.least(F.count("*") / 2, F.lit(_AMPLE_SURROUNDINGS))
+    has_support = (n_surroundings >= _MIN_SURROUNDINGS) & (n_surroundings >= needed)
+    is_elected = dict(votes.groupBy("term").agg(has_support).collect())
+    return {row.term: row.purity for row in candidates if is_elected.get(row.term)}
 
 
-def _strongest(texts: pa.Array, lexicon: Lexicon) -> list[list[str]]:
+def _strongest(texts: pa.Array, lexicon: Lexicon) -> list[list[Hit]]:
+    def strength(hit: Hit) -> tuple[float, str]:
+        return lexicon.weights[hit.term], hit.term
+
     return [
-        sorted(set(terms), key=lambda term: (-lexicon.weights[term], term))[:_VOTES_PER_TEXT]
-        for _, terms in lexicon.matches(texts)
+        heapq.nlargest(_VOTES_PER_TEXT, {hit.term: hit for hit in hits}.values(), key=strength)
+        for _, hits in lexicon.matches(texts)
     ]

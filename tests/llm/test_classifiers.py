@@ -35,6 +35,11 @@ def sample_of(spark, examples):
     return local_table(spark, examples, "text string, label int").coalesce(2)
 
 
+def terms_in(text, lexicon):
+    ((_, hits),) = lexicon.matches(pa.array([text]))
+    return [hit.term for hit in hits]
+
+
 @EACH_CLASSIFIER
 def test_held_out_documents_are_classified(spark, corpus, job, label, threshold):
     scored = records(job(spark, corpus))
@@ -96,13 +101,13 @@ def test_the_sample_is_bounded_and_has_no_doubtful_labels(spark):
     ],
 )
 def test_disguised_terms_are_found_but_not_inside_words_or_exceptions(text, terms):
-    ((_, found),) = INSULTS.matches(pa.array([text]))
-    assert found == terms
+    assert terms_in(text, INSULTS) == terms
 
 
 def test_the_heaviest_term_at_a_word_counts():
-    lexicon = Lexicon({"bad": 1, "bad apple": 3, "ba*": 2})
-    assert list(lexicon.matches(pa.array(["bad apple, bad pear"]))) == [(4, ["bad apple", "ba*"])]
+    lexicon = Lexicon({"bad": 1, "bad egg": 3, "ba*": 2})
+    hits = [("bad egg", "", "bad"), ("ba*", "egg", "pear")]
+    assert list(lexicon.matches(pa.array(["bad egg, bad pear"]))) == [(4, hits)]
 
 
 def test_a_hit_weighs_less_in_a_longer_text(spark):
@@ -119,7 +124,5 @@ def test_stems_and_exceptions_are_learned_but_not_the_words_of_a_much_copied_tex
     toxic = [*map(insulting, range(60)), *[copied] * 15]
     clean = [*map(prose, range(100, 400)), f"{prose(7)} zorgon"]
     model = ToxicityModel.fit(sample_of(spark, [(t, 1) for t in toxic] + [(t, 0) for t in clean]))
-    ((_, found),) = model.lexicon.matches(pa.array(["z0rgblat zorgon quaxxy"]))
-    assert found == ["zorg*", "quaxxy"]
-    ((_, found),) = model.lexicon.matches(pa.array([" ".join(bystanders)]))
-    assert len(found) <= 1
+    assert terms_in("z0rgblat zorgon quaxxy", model.lexicon) == ["zorg*", "quaxxy"]
+    assert terms_in(" ".join(bystanders), model.lexicon) == []
