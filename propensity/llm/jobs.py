@@ -138,15 +138,9 @@ def fit_toxicity(docs: DataFrame, data_dir: str) -> ToxicityModel:
 
 def tokenized(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """``doc_id``, ``source``, ``token_ids``, ``n_tokens`` and ``round_trip`` of every row."""
-    tokenizer = PieceTokenizer.load(model_path)
-    encoded = docs.withColumn("token_ids", tokenizer.encode(F.col("text")))
-    return encoded.select(
-        "doc_id",
-        "source",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (tokenizer.decode(F.col("token_ids")) == text_of("text")).alias("round_trip"),
-    )
+    encoded = PieceTokenizer.load(model_path).tokenize(docs.select("doc_id", "source", "text"))
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "source", "token_ids", n_tokens, "round_trip")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""SentencePiece encoding and decoding as column functions."""
+"""SentencePiece encoding and decoding of columns and of whole tables."""
 
 from __future__ import annotations
 
@@ -8,11 +8,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from propensity.llm.batches import as_lists, map_portions, offsets, utf8
+from propensity.functions.literals import unused_name
+from propensity.llm.batches import as_lists, map_portions, offsets, portions, utf8
+from propensity.llm.text import text_of
 from propensity.llm.viterbi import NO_PIECE, Segmenter, code_points
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -72,6 +76,28 @@ class PieceTokenizer:
         ids = F.coalesce(ids, F.array().cast("array<int>"))
         return map_portions(ids, self.decode_batch, "string")
 
+    def tokenize(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """Replace the text by ``token_ids``, and say in ``round_trip`` whether they decode to it.
+
+        This is the form for a whole corpus. Ids leave a task portion by portion, and one Python
+        worker does both directions. Repeated rows get the same ids, and no rows give no rows.
+        """
+        own = unused_name("text", docs.columns)
+        rows = docs.withColumn(own, text_of(text)).drop(text, "token_ids", "round_trip")
+        added = StructType.fromDDL("token_ids array<int>, round_trip boolean")
+
+        def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                others, start = batch.drop_columns(own), 0
+                for texts in portions(batch[own]):
+                    ids = self.encode_batch(texts)
+                    restored = pc.equal(pa.array(self.decode_batch(ids), texts.type), texts)
+                    part = others.slice(start, len(texts)).append_column("token_ids", ids)
+                    yield part.append_column("round_trip", restored)
+                    start += len(texts)
+
+        return rows.mapInArrow(both_ways, StructType([*rows.drop(own).schema, *added]))
+
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         """:meth:`encode` for an Arrow array. Each distinct word of the batch is searched once."""
         plain = [self._model.normalize(text.decode(errors="replace")) for text in utf8(texts)]
