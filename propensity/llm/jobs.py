@@ -75,12 +75,16 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text's log10 probability under a PPM byte model, and under a word unigram baseline."""
+    """Each text's log10 probability under a PPM byte model, and under a word unigram baseline.
+
+    Both read A-Z in lower case, and learn from all documents that are not held out.
+    """
     held_out = is_held_out(F.col("doc_id"), LANGUAGE_MODEL_FOLDS).alias("held_out")
     docs = _documents(spark, data_dir).select("doc_id", held_out, "text")
     training = docs.where("NOT held_out")
     words = UnigramModel.fit(training)
-    return with_likelihoods(docs, {"words": words, "bytes": PpmModel.fit(training)}).select(
+    models = {"words": words, "bytes": PpmModel.fit(training, lower_case=True)}
+    return with_likelihoods(docs, models).select(
         "doc_id",
         "held_out",
         "words.n_tokens",

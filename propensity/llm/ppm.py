@@ -17,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,16 +42,20 @@ class PpmModel:
 
     trie: DataFrame
     order: int
+    lower_case: bool
 
     @classmethod
-    def fit(cls, docs: DataFrame, text: str = "text", order: int = 4) -> PpmModel:
+    def fit(
+        cls, docs: DataFrame, text: str = "text", order: int = 4, lower_case: bool = False
+    ) -> PpmModel:
         """Count every byte of every text. A null text is empty, and repeats count each time.
 
-        Without any text, all bytes are equally likely.
+        With ``lower_case``, A-Z count as a-z. Without any text, all bytes are equally likely.
         """
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"The order must lie between 0 and {MAX_ORDER}")
-        grams = count_tokens(docs, text, partial(_grams, order=order), "long")
+        tokenize = partial(_grams, order=order, lower_case=lower_case)
+        grams = count_tokens(docs, text, tokenize, "long")
         edges = _in_every_context(grams, order).groupBy("depth", "context", "byte").sum("n")
         # Every byte has a context of full length, so a parent's counts are its children's sums.
         siblings = Window.partitionBy("depth", _parent_context(), "byte")
@@ -64,10 +69,10 @@ class PpmModel:
                 F.sum("n_in_parent").alias("excluded"),
             )
         )
-        return cls(checkpointed(_with_escapes(nodes)), order)
+        return cls(checkpointed(_with_escapes(nodes)), order, lower_case)
 
     def tokenizer(self) -> Tokenize:
-        return partial(_grams, order=self.order)
+        return partial(_grams, order=self.order, lower_case=self.lower_case)
 
     def seen(self) -> DataFrame:
         leaves = self.trie.where(F.col("depth") == self.order)
@@ -88,9 +93,9 @@ class PpmModel:
         )
 
 
-def _grams(texts: pa.Array, order: int) -> pa.ListArray:
+def _grams(texts: pa.Array, order: int, lower_case: bool) -> pa.ListArray:
     """Each byte of a text, and its end, below the ``order`` bytes before it."""
-    bodies = utf8(texts)
+    bodies = utf8(pc.ascii_lower(texts) if lower_case else texts)
     padding = BOUNDARY * 7
     data = b"".join(padding + body + BOUNDARY for body in bodies)
     windows = np.ndarray(max(len(data) - len(padding), 0), ">i8", data, strides=1)

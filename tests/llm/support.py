@@ -108,8 +108,12 @@ def words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def lowered(text: str | None) -> str:
+    return re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+
+
 def lowered_words(text: str | None) -> list[str]:
-    return words(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+    return words(lowered(text))
 
 
 def held_out(doc_id: int | None, folds: int) -> bool:

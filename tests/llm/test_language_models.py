@@ -18,6 +18,7 @@ from tests.llm.support import (
     as_documents,
     assert_clashing_columns_are_intact,
     held_out,
+    lowered,
     lowered_words,
     odd_documents,
     prose,
@@ -69,11 +70,11 @@ def plain_unigram(training):
 
 def test_the_job_gives_both_models_exact_scores(spark, odd_corpus):
     training = [row["text"] for row in odd_documents() if not held_out(row["doc_id"], 10)]
-    ppm, unigram = plain_ppm(training, 4), plain_unigram(training)
+    ppm, unigram = plain_ppm(map(lowered, training), 4), plain_unigram(training)
     train_tokens = sum(len(lowered_words(text)) + 1 for text in training)
 
     def expected(row):
-        by_words, score = unigram(row["text"]), ppm(row["text"])
+        by_words, score = unigram(row["text"]), ppm(lowered(row["text"]))
         return {
             "doc_id": row["doc_id"],
             "held_out": held_out(row["doc_id"], 10),
