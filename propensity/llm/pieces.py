@@ -102,9 +102,7 @@ class PieceTokenizer:
         """:meth:`encode` for an Arrow array. Each distinct word of the batch is searched once."""
         plain = [self._model.normalize(text.decode(errors="replace")) for text in utf8(texts)]
         characters, text_bounds = code_points("".join(plain)), offsets(list(map(len, plain)))
-        is_bound = np.append(self._segmenter.word_starts(characters), True)
-        is_bound[text_bounds] = True
-        bounds = np.flatnonzero(is_bound)
+        bounds = self._segmenter.word_bounds(characters, text_bounds)
         buffers = [None, pa.py_buffer(bounds * characters.itemsize), pa.py_buffer(characters)]
         words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
         words = words.dictionary_encode()

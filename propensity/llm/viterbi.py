@@ -23,6 +23,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _NEVER = np.iinfo(np.int32).max
 _UNKNOWN_PENALTY = 10.0
 _SLOT_BITS = 20
+# A word longer than this is searched for cuts, in so many different windows of this length.
+LONG_WORD, _MAX_WINDOWS, _WINDOW = 16_384, 8, 128
 
 
 def code_points(text: str) -> np.ndarray:
@@ -59,14 +61,18 @@ class Segmenter:
         if is_bpe:
             self._find_merges(spelled)
 
-    def word_starts(self, characters: np.ndarray) -> np.ndarray:
-        """Whether a word starts at each character: no piece holds it after the one before.
+    def word_bounds(self, characters: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        """The bounds of the texts, and those between characters that no piece holds together.
 
         So words end at spaces, digits and line breaks, and stay short in scripts without spaces.
         """
-        starts = np.ones(len(characters), bool)
-        starts[1:] = ~self.inner_pairs[_pair_slots(characters[:-1], characters[1:])]
-        return starts
+        is_bound = np.ones(len(characters) + 1, bool)
+        is_bound[1:-1] = ~self.inner_pairs[_pair_slots(characters[:-1], characters[1:])]
+        is_bound[text_bounds] = True
+        bounds = np.flatnonzero(is_bound)
+        for word in np.flatnonzero(np.diff(bounds) > LONG_WORD):
+            is_bound[list(self._safe_cuts(characters, bounds[word], bounds[word + 1]))] = True
+        return np.flatnonzero(is_bound)
 
     def segment(self, characters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each character of the words between ``bounds``, the piece that ends at it, if any."""
@@ -76,7 +82,38 @@ class Segmenter:
             pieces[at] = self._best_paths(characters[at], verdicts)
         return pieces
 
+    def _safe_cuts(self, characters: np.ndarray, start: int, end: int) -> Iterator[int]:
+        """Places in a long, repetitive word that its best path is sure to pass.
+
+        Such a word would advance alone. But where the paths to all of a window's last characters
+        meet, nothing later can change them, and a window that recurs need not be searched again.
+        """
+        steps, verdicts = {}, np.full(2**_SLOT_BITS, -1)
+        while end - start > _WINDOW > self.longest and len(steps) < _MAX_WINDOWS:
+            window = characters[start : start + _WINDOW]
+            if window.tobytes() not in steps:
+                sizes = self.lengths[self._backpointers(window[None], verdicts)[:, 0]]
+                ends = set(range(_WINDOW - self.longest, _WINDOW + 1))
+                while len(ends) > 1:
+                    ends = ends - {last := max(ends)} | {last - sizes[last]}
+                steps[window.tobytes()] = ends.pop()
+            if not steps[window.tobytes()]:
+                return
+            start += steps[window.tobytes()]
+            yield start
+
     def _best_paths(self, words: np.ndarray, verdicts: np.ndarray) -> np.ndarray:
+        back = self._backpointers(words, verdicts)
+        paths = np.full(words.shape, NO_PIECE, np.int32)
+        rows, ends = np.arange(len(words)), np.full(len(words), words.shape[1])
+        while len(rows):
+            paths[rows, ends - 1] = pieces = back[ends, rows]
+            ends = ends - self.lengths[pieces]
+            rows, ends = rows[ends > 0], ends[ends > 0]
+        return paths
+
+    def _backpointers(self, words: np.ndarray, verdicts: np.ndarray) -> np.ndarray:
+        """At ``[n, word]``, the last piece of the best path through the word's first n letters."""
         n_words, length = words.shape
         every_word = np.arange(n_words)
         best = np.zeros((length + 1, n_words))
@@ -98,14 +135,7 @@ class Segmenter:
             totals.put(cells, gains)
             chosen = totals.argmax(axis=0) * n_words + every_word
             best[end], back[end] = totals.take(chosen), found[chosen]
-
-        paths = np.full(words.shape, NO_PIECE, np.int32)
-        rows, ends = every_word, np.full(n_words, length)
-        while len(rows):
-            paths[rows, ends - 1] = pieces = back[ends, rows]
-            ends = ends - self.lengths[pieces]
-            rows, ends = rows[ends > 0], ends[ends > 0]
-        return paths
+        return back
 
     def _find(self, hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The pieces with these hashes and lengths. Most misses show in the low bits already."""

@@ -55,6 +55,15 @@ def test_glued_pieces_and_runs_merge_as_in_the_library(tokenizer, library):
     assert tokenizer.encode_batch(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+@pytest.mark.parametrize("unit", ["a", " ", "=", "ab", "word", "-=-"])
+def test_a_huge_run_is_cut_into_short_words_and_still_gets_the_same_ids(tokenizer, library, unit):
+    text = f"so{unit * 100_001}ing"
+    characters = code_points(library.normalize(text))
+    bounds = tokenizer._segmenter.word_bounds(characters, np.array([0, len(characters)]))
+    assert np.diff(bounds).max() < 200
+    assert tokenizer.encode_batch(pa.array([text])).to_pylist() == [library.encode(text)]
+
+
 @settings(deadline=None, max_examples=60)
 @given(st.lists(st.text()))
 def test_any_text_makes_the_round_trip(tokenizer, library, texts):
