@@ -6,11 +6,12 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from propensity.functions.literals import sql_name
+from propensity.functions.literals import nested_literal, sql_name
 
 # A backlog is worked off in batches of this much input per core, so a failure costs one batch.
 BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
@@ -53,3 +54,11 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A table of settings that is a constant of the plan, and so needs no shuffle to be grouped."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    constant = nested_literal(records, f"array<{struct.simpleString()}>")
+    return spark.range(1, numPartitions=1).select(F.inline(constant))
