@@ -11,7 +11,7 @@ from propensity.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from propensity.llm.text import let, positions, text_of
 from propensity.operators.joins import left_join
 from propensity.sources.storage import checkpointed
-from propensity.sources.tables import local_table
+from propensity.sources.tables import constant_table
 
 # Parts of words that mark a line as legal text, in lower case.
 LEGAL_CUES = (
@@ -131,7 +131,7 @@ def _best_matches(
     """
     numbered = [(i, *template) for i, template in enumerate(templates)]
     schema = "template int, license string, passage string"
-    known = local_table(wordings.sparkSession, numbered, schema)
+    known = constant_table(wordings.sparkSession, numbered, schema)
     n_licenses = len({name for name, _ in templates})
 
     def idf(n_with_term: Column) -> Column:

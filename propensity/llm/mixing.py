@@ -14,7 +14,7 @@ from propensity.llm.text import positions
 from propensity.operators.joins import left_join
 from propensity.operators.ordered import OrderedGroups
 from propensity.sources.storage import checkpointed
-from propensity.sources.tables import local_table
+from propensity.sources.tables import constant_table
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -88,7 +88,7 @@ class Mix:
 
 def _with_weights(sizes: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
-        table = local_table(sizes.sparkSession, weights.items(), "name string, weight double")
+        table = constant_table(sizes.sparkSession, weights.items(), "name string, weight double")
         return left_join(sizes, table, ["name"]).fillna(0.0, "weight")
     ordered = OrderedGroups.by_keys(sizes.withColumn("n", F.lit(1)), [], [F.asc_nulls_last("name")])
     turn = ((F.col("running_n") - 1) % len(weights)).cast("int")
