@@ -53,15 +53,14 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is good, by how it compresses against good and bad examples."""
-    docs = _documents(spark, data_dir)
-    model = CompressionClassifier.fit(_examples(docs, data_dir, "quality", QUALITY_EXAMPLES))
-    return _predictions(model.score(docs), QUALITY_THRESHOLD)
+    model = CompressionClassifier.fit(_examples(spark, data_dir, "quality", QUALITY_EXAMPLES))
+    return _predictions(model.score(_documents(spark, data_dir)), QUALITY_THRESHOLD)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, and the terms that make it so."""
-    docs = _documents(spark, data_dir)
-    return _predictions(fit_toxicity(docs, data_dir).score(docs), TOXICITY_THRESHOLD, "toxic_terms")
+    scored = fit_toxicity(spark, data_dir).score(_documents(spark, data_dir))
+    return _predictions(scored, TOXICITY_THRESHOLD, "toxic_terms")
 
 
 def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,9 +134,9 @@ def fit_mix(docs: DataFrame, size: Column) -> Mix:
     return Mix.fit(docs, size, MIX_WEIGHTS, MIX_TOTAL, MIX_MAX_REPEATS)
 
 
-def fit_toxicity(docs: DataFrame, data_dir: str) -> ToxicityModel:
+def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The toxicity model of those documents that are labelled and not held out."""
-    return ToxicityModel.fit(_examples(docs, data_dir, "toxic", TOXICITY_EXAMPLES))
+    return ToxicityModel.fit(_examples(spark, data_dir, "toxic", TOXICITY_EXAMPLES))
 
 
 def tokenized(docs: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -151,10 +150,10 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
-def _examples(docs: DataFrame, data_dir: str, label: str, max_rows: int) -> DataFrame:
-    labels = read_table(docs.sparkSession, data_dir, "labels")
+def _examples(spark: SparkSession, data_dir: str, label: str, max_rows: int) -> DataFrame:
+    labels = read_table(spark, data_dir, "labels")
     training = labels.where(~is_held_out(F.col("doc_id"), CLASSIFIER_FOLDS))
-    return labelled_sample(docs, training, label, max_rows)
+    return labelled_sample(_documents(spark, data_dir), training, label, max_rows)
 
 
 def _predictions(scored: DataFrame, threshold: float, *more: str) -> DataFrame:
