@@ -21,8 +21,8 @@ from propensity.sources.tables import read_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn a lexicon from the labelled documents, and drop those that it scores as toxic."""
-    return jobs.fit_toxicity(docs, sf_dir).drop_toxic(docs, jobs.TOXICITY_THRESHOLD)
+    """Learn a lexicon from the folder's labelled documents, and drop what it scores as toxic."""
+    return jobs.fit_toxicity(spark, sf_dir).drop_toxic(docs, jobs.TOXICITY_THRESHOLD)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
