@@ -149,14 +149,16 @@ def _repeat_words(all_words: Column) -> Column:
     those are then sorted by their words, so the count is exact.
     """
 
+    def window(start: Column) -> list[Column]:
+        # Inside an array function, a slice would copy the whole array each time.
+        return [all_words[start + i] for i in range(WINDOW_WORDS)]
+
     def hashed(start: Column) -> Column:
-        window = F.xxhash64(*[all_words[start + i] for i in range(WINDOW_WORDS)])
-        return F.shiftleft(window, _POSITION_BITS) + start
+        return F.shiftleft(F.xxhash64(*window(start)), _POSITION_BITS) + start
 
     def spelled(number: Column) -> Column:
         start = F.pmod(number, F.lit(2**_POSITION_BITS)).cast("int")
-        window = F.array_join(F.slice(all_words, start + 1, WINDOW_WORDS), " ")
-        return F.struct(window.alias("words"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         steps = F.transform(
@@ -166,7 +168,7 @@ def _repeat_words(all_words: Column) -> Column:
 
     numbers = F.transform(positions(F.size(all_words) - WINDOW_WORDS + 1), hashed)
     suspects = _with_a_twin(numbers, lambda number: F.shiftright(number, _POSITION_BITS))
-    repeats = _with_a_twin(F.transform(suspects, spelled), lambda window: window["words"])
+    repeats = _with_a_twin(F.transform(suspects, spelled), lambda suspect: suspect["words"])
     return let(F.sort_array(repeats["start"]), covered)
 
 

@@ -1,4 +1,4 @@
-"""Corpora for the tests: a small odd one, an empty one, and the sample tables."""
+"""Corpora for the tests: an odd one, an empty one, one of long texts, and the sample tables."""
 
 from __future__ import annotations
 
@@ -17,6 +17,16 @@ def empty_corpus(tmp_path_factory) -> str:
     return write_corpus(tmp_path_factory.mktemp("corpus"), [], [])
 
 
+@pytest.fixture(scope="session")
+def long_corpus(tmp_path_factory) -> str:
+    """Texts of a megabyte each, on which any quadratic step would take hours."""
+    numbered = "\n".join(f"Line {i}." for i in range(100_000))
+    texts = ["x" * 10**6, " " * 10**6, "a " * 500_000, "$!" * 500_000, numbered]
+    documents = [{"doc_id": i, "text": text} for i, text in enumerate(texts)]
+    labels = [{"doc_id": i, "quality": i % 2, "toxic": i % 2} for i in range(len(texts))]
+    return write_corpus(tmp_path_factory.mktemp("corpus"), documents, labels)
+
+
 @pytest.fixture(params=["sample_dir", "odd_corpus"])
 def corpus(request) -> str:
     return request.getfixturevalue(request.param)
