@@ -150,7 +150,7 @@ def _descend(
         if len(node.left_codes) <= MAX_INLINE_ENTRIES:
             steps[place]["codes"] = node.left_codes
         else:
-            long_lists += [(place, code, True) for code in node.left_codes]
+            long_lists.append((place, node.left_codes))
         for side, child in zip(("left", "right"), pair, strict=True):
             if child.negative and child.positive:
                 steps[place][side] = len(next_level)
@@ -159,7 +159,8 @@ def _descend(
     placed, value = cells.withColumn("value", F.col("values")[step["slot"]]), F.col("value")
     goes_left = F.coalesce(value <= step["threshold"], F.array_contains(step["codes"], value))
     if long_lists:
-        codes = local_table(cells.sparkSession, long_lists, "node int, value double, left boolean")
+        lists = local_table(cells.sparkSession, long_lists, "node int, codes array<double>")
+        codes = lists.selectExpr("node", "explode(codes) AS value", "true AS left")
         placed = left_join(placed, codes, ["node", "value"])
         goes_left = F.coalesce(goes_left, "left")
     # A cell that has reached a leaf has no node, and so no slots to be counted in. A filter for

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from propensity.functions.draws import poisson_draw, uniform_draw
-from propensity.models import tree
+from propensity.models import growing, tree
 from propensity.models.examples import Examples, TrainingSet
 from propensity.models.forest import Forest
 from propensity.models.tree import Tree
@@ -74,6 +74,7 @@ def test_counts_give_the_tree_that_mllib_grows(examples, monkeypatch, settings):
 
     by_mllib = leaves()
     monkeypatch.setattr(tree, "MLLIB_CATEGORIES", 0)
+    monkeypatch.setattr(growing, "MAX_INLINE_ENTRIES", 2)
     assert leaves() == by_mllib
 
 
