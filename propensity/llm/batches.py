@@ -30,11 +30,11 @@ def map_portions(values: Column, function: Callable, result_type: str) -> Column
     return F.arrow_udf(apply, spark_type)(values)
 
 
-def portions(values: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about ``PORTION_SIZE`` bytes or list items. No value is ever cut."""
+def portions(values: pa.Array, size: int = PORTION_SIZE) -> Iterator[pa.Array]:
+    """Consecutive slices of about ``size`` bytes or list items. No value is ever cut."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     starts = offsets(measure(values).fill_null(0).to_numpy())[:-1]
-    cuts = [0, *(np.flatnonzero(np.diff(starts // PORTION_SIZE)) + 1), len(values)]
+    cuts = [0, *(np.flatnonzero(np.diff(starts // size)) + 1), len(values)]
     for start, end in zip(cuts, cuts[1:]):
         yield values[start:end]
 

@@ -22,6 +22,8 @@ from propensity.llm.viterbi import NO_PIECE, Segmenter, code_points
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE_MARK = "▁"
+# The search needs more memory per byte than other array code, and so takes less text at a time.
+_PORTION_SIZE = 768 * 1024
 # Field numbers and values in a model file.
 _TRAINER_SPEC, _MODEL_TYPE = 2, 3
 _UNIGRAM, _BPE = 1, 2
@@ -89,7 +91,7 @@ class PieceTokenizer:
         def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 others, start = batch.drop_columns(own), 0
-                for texts in portions(batch[own]):
+                for texts in portions(batch[own], _PORTION_SIZE):
                     ids = self.encode_batch(texts)
                     restored = pc.equal(pa.array(self.decode_batch(ids), texts.type), texts)
                     part = others.slice(start, len(texts)).append_column("token_ids", ids)

@@ -109,7 +109,6 @@ def test_ids_that_spell_no_text_are_decoded_safely(spark, tokenizer, library):
     assert texts == ["", "a <s>", "�" * 5]
 
 
-def test_portions_are_bounded_but_cut_no_text(monkeypatch):
-    monkeypatch.setattr(batches, "PORTION_SIZE", 4)
-    portions = batches.portions(pa.array(["ab", None, "cd", "longer", "e", "f"]))
+def test_portions_are_bounded_but_cut_no_text():
+    portions = batches.portions(pa.array(["ab", None, "cd", "longer", "e", "f"]), size=4)
     assert [part.to_pylist() for part in portions] == [["ab", None, "cd"], ["longer"], ["e", "f"]]
