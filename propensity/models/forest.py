@@ -65,7 +65,7 @@ class Forest:
         trees = F.sequence(F.lit(0), F.lit(self.n_trees - 1))
         draws = F.transform(trees, lambda tree: uniform_draw("bootstrap", self.seed, "cell", tree))
         times = F.transform(draws, lambda draw: poisson_draw(F.col(N_ROWS), draw))
-        named = cells.withColumn("cell", F.xxhash64("values", LABEL))
+        named = cells.withColumn("cell", F.xxhash64(F.col("values").cast("array<double>"), LABEL))
         drawn = checkpointed(named.withColumn("times", times).drop("cell"))
         taken = drawn.select("*", F.posexplode("times").alias("node", "n")).where("n > 0")
         weight = F.col(WEIGHT) / F.col(N_ROWS) * F.col("n")

@@ -26,7 +26,8 @@ MIN_GAIN = 1e-14
 
 # Rows find their nodes anew for each level, until the plan for that has grown this long.
 _LEVELS_PER_CHECKPOINT = 5
-_STEP_TYPE = "struct<slot: int, threshold: double, codes: array<double>, left: int, right: int>"
+_STEP_TYPE = "struct<slot: int, threshold: double, mask: array<bigint>, left: int, right: int>"
+_WORD_BITS = 32
 
 
 @dataclass
@@ -43,7 +44,7 @@ class Node:
     positive: float = 0.0
     slot: int | None = None
     threshold: float | None = None
-    left_codes: Sequence[float] = ()
+    left_codes: Sequence[int] = ()
     gain: float = 0.0
 
 
@@ -62,8 +63,9 @@ def grow(
 ) -> list[Node]:
     """The nodes of trees that grow side by side, each parent before its children.
 
-    A cell has the ``values`` of all slots, the ``node`` it starts in, which is the number of its
-    tree, and its ``negative`` and ``positive`` weight. Only the chosen splits are collected.
+    A cell has the whole-number ``values`` of all slots, the ``node`` it starts in, which is the
+    number of its tree, and its ``negative`` and ``positive`` weight. Only the chosen splits are
+    collected.
     """
     level = [Node(tree, 1) for tree in range(n_trees)]
     nodes = list(level)
@@ -86,7 +88,11 @@ def grow(
 
 
 def _of_node(values: list, data_type: str) -> Column:
-    return nested_literal(values, f"array<{data_type}>")[F.col("node")]
+    return F.get(nested_literal(values, f"array<{data_type}>"), "node")
+
+
+def _value_in(slot: Column) -> Column:
+    return F.get("values", slot)
 
 
 def _best_splits(cells: DataFrame, vectorizer: Vectorizer, slots: list[list[int]]) -> list[Row]:
@@ -101,7 +107,7 @@ def _best_splits(cells: DataFrame, vectorizer: Vectorizer, slots: list[list[int]
     weights = [F.sum(name).alias(name) for name in ("negative", "positive")]
     places = (
         cells.withColumn("slot", F.explode(_of_node(slots, "array<int>")))
-        .groupBy("node", "slot", F.expr("values[slot] AS value"))
+        .groupBy("node", "slot", _value_in(F.col("slot")).alias("value"))
         .agg(*weights)
         .withColumn("place", F.when((n_codes > 0) & ~is_indicator, share).otherwise(F.col("value")))
     )
@@ -147,23 +153,37 @@ def _descend(
     for place, pair in children.items():
         node = level[place]
         steps[place] = {"slot": node.slot, "threshold": node.threshold}
-        if len(node.left_codes) <= MAX_INLINE_ENTRIES:
-            steps[place]["codes"] = node.left_codes
+        if max(node.left_codes, default=-1) < MAX_INLINE_ENTRIES * _WORD_BITS:
+            steps[place]["mask"] = _bit_mask(node.left_codes)
         else:
             long_lists.append((place, node.left_codes))
         for side, child in zip(("left", "right"), pair, strict=True):
             if child.negative and child.positive:
                 steps[place][side] = len(next_level)
                 next_level.append(child)
-    step = _of_node(steps, _STEP_TYPE)
-    placed, value = cells.withColumn("value", F.col("values")[step["slot"]]), F.col("value")
-    goes_left = F.coalesce(value <= step["threshold"], F.array_contains(step["codes"], value))
+    return _moved(cells, steps, long_lists), next_level
+
+
+def _bit_mask(codes: Sequence[int]) -> list[int]:
+    words = [0] * (max(codes, default=-1) // _WORD_BITS + 1)
+    for code in codes:
+        words[code // _WORD_BITS] |= 1 << code % _WORD_BITS
+    return words
+
+
+def _moved(cells: DataFrame, steps: list[dict | None], long_lists: list[tuple]) -> DataFrame:
+    """Take each cell's step. Left codes that are too high for a step's bit mask are joined."""
+    step, value = F.col("step"), F.col("value")
+    placed = cells.withColumn("step", _of_node(steps, _STEP_TYPE))
+    placed = placed.withColumn("value", _value_in(step["slot"]))
+    bit = F.expr(f"bit_get(get(step.mask, int(value DIV {_WORD_BITS})), value % {_WORD_BITS})")
+    goes_left = F.coalesce(value <= step["threshold"], bit == 1)
     if long_lists:
-        lists = local_table(cells.sparkSession, long_lists, "node int, codes array<double>")
+        lists = local_table(cells.sparkSession, long_lists, "node int, codes array<int>")
         codes = lists.selectExpr("node", "explode(codes) AS value", "true AS left")
         placed = left_join(placed, codes, ["node", "value"])
         goes_left = F.coalesce(goes_left, "left")
     # A cell that has reached a leaf has no node, and so no slots to be counted in. A filter for
     # those would be pushed below all earlier steps, and repeat them many times over.
     moved = placed.withColumn("node", F.when(goes_left, step["left"]).otherwise(step["right"]))
-    return moved.select(*cells.columns), next_level
+    return moved.select(*cells.columns)

@@ -66,9 +66,9 @@ class Vectorizer:
         """``LABEL``, ``N_ROWS`` and ``WEIGHT`` per array of codes and bins, the ``values``."""
         prepared, slots = self._with_slots(_weighted_rows(training))
         sums = [F.sum(name).alias(name) for name in (N_ROWS, WEIGHT)]
-        merged = prepared.groupBy(*slots.values(), LABEL).agg(*sums)
-        values = F.array(*slots.values()).cast("array<double>").alias("values")
-        return merged.select(values, LABEL, N_ROWS, WEIGHT)
+        whole = [F.col(name).cast("int").alias(name) for name in slots.values()]
+        merged = prepared.groupBy(*whole, LABEL).agg(*sums)
+        return merged.select(F.array(*slots.values()).alias("values"), LABEL, N_ROWS, WEIGHT)
 
     def save(self, path: str) -> None:
         """Store the code book as a table, and the rest as one line of JSON."""

@@ -74,8 +74,20 @@ def test_counts_give_the_tree_that_mllib_grows(examples, monkeypatch, settings):
 
     by_mllib = leaves()
     monkeypatch.setattr(tree, "MLLIB_CATEGORIES", 0)
-    monkeypatch.setattr(growing, "MAX_INLINE_ENTRIES", 2)
     assert leaves() == by_mllib
+    monkeypatch.setattr(growing, "MAX_INLINE_ENTRIES", 0)
+    assert leaves() == by_mllib
+
+
+def test_bit_masks_of_several_words_route_as_joins_do(spark, monkeypatch):
+    rows = spark.range(6000).selectExpr(
+        "string(id % 97) AS a", "string(id % 71) AS b", "int(hash(a) > hash(b)) AS label"
+    )
+    training = TrainingSet.of(Examples.of(rows, Features(("a", "b"), ("a", "b")), "label"))
+    forest = Forest(n_trees=2, max_depth=3)
+    by_masks = forest.fit(training).model.toDebugString
+    monkeypatch.setattr(growing, "MAX_INLINE_ENTRIES", 0)
+    assert forest.fit(training).model.toDebugString == by_masks
 
 
 def test_a_forest_is_the_same_on_rows_in_any_layout_and_on_their_tally(examples):
