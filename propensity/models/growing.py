@@ -27,7 +27,8 @@ MIN_GAIN = 1e-14
 # Rows find their nodes anew for each level, until the plan for that has grown this long.
 _LEVELS_PER_CHECKPOINT = 5
 _STEP_TYPE = "struct<slot: int, threshold: double, mask: array<bigint>, left: int, right: int>"
-_WORD_BITS = 32
+_WORD_SHIFT = 5
+_WORD_BITS = 2**_WORD_SHIFT
 
 
 @dataclass
@@ -44,7 +45,7 @@ class Node:
     positive: float = 0.0
     slot: int | None = None
     threshold: float | None = None
-    left_codes: Sequence[int] = ()
+    left_codes: Sequence[float] = ()
     gain: float = 0.0
 
 
@@ -63,9 +64,8 @@ def grow(
 ) -> list[Node]:
     """The nodes of trees that grow side by side, each parent before its children.
 
-    A cell has the whole-number ``values`` of all slots, the ``node`` it starts in, which is the
-    number of its tree, and its ``negative`` and ``positive`` weight. Only the chosen splits are
-    collected.
+    A cell has the ``values`` of all slots, the ``node`` it starts in, which is the number of its
+    tree, and its ``negative`` and ``positive`` weight. Only the chosen splits are collected.
     """
     level = [Node(tree, 1) for tree in range(n_trees)]
     nodes = list(level)
@@ -154,7 +154,7 @@ def _descend(
         node = level[place]
         steps[place] = {"slot": node.slot, "threshold": node.threshold}
         if max(node.left_codes, default=-1) < MAX_INLINE_ENTRIES * _WORD_BITS:
-            steps[place]["mask"] = _bit_mask(node.left_codes)
+            steps[place]["mask"] = _bit_mask(list(map(int, node.left_codes)))
         else:
             long_lists.append((place, node.left_codes))
         for side, child in zip(("left", "right"), pair, strict=True):
@@ -176,10 +176,11 @@ def _moved(cells: DataFrame, steps: list[dict | None], long_lists: list[tuple])
     step, value = F.col("step"), F.col("value")
     placed = cells.withColumn("step", _of_node(steps, _STEP_TYPE))
     placed = placed.withColumn("value", _value_in(step["slot"]))
-    bit = F.expr(f"bit_get(get(step.mask, int(value DIV {_WORD_BITS})), value % {_WORD_BITS})")
+    code = value.try_cast("int")
+    bit = F.bit_get(F.get(step["mask"], F.shiftright(code, _WORD_SHIFT)), F.pmod(code, _WORD_BITS))
     goes_left = F.coalesce(value <= step["threshold"], bit == 1)
     if long_lists:
-        lists = local_table(cells.sparkSession, long_lists, "node int, codes array<int>")
+        lists = local_table(cells.sparkSession, long_lists, "node int, codes array<double>")
         codes = lists.selectExpr("node", "explode(codes) AS value", "true AS left")
         placed = left_join(placed, codes, ["node", "value"])
         goes_left = F.coalesce(goes_left, "left")

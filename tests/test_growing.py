@@ -90,6 +90,14 @@ def test_bit_masks_of_several_words_route_as_joins_do(spark, monkeypatch):
     assert forest.fit(training).model.toDebugString == by_masks
 
 
+def test_numbers_that_are_too_few_for_bins_keep_their_exact_values(spark):
+    rows = spark.range(400).selectExpr(
+        "array(-1e300, 0.1D, 0.2D, 1e300)[int(id % 4)] AS share", "int(id % 2) AS label"
+    )
+    training = TrainingSet.of(Examples.of(rows, Features(("share",), ()), "label"))
+    assert Forest(n_trees=2).fit(training).score(rows).where("prediction != label").count() == 0
+
+
 def test_a_forest_is_the_same_on_rows_in_any_layout_and_on_their_tally(examples):
     tallied, reshuffled = examples.tallied(), replace(examples, rows=examples.rows.repartition(7))
     forests = [Forest(n_trees=4).fit(TrainingSet.of(e)) for e in (examples, reshuffled, tallied)]
