@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import numpy as np
@@ -17,9 +18,11 @@ from sentencepiece import SentencePieceProcessor
 from propensity.functions.literals import unused_name
 from propensity.llm.batches import as_lists, map_portions, offsets, portions, utf8
 from propensity.llm.text import text_of
-from propensity.llm.viterbi import NO_PIECE, Segmenter, code_points
+from propensity.llm.viterbi import NO_PIECE, Segmenter, code_points, no_verdicts
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
+# A task remembers the first words that it meets, the frequent ones among them, up to this size.
+MEMORY_BYTES = 16 * 1024 * 1024
 
 _SPACE_MARK = "▁"
 # The search needs more memory per byte than other array code, and so takes less text at a time.
@@ -29,6 +32,15 @@ _TRAINER_SPEC, _MODEL_TYPE = 2, 3
 _UNIGRAM, _BPE = 1, 2
 
 
+@dataclass
+class Memory:
+    """What the search of one batch hands on to the next: words, their ids, and pairs of pieces."""
+
+    words: pa.Array = field(default_factory=lambda: pa.array([], pa.large_binary()))
+    ids: pa.ListArray = field(default_factory=lambda: pa.array([], pa.list_(pa.int32())))
+    verdicts: np.ndarray = field(default_factory=no_verdicts)
+
+
 class PieceTokenizer:
     """A unigram or BPE model. Its library reads the file and normalises; the search is ours."""
 
@@ -89,10 +101,11 @@ class PieceTokenizer:
         added = StructType.fromDDL("token_ids array<int>, round_trip boolean")
 
         def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            memory = Memory()
             for batch in batches:
                 others, start = batch.drop_columns(own), 0
                 for texts in portions(batch[own], _PORTION_SIZE):
-                    ids = self.encode_batch(texts)
+                    ids = self.encode_batch(texts, memory)
                     restored = pc.equal(pa.array(self.decode_batch(ids), texts.type), texts)
                     part = others.slice(start, len(texts)).append_column("token_ids", ids)
                     yield part.append_column("round_trip", restored)
@@ -100,15 +113,15 @@ class PieceTokenizer:
 
         return rows.mapInArrow(both_ways, StructType([*rows.drop(own).schema, *added]))
 
-    def encode_batch(self, texts: pa.Array) -> pa.ListArray:
-        """:meth:`encode` for an Arrow array. Each distinct word of the batch is searched once."""
+    def encode_batch(self, texts: pa.Array, memory: Memory | None = None) -> pa.ListArray:
+        """:meth:`encode` for an Arrow array. Each word that the memory lacks is searched once."""
         plain = [self._model.normalize(text.decode(errors="replace")) for text in utf8(texts)]
         characters, text_bounds = code_points("".join(plain)), offsets(list(map(len, plain)))
         bounds = self._segmenter.word_bounds(characters, text_bounds)
         buffers = [None, pa.py_buffer(bounds * characters.itemsize), pa.py_buffer(characters)]
         words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
         words = words.dictionary_encode()
-        by_word = self._encode_words(words.dictionary).take(words.indices)
+        by_word = self._recall_or_search(words.dictionary, memory or Memory()).take(words.indices)
         first_words = bounds.searchsorted(text_bounds)
         return as_lists(by_word.values, by_word.offsets.to_numpy()[first_words])
 
@@ -123,11 +136,21 @@ class PieceTokenizer:
             for start, end in zip(bounds, bounds[1:])
         ]
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+    def _recall_or_search(self, words: pa.Array, memory: Memory) -> pa.ListArray:
+        at = pc.index_in(words, memory.words).fill_null(-1).to_numpy()
+        is_new = at < 0
+        new = words.filter(is_new)
+        ids = pa.concat_arrays([memory.ids, self._search(new, memory.verdicts)])
+        at = np.where(is_new, len(memory.words) + np.cumsum(is_new) - 1, at)
+        if memory.words.nbytes + new.nbytes + ids.nbytes <= MEMORY_BYTES:
+            memory.words, memory.ids = pa.concat_arrays([memory.words, new]), ids
+        return ids.take(at)
+
+    def _search(self, words: pa.Array, verdicts: np.ndarray) -> pa.ListArray:
         data, bounds = _contents(words)
         characters = data.view("<u4")
         bounds = bounds // characters.itemsize
-        pieces = self._segmenter.segment(characters, bounds)
+        pieces = self._segmenter.segment(characters, bounds, verdicts)
         is_unknown = pieces == self._segmenter.unknown
         strangers = characters[is_unknown]
         n_ids = (pieces != NO_PIECE).astype(np.int64)

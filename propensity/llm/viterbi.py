@@ -32,6 +32,11 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
+def no_verdicts() -> np.ndarray:
+    """An empty table in which searches with one vocabulary note which pieces may be neighbours."""
+    return np.full(2**_SLOT_BITS, -1)
+
+
 class Segmenter:
     """Pieces by id, where ids that no text may match have an empty piece.
 
@@ -74,10 +79,11 @@ class Segmenter:
             is_bound[list(self._safe_cuts(characters, bounds[word], bounds[word + 1]))] = True
         return np.flatnonzero(is_bound)
 
-    def segment(self, characters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def segment(
+        self, characters: np.ndarray, bounds: np.ndarray, verdicts: np.ndarray
+    ) -> np.ndarray:
         """For each character of the words between ``bounds``, the piece that ends at it, if any."""
         pieces = np.empty(len(characters), np.int32)
-        verdicts = np.full(2**_SLOT_BITS, -1)
         for _, at in _by_length(bounds):
             pieces[at] = self._best_paths(characters[at], verdicts)
         return pieces
@@ -88,7 +94,7 @@ class Segmenter:
         Such a word would advance alone. But where the paths to all of a window's last characters
         meet, nothing later can change them, and a window that recurs need not be searched again.
         """
-        steps, verdicts = {}, np.full(2**_SLOT_BITS, -1)
+        steps, verdicts = {}, no_verdicts()
         while end - start > _WINDOW > self.longest and len(steps) < _MAX_WINDOWS:
             window = characters[start : start + _WINDOW]
             if window.tobytes() not in steps:
@@ -157,7 +163,7 @@ class Segmenter:
         self.ranks = np.where(self.lengths == 1, -1, _NEVER)
         self.halves = np.zeros((len(self.lengths), 2), np.int32)
         for ids, rows in spelled:
-            paths = self._best_paths(rows, np.full(2**_SLOT_BITS, -1))
+            paths = self._best_paths(rows, no_verdicts())
             is_merge = (paths != NO_PIECE).sum(axis=1) == 2
             merged, paths = ids[is_merge], paths[is_merge]
             self.halves[merged] = paths[paths != NO_PIECE].reshape(-1, 2)

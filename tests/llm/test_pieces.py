@@ -14,10 +14,10 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from propensity.llm import batches, jobs
-from propensity.llm.pieces import DEFAULT_MODEL, PieceTokenizer
-from propensity.llm.viterbi import NO_PIECE, Segmenter, code_points
+from propensity.llm.pieces import DEFAULT_MODEL, MEMORY_BYTES, Memory, PieceTokenizer
+from propensity.llm.viterbi import NO_PIECE, Segmenter, code_points, no_verdicts
 from propensity.sources.tables import local_table, read_table
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import prose, with_clashing_columns
 from tests.support import column, records, table_records
 
 # Appended to a model file, these bytes set its type to unigram.
@@ -55,6 +55,16 @@ def test_glued_pieces_and_runs_merge_as_in_the_library(tokenizer, library):
     assert tokenizer.encode_batch(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+@pytest.mark.parametrize("budget", [0, 10_000, MEMORY_BYTES])
+def test_remembered_words_are_bounded_and_change_no_id(tokenizer, library, monkeypatch, budget):
+    monkeypatch.setattr("propensity.llm.pieces.MEMORY_BYTES", budget)
+    memory = Memory()
+    for texts in [[prose(1)], [prose(1)], [""], *([prose(i), "漢 😀"] for i in range(8))]:
+        assert tokenizer.encode_batch(pa.array(texts), memory).to_pylist() == library.encode(texts)
+        assert memory.words.nbytes + memory.ids.nbytes <= budget
+    assert bool(len(memory.words)) == bool(budget)
+
+
 @pytest.mark.parametrize("unit", ["a", " ", "=", "ab", "word", "-=-"])
 def test_a_huge_run_is_cut_into_short_words_and_still_gets_the_same_ids(tokenizer, library, unit):
     text = f"so{unit * 100_001}ing"
@@ -95,7 +105,8 @@ def test_the_best_path_is_the_best_of_all_cuts(longer, words):
 
     bounds = batches.offsets(list(map(len, words)))
     segmenter = Segmenter(list(scores), list(scores.values()), is_bpe=False)
-    ends = np.split(segmenter.segment(code_points("".join(words)), bounds), bounds[1:-1])
+    characters = code_points("".join(words))
+    ends = np.split(segmenter.segment(characters, bounds, no_verdicts()), bounds[1:-1])
     for word, ids in zip(words, ends, strict=True):
         pieces = [list(scores)[i] for i in ids if i != NO_PIECE]
         assert ("".join(pieces), sum(map(scores.get, pieces))) == (word, best(word))
