@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 # A reservation of rights, which many open licences repeat above their grant.
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -128,3 +131,50 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
         for notice in _NOTICES
     ),
 )
+
+
+def _text(spdx: str) -> str:
+    stored = files(__package__) / "license_texts" / f"{spdx}.txt"
+    return " ".join(stored.read_text(encoding="utf-8").split())
+
+
+_NETWORK_USE = (
+    "13. Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any "
+    "other provision of this License, if you modify the Program, your modified version must "
+    "prominently offer all users interacting with it remotely through a computer network (if your "
+    "version supports such interaction) an opportunity to receive the Corresponding Source of "
+    "your version by providing access to the Corresponding Source from a network server at no "
+    "charge, through some standard or customary means of facilitating copying of software."
+)
+_NON_COMMERCIAL = (
+    "NonCommercial means not primarily intended for or directed towards commercial advantage or "
+    "monetary compensation. Reproduce and Share the Licensed Material, in whole or in part, for "
+    "NonCommercial purposes only."
+)
+_NO_DERIVATIVES = "Produce and reproduce, but not Share, Adapted Material."
+
+# These share most of their text with a relative, and would be taken for it. Each is that text
+# under its own name and with the clause that sets it apart: a template, not the legal wording.
+_VARIANTS = {
+    "AGPL-3.0": ("GPL-3.0", "GNU General", "GNU Affero General", _NETWORK_USE),
+    "CC-BY-NC-4.0": ("CC-BY-4.0", "Attribution 4", "Attribution-NonCommercial 4", _NON_COMMERCIAL),
+    "CC-BY-NC-SA-4.0": (
+        "CC-BY-SA-4.0",
+        "Attribution-ShareAlike",
+        "Attribution-NonCommercial-ShareAlike",
+        _NON_COMMERCIAL,
+    ),
+    "CC-BY-ND-4.0": ("CC-BY-4.0", "Attribution 4", "Attribution-NoDerivatives 4", _NO_DERIVATIVES),
+}
+
+FULL_TEXTS: tuple[tuple[str, str], ...] = (
+    *((spdx, _text(spdx)) for spdx in _NAMES if spdx not in _VARIANTS),
+    *(
+        (spdx, f"{re.sub(their_name, name, _text(relative), flags=re.IGNORECASE)} {clause}")
+        for spdx, (relative, their_name, name, clause) in _VARIANTS.items()
+    ),
+    # Earlier versions, which would otherwise be taken for their successors.
+    *((spdx, _text(spdx)) for spdx in ("GPL-1.0", "LGPL-2.0", "MPL-1.1")),
+    # This licence only adds permissions to the GPL, so one file often holds both.
+    ("LGPL-3.0", f"{_text('LGPL-3.0')} {_text('GPL-3.0')}"),
+)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from propensity.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
+from propensity.llm.license_templates import ALL_RIGHTS_RESERVED, FULL_TEXTS, TEMPLATES
 from propensity.llm.text import let, positions, text_of
 from propensity.operators.joins import left_join
 from propensity.sources.storage import checkpointed
@@ -33,6 +33,7 @@ LEGAL_CUES = (
 )
 
 _LICENSE_FILE = r"(?i)(?:\A|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/.]*)?(?:\.(?:txt|md|rst))?\z"
+_ONE_PASSAGE = ("wording", "number", "length")
 
 
 def scan_licenses(
@@ -42,14 +43,16 @@ def scan_licenses(
     text: str = "text",
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     min_similarity: float = 0.7,
+    full_texts: Sequence[tuple[str, str]] = FULL_TEXTS,
 ) -> DataFrame:
     """A row per file: key, ``path``, ``own_license``, ``license``, ``similarity``, ``found_in``.
 
     The whole text is searched for legal lines. Each sentence of those, all of them together as
-    the file's header, and the full text of a licence file are compared with the ``templates``
-    (pairs of licence and wording) by the TF-IDF cosine of their words and word pairs. Of the
-    matches that reach ``min_similarity``, a grant beats "all rights reserved"; then the longer
-    passage wins, then the closer template, then the first licence by name.
+    the file's header, and the full text of a licence file are compared with the ``templates`` of
+    notices and the licences' ``full_texts`` (both pairs of licence and wording) by the TF-IDF
+    cosine of their words and word pairs. Of the matches that reach ``min_similarity``, a grant
+    beats "all rights reserved"; then the longer passage wins, then the closer template, then the
+    first licence by name. So a whole licence file outranks a line in it that names another.
 
     A file without a licence of its own inherits that of the licence file in the nearest folder
     at or above its own; of several there, the first by path. ``found_in`` is the path of the file
@@ -72,7 +75,8 @@ def scan_licenses(
     wording = F.when(F.size("passages") > 0, F.unhex(F.sha2(F.to_json("passages"), 256)))
     scanned = scanned.withColumn("wording", wording)
     wordings = scanned.where("wording IS NOT NULL").select("wording", "passages")
-    matches = _best_matches(wordings.dropDuplicates(["wording"]), templates, min_similarity)
+    wordings = wordings.dropDuplicates(["wording"])
+    matches = _best_matches(wordings, templates, full_texts, min_similarity)
     matched = left_join(scanned.drop("passages"), matches, ["wording"])
     own = F.when(F.col("license").isNotNull(), F.struct("path", "license", "similarity"))
     matched = matched.withColumn("own", own)
@@ -122,16 +126,36 @@ def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
 
 
 def _best_matches(
-    wordings: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
+    wordings: DataFrame,
+    templates: Sequence[tuple[str, str]],
+    full_texts: Sequence[tuple[str, str]],
+    min_similarity: float,
 ) -> DataFrame:
     """``license`` and ``similarity`` of each ``wording`` that has a match.
 
+    Notices and full texts each have their own IDF. Full texts cite other licences, and would
+    otherwise take the weight from the very names that tell notices apart.
+    """
+    passages = wordings.select("wording", F.posexplode("passages").alias("number", "passage"))
+    terms = _term_frequencies(passages.withColumn("length", F.length("passage")), *_ONE_PASSAGE)
+    cosines = _cosines(terms, templates).union(_cosines(terms, full_texts))
+    close = cosines.where(F.col("similarity") >= min_similarity)
+    precedence = F.struct(
+        F.col("license") == ALL_RIGHTS_RESERVED, -F.col("length"), -F.col("similarity"), "license"
+    )
+    best = F.min_by(F.struct("license", "similarity"), precedence)
+    return close.groupBy("wording").agg(best.alias("best")).select("wording", "best.*")
+
+
+def _cosines(terms: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """The ``similarity`` of each passage to each template that shares a term with it.
+
     The IDF comes from the templates, with the licences as its documents, so a file's match does
     not depend on the rest of the corpus. A term of no template weighs as one of a single licence.
     """
     numbered = [(i, *template) for i, template in enumerate(templates)]
     schema = "template int, license string, passage string"
-    known = constant_table(wordings.sparkSession, numbered, schema)
+    known = constant_table(terms.sparkSession, numbered, schema)
     n_licenses = len({name for name, _ in templates})
 
     def idf(n_with_term: Column) -> Column:
@@ -148,27 +172,18 @@ def _best_matches(
         .agg(F.collect_list("posting").alias("postings"))
     )
 
-    passages = wordings.select("wording", F.posexplode("passages").alias("number", "passage"))
-    one_passage = ["wording", "number", "length"]
-    terms = _term_frequencies(passages.withColumn("length", F.length("passage")), *one_passage)
-    norm = F.sqrt(F.sum(weight**2).over(Window.partitionBy(one_passage)))
+    norm = F.sqrt(F.sum(weight**2).over(Window.partitionBy(*_ONE_PASSAGE)))
     # The postings are as large as the templates, which the caller holds in memory.
     vectors = (
         terms.join(F.broadcast(postings), "term", "left")
         .withColumn("idf", F.coalesce("idf", idf(F.lit(1))))
         .withColumn("share", weight / norm)
     )
-    cosines = (
-        vectors.select(*one_passage, "share", F.inline("postings"))
-        .groupBy(*one_passage, "template", "license")
+    return (
+        vectors.select(*_ONE_PASSAGE, "share", F.inline("postings"))
+        .groupBy(*_ONE_PASSAGE, "template", "license")
         .agg(F.round(F.sum(F.col("share") * F.col("unit")), 9).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
     )
-    precedence = F.struct(
-        F.col("license") == ALL_RIGHTS_RESERVED, -F.col("length"), -F.col("similarity"), "license"
-    )
-    best = F.min_by(F.struct("license", "similarity"), precedence)
-    return cosines.groupBy("wording").agg(best.alias("best")).select("wording", "best.*")
 
 
 def _inherited(matched: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import textwrap
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,11 @@ from tests.llm.support import odd_texts, prose, with_clashing_columns
 from tests.support import column, physical_plan, records, table_records
 
 FILES = "doc_id long, path string, text string"
+LICENSE_TEXTS = Path(__file__).parents[2] / "propensity" / "llm" / "license_texts"
+
+
+def unabridged(name):
+    return (LICENSE_TEXTS / f"{name}.txt").read_text(encoding="utf-8")
 
 
 def test_notices_and_wrapped_headers_are_recognised_anywhere_in_a_text(spark):
@@ -66,6 +72,51 @@ def test_the_nearest_recognised_licence_file_is_inherited(spark, request, is_lar
     assert not any(slow in physical_plan(result) for slow in ("Python", "NestedLoop", "Cartesian"))
 
 
+def test_an_unabridged_licence_file_decides_for_itself_and_its_folders(spark):
+    names = [path.stem for path in LICENSE_TEXTS.iterdir()]
+    assert {"GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"} <= set(names)
+    tree = [("LICENSE", HEADERS["MIT"], "MIT", "LICENSE")]
+    for name in names:
+        top, nested = f"{name}/COPYING", f"{name}/rewrapped/LICENSE.md"
+        rewrapped = f"Copyright 2020 Nobody.\n\n{textwrap.fill(unabridged(name), 60)}"
+        tree += [
+            (top, unabridged(name), name, top),
+            (f"{name}/src/deep/a.py", "import os", name, top),
+            (nested, rewrapped, name, nested),
+        ]
+    files = local_table(spark, [(None, path, text) for path, text, _, _ in tree], FILES)
+    found = records(scan_licenses(files))
+    assert {row["path"]: (row["license"], row["found_in"]) for row in found} == {
+        path: (name, found_in) for path, _, name, found_in in tree
+    }
+    assert min(column(found, "similarity")) > 0.9
+
+
+def test_a_licence_is_not_taken_for_the_relative_whose_text_it_shares(spark):
+    # The retitled texts are made up for the test, and are not the real licences.
+    gpl, by, by_sa = map(unabridged, ("GPL-3.0", "CC-BY-4.0", "CC-BY-SA-4.0"))
+    affero = gpl.replace("GNU General", "GNU Affero General")
+    texts = {
+        "AGPL-3.0": affero.replace("13. Use", "13. Remote Network Interaction; Use").replace(
+            "  14. Revised",
+            "Your modified version must prominently offer all users interacting with it remotely "
+            "through a computer network (if your version supports such interaction) an "
+            "opportunity to receive the Corresponding Source.\n\n  14. Revised",
+        ),
+        "CC-BY-ND-4.0": by.replace("Attribution 4.0", "Attribution-NoDerivatives 4.0").replace(
+            "produce, reproduce, and Share", "produce and reproduce, but not Share,"
+        ),
+        "LGPL-3.0": unabridged("LGPL-3.0") + gpl,
+    }
+    for name, text, title in (("CC-BY-NC-4.0", by, " 4.0"), ("CC-BY-NC-SA-4.0", by_sa, "-Share")):
+        texts[name] = text.replace(f"Attribution{title}", f"Attribution-NonCommercial{title}") + (
+            "NonCommercial means not primarily intended for commercial advantage."
+        )
+    files = local_table(spark, [(None, f"{name}/LICENSE", t) for name, t in texts.items()], FILES)
+    found = dict(scan_licenses(files).select("path", "license").collect())
+    assert found == {f"{name}/LICENSE": name for name in texts}
+
+
 def test_the_samples_notices_are_found_and_nothing_else(spark, sample_dir):
     names = {
         "Apache License": "Apache-2.0",
