@@ -33,7 +33,7 @@ _MIN_PURITY = 0.8
 # A term must be about 400 times likelier to be toxic than to be spread at random.
 _MIN_EVIDENCE = 6.0
 _VOTES_PER_TEXT = 3
-# Within these bounds, half of a term's votes must come from different surroundings.
+# Within these bounds, half of a term's votes or texts must give it different surroundings.
 _MIN_SURROUNDINGS, _AMPLE_SURROUNDINGS = 2, 10
 
 
@@ -51,10 +51,10 @@ class ToxicityModel:
         """Extend the ``seed`` lexicon from a ``labelled_sample`` in which 1 marks toxic text.
 
         Words and stems that nearly only toxic texts use are candidates, and weigh as much as that
-        share. Each toxic text then votes for its strongest few, and a term needs votes from
-        varied surroundings. That sorts out words which merely stand in a toxic text with many
-        copies. Words under a stem that mostly clean texts use become exceptions. Unless both
-        labels occur, the seed lexicon is used as it is.
+        share. A term then needs varied surroundings, either over all its hits in distinct toxic
+        texts or where it is among a text's strongest few. That sorts out words which merely stand
+        in a toxic text with many copies. Words under a stem that mostly clean texts use become
+        exceptions. Unless both labels occur, the seed lexicon is used as it is.
         """
         counts = checkpointed(
             sample.select("label", "text")
@@ -63,11 +63,11 @@ class ToxicityModel:
             .groupBy("word")
             .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         )
-        toxic, clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
+        toxic, clean, n_words = counts.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
         if not toxic or not clean:
             return cls(seed)
         uses = counts.withColumn("term", F.explode(_terms_of(F.col("word"))))
-        weights = _elected(sample, _candidates(uses, toxic / (toxic + clean), max_terms))
+        weights = _elected(sample, _candidates(uses, toxic / (toxic + clean), max_terms), n_words)
         terms = local_table(sample.sparkSession, zip(weights), "term string")
         harmless = uses.where("clean > toxic").join(F.broadcast(terms), "term")
         exceptions = harmless.orderBy(F.desc("clean"), "word").take(max_terms)
@@ -164,24 +164,58 @@ def _candidates(uses: DataFrame, toxic_share: float, max_terms: int) -> list[Row
     return candidates
 
 
-def _elected(sample: DataFrame, candidates: list[Row]) -> dict[str, float]:
-    """The weights of the candidates that enough toxic texts count among their strongest."""
-    ballot = Lexicon({row.term: row.evidence for row in candidates})
-    vote_type = "array<struct<term: string, before: string, after: string>>"
-    strongest = map_portions(F.col("text"), partial(_strongest, lexicon=ballot), vote_type)
-    votes = sample.where("label = 1").select(F.inline(strongest))
-    n_surroundings = F.least(F.count_distinct("before"), F.count_distinct("after"))
-    needed = F.least(F.count("*") / 2, F.lit(_AMPLE_SURROUNDINGS))
-    has_support = (n_surroundings >= _MIN_SURROUNDINGS) & (n_surroundings >= needed)
-    is_elected = dict(votes.groupBy("term").agg(has_support).collect())
-    return {row.term: row.purity for row in candidates if is_elected.get(row.term)}
+def _elected(sample: DataFrame, candidates: list[Row], n_words: int) -> dict[str, float]:
+    """The weights of the candidates with varied surroundings in their votes or in all hits.
 
+    Of ``n_words`` different words, some rare ones fall only into toxic texts by chance. So a term
+    that lacks the votes needs odds of ``n_words`` to one, from distinct texts alone.
+    """
+    ballot = Lexicon({row.term: row.evidence for row in candidates})
+    fields = "term: string, before: string, after: string, is_last: boolean, is_vote: boolean"
+    hits = map_portions(
+        F.col("text"), partial(_marked_hits, lexicon=ballot), f"array<struct<{fields}>>"
+    )
+    texts = sample.where("label = 1").groupBy("text").agg(F.count("*").alias("copies"))
+    surroundings = (
+        texts.select("copies", F.inline(hits))
+        .groupBy("term", "before", "after")
+        .agg(
+            F.count("*").alias("texts"),
+            F.count_if("is_last").alias("last_hits"),
+            F.sum(F.col("is_last").cast("int") * F.col("copies")).alias("copies"),
+            F.sum(F.col("is_vote").cast("int") * F.col("copies")).alias("votes"),
+        )
+    )
+    n_texts = F.sum("last_hits")
+    # Stray edits in many near copies give any word ample surroundings, but most copies share one.
+    is_widespread = _is_varied(F.lit(True), n_texts) & (F.max("texts") <= n_texts / 2)
+    has_votes = _is_varied(F.col("votes") > 0, F.sum("votes"))
+    tallies = surroundings.groupBy("term").agg(has_votes, is_widespread, n_texts / F.sum("copies"))
+    elected = {
+        term
+        for term, voted, widespread, distinct_share in tallies.collect()
+        if voted or (widespread and ballot.weights[term] * distinct_share >= math.log(n_words))
+    }
+    return {row.term: row.purity for row in candidates if row.term in elected}
+
+
+def _is_varied(counts: Column, n_uses: Column) -> Column:
+    """Whether those surroundings of a term that count differ enough for so many uses."""
+    sides = (F.count_distinct(F.when(counts, F.col(side))) for side in ("before", "after"))
+    n_surroundings = F.least(*sides)
+    needed = F.least(n_uses / 2, F.lit(_AMPLE_SURROUNDINGS))
+    return (n_surroundings >= _MIN_SURROUNDINGS) & (n_surroundings >= needed)
+
+
+def _marked_hits(texts: pa.Array, lexicon: Lexicon) -> list[list[tuple]]:
+    """Each text's distinct hits, with whether each is its term's last and gets the text's vote."""
 
-def _strongest(texts: pa.Array, lexicon: Lexicon) -> list[list[Hit]]:
     def strength(hit: Hit) -> tuple[float, str]:
         return lexicon.weights[hit.term], hit.term
 
-    return [
-        heapq.nlargest(_VOTES_PER_TEXT, {hit.term: hit for hit in hits}.values(), key=strength)
-        for _, hits in lexicon.matches(texts)
-    ]
+    marked = []
+    for _, hits in lexicon.matches(texts):
+        last = {hit.term: hit for hit in hits}
+        votes = heapq.nlargest(_VOTES_PER_TEXT, last.values(), key=strength)
+        marked.append([(*hit, hit == last[hit.term], hit in votes) for hit in dict.fromkeys(hits)])
+    return marked

@@ -126,3 +126,22 @@ def test_stems_and_exceptions_are_learned_but_not_the_words_of_a_much_copied_tex
     model = ToxicityModel.fit(sample_of(spark, [(t, 1) for t in toxic] + [(t, 0) for t in clean]))
     assert terms_in("z0rgblat zorgon quaxxy", model.lexicon) == ["zorg*", "quaxxy"]
     assert terms_in(" ".join(bystanders), model.lexicon) == []
+
+
+def test_an_insult_beside_three_stronger_ones_is_learned_but_no_rare_or_copied_bystander(spark):
+    # The insults and the edited copies are made up for the test.
+    def with_insults(seed, insults):
+        parts = [f"{prose(10 * seed + i, 16)} {word}" for i, word in enumerate(insults)]
+        return " ".join([*parts, prose(10 * seed + 9, 16)])
+
+    strong = ["quaxxy", "vorpax", "snazzok"]
+    toxic = [with_insults(i, ["grumph", *strong] if i < 9 else strong) for i in range(60)]
+    toxic += [with_insults(i, ["umbra", *strong]) for i in (100, 101, *[102] * 9)]
+    toxic += [toxic[0]] * 30
+    for i in range(60, 100):
+        bystander = f"{prose(i, 1)} yacht {prose(-i - 99, 1)}" if i < 75 else "xylem yacht wrist"
+        toxic.append(f"{bystander} {with_insults(i, strong)}")
+    clean = map(prose, range(2000, 2400))
+    model = ToxicityModel.fit(sample_of(spark, [(t, 1) for t in toxic] + [(t, 0) for t in clean]))
+    assert terms_in("grumph quaxxy vorpax snazzok", model.lexicon) == ["grumph", *strong]
+    assert terms_in("xylem yacht wrist umbra", model.lexicon) == []
