@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from itertools import accumulate, count, takewhile
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,6 +46,20 @@ def poisson_draw(mean: Column, draw: Column) -> Column:
     return F.when(mean == 1, single).when(mean <= _MAX_TABULATED_MEAN, several).otherwise(many)
 
 
+def poisson_numbers(means: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """:func:`poisson_draw` within a task, for a matrix of draws that has a column per mean."""
+    numbers = np.empty(draws.shape, np.int64)
+    is_large = means > _MAX_TABULATED_MEAN
+    for mean in np.unique(means[~is_large]).tolist():
+        own = means == mean
+        side = "right" if mean == 1 else "left"
+        numbers[:, own] = np.searchsorted(_poisson_steps(mean), draws[:, own], side)
+    mean, draw = means[is_large], draws[:, is_large]
+    normal = np.sqrt(-2 * np.log(1 - draw)) * np.cos(2 * math.pi * (draw * 2**26 % 1))
+    numbers[:, is_large] = np.floor(mean + np.sqrt(mean) * normal + (normal**2 - 1) / 6 + 0.5)
+    return numbers
+
+
 def _poisson_steps(mean: int) -> list[float]:
     """The chances of at most 0, 1, 2, ..., as long as they differ from 1."""
     chances = accumulate(count(1), lambda chance, k: chance * mean / k, initial=math.exp(-mean))

@@ -13,15 +13,15 @@ from pyspark.ml.param import Param
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.functions.draws import poisson_draw, uniform_draw
+from propensity.functions.draws import uniform_draw
+from propensity.models.cell_blocks import in_blocks
 from propensity.models.classifier import Classifier
-from propensity.models.examples import N_ROWS, TrainingSet
-from propensity.models.growing import Node, class_weights, grow
+from propensity.models.examples import TrainingSet
+from propensity.models.growing import Node, grow
 from propensity.models.tree import numeric_distributions
 from propensity.models.tree_files import as_forest
-from propensity.models.vectors import LABEL, VECTOR, WEIGHT, Vectorizer
+from propensity.models.vectors import LABEL, VECTOR, Vectorizer
 from propensity.operators.sampling import SEED
-from propensity.sources.storage import checkpointed
 from propensity.sources.tables import local_table
 
 # A feature is selected if its importance is strictly above this.
@@ -51,8 +51,8 @@ class Forest:
             dice = random.Random(f"{self.seed} {node.tree} {node.number}")
             return dice.sample(slots, math.ceil(math.sqrt(len(slots))))
 
-        cells = self._bootstrap(vectorizer.cells(training))
-        nodes = grow(cells, vectorizer, self.n_trees, self.max_depth, slots_to_try)
+        blocks = self._bootstrap(vectorizer.cells(training))
+        nodes = grow(blocks, vectorizer, self.n_trees, self.max_depth, slots_to_try)
         for node in nodes:
             # From a handful of rows, a bootstrap may take none. That tree then favours no class.
             if not node.negative + node.positive:
@@ -61,15 +61,10 @@ class Forest:
         return ForestModel(vectorizer, model.setFeaturesCol(VECTOR))
 
     def _bootstrap(self, cells: DataFrame) -> DataFrame:
-        """Each cell for each tree, weighed by how often that tree draws the cell's rows."""
-        trees = F.sequence(F.lit(0), F.lit(self.n_trees - 1))
-        draws = F.transform(trees, lambda tree: uniform_draw("bootstrap", self.seed, "cell", tree))
-        times = F.transform(draws, lambda draw: poisson_draw(F.col(N_ROWS), draw))
-        named = cells.withColumn("cell", F.xxhash64("values", LABEL))
-        drawn = checkpointed(named.withColumn("times", times).drop("cell"))
-        taken = drawn.select("*", F.posexplode("times").alias("node", "n")).where("n > 0")
-        weight = F.col(WEIGHT) / F.col(N_ROWS) * F.col("n")
-        return taken.select("values", "node", *class_weights(weight))
+        """The cells in blocks, with how often each tree draws each cell's rows."""
+        trees = map(F.lit, range(self.n_trees))
+        draws = [uniform_draw("bootstrap", self.seed, "cell", tree) for tree in trees]
+        return in_blocks(cells.withColumn("cell", F.xxhash64("values", LABEL)), draws)
 
 
 class ForestModel(Classifier):

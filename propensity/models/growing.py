@@ -10,25 +10,22 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import numpy as np
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from propensity.functions.literals import nested_literal
-from propensity.models.vectors import LABEL, Vectorizer
-from propensity.operators.joins import left_join
-from propensity.operators.lookup import MAX_INLINE_ENTRIES
-from propensity.sources.storage import checkpointed
-from propensity.sources.tables import local_table
+from propensity.models.cell_blocks import Step, count_level
+from propensity.models.vectors import Vectorizer
 
 # Smaller gains are floating-point noise, and splitting on them would not lower the impurity.
 MIN_GAIN = 1e-14
 
-# Rows find their nodes anew for each level, until the plan for that has grown this long.
-_LEVELS_PER_CHECKPOINT = 5
-_STEP_TYPE = "struct<slot: int, threshold: double, mask: array<bigint>, left: int, right: int>"
-_WORD_SHIFT = 5
-_WORD_BITS = 2**_WORD_SHIFT
+# Up to this many values of a feature in a block, cells find their side of a split in a mask over
+# all of them. Beyond that, only the values of a node's own cells are matched with its codes.
+MAX_INLINE_ENTRIES = 8192
 
 
 @dataclass
@@ -49,14 +46,8 @@ class Node:
     gain: float = 0.0
 
 
-def class_weights(weight: Column) -> list[Column]:
-    """A cell's ``negative`` and ``positive`` weight, of which its label leaves one."""
-    label = F.col(LABEL)
-    return [(weight * (1 - label)).alias("negative"), (weight * label).alias("positive")]
-
-
 def grow(
-    cells: DataFrame,
+    blocks: DataFrame,
     vectorizer: Vectorizer,
     n_trees: int,
     max_depth: int,
@@ -64,14 +55,15 @@ def grow(
 ) -> list[Node]:
     """The nodes of trees that grow side by side, each parent before its children.
 
-    A cell has the ``values`` of all slots, the ``node`` it starts in, which is the number of its
-    tree, and its ``negative`` and ``positive`` weight. Only the chosen splits are collected.
+    The ``blocks`` come from :func:`~propensity.models.cell_blocks.in_blocks`, and are read once per
+    level. Only the chosen splits are collected.
     """
     level = [Node(tree, 1) for tree in range(n_trees)]
-    nodes = list(level)
+    nodes, levels = list(level), []
     for depth in range(1, max(max_depth, 1) + 1):
         children = {}
-        for best in _best_splits(cells, vectorizer, list(map(slots_to_try, level))):
+        counts = count_level(blocks, levels, list(map(slots_to_try, level)), MAX_INLINE_ENTRIES)
+        for best in _best_splits(counts, vectorizer):
             node = level[best.node]
             node.negative, node.positive = best.all_negative, best.all_positive
             if best.gain > MIN_GAIN and depth <= max_depth:
@@ -79,23 +71,14 @@ def grow(
                 nodes += children[best.node]
         if not children or depth == max_depth:
             break
-        cells, level = _descend(cells, level, children)
+        steps, level = _descend(level, children)
         if not level:
             break
-        if depth % _LEVELS_PER_CHECKPOINT == 0:
-            cells = checkpointed(cells).where("node IS NOT NULL")
+        levels.append(steps)
     return nodes
 
 
-def _of_node(values: list, data_type: str) -> Column:
-    return F.get(nested_literal(values, f"array<{data_type}>"), "node")
-
-
-def _value_in(slot: Column) -> Column:
-    return F.get("values", slot)
-
-
-def _best_splits(cells: DataFrame, vectorizer: Vectorizer, slots: list[list[int]]) -> list[Row]:
+def _best_splits(counts: DataFrame, vectorizer: Vectorizer) -> list[Row]:
     """Each node's best split; of equally good ones, that of the first slot and lowest place.
 
     Numbers are placed by value. Categories are placed by their share of positives, since the best
@@ -106,8 +89,7 @@ def _best_splits(cells: DataFrame, vectorizer: Vectorizer, slots: list[list[int]
     share = F.expr("positive / (negative + positive)")
     weights = [F.sum(name).alias(name) for name in ("negative", "positive")]
     places = (
-        cells.withColumn("slot", F.explode(_of_node(slots, "array<int>")))
-        .groupBy("node", "slot", _value_in(F.col("slot")).alias("value"))
+        counts.groupBy("node", "slot", "value")
         .agg(*weights)
         .withColumn("place", F.when((n_codes > 0) & ~is_indicator, share).otherwise(F.col("value")))
     )
@@ -145,46 +127,14 @@ def _split(node: Node, best: Row) -> list[Node]:
     return [Node(node.tree, 2 * node.number, *left), Node(node.tree, 2 * node.number + 1, *right)]
 
 
-def _descend(
-    cells: DataFrame, level: list[Node], children: dict[int, list[Node]]
-) -> tuple[DataFrame, list[Node]]:
-    """Move the cells on to the children that still hold both classes, and list those."""
-    next_level, steps, long_lists = [], [None] * len(level), []
+def _descend(level: list[Node], children: dict[int, list[Node]]) -> tuple[list[Step], list[Node]]:
+    """The steps to the children that still hold both classes, and those children in that order."""
+    steps, next_level = [], []
     for place, pair in children.items():
         node = level[place]
-        steps[place] = {"slot": node.slot, "threshold": node.threshold}
-        if max(node.left_codes, default=-1) < MAX_INLINE_ENTRIES * _WORD_BITS:
-            steps[place]["mask"] = _bit_mask(list(map(int, node.left_codes)))
-        else:
-            long_lists.append((place, node.left_codes))
-        for side, child in zip(("left", "right"), pair, strict=True):
-            if child.negative and child.positive:
-                steps[place][side] = len(next_level)
-                next_level.append(child)
-    return _moved(cells, steps, long_lists), next_level
-
-
-def _bit_mask(codes: Sequence[int]) -> list[int]:
-    words = [0] * (max(codes, default=-1) // _WORD_BITS + 1)
-    for code in codes:
-        words[code // _WORD_BITS] |= 1 << code % _WORD_BITS
-    return words
-
-
-def _moved(cells: DataFrame, steps: list[dict | None], long_lists: list[tuple]) -> DataFrame:
-    """Take each cell's step. Left codes that are too high for a step's bit mask are joined."""
-    step, value = F.col("step"), F.col("value")
-    placed = cells.withColumn("step", _of_node(steps, _STEP_TYPE))
-    placed = placed.withColumn("value", _value_in(step["slot"]))
-    code = value.try_cast("int")
-    bit = F.bit_get(F.get(step["mask"], F.shiftright(code, _WORD_SHIFT)), F.pmod(code, _WORD_BITS))
-    goes_left = F.coalesce(value <= step["threshold"], bit == 1)
-    if long_lists:
-        lists = local_table(cells.sparkSession, long_lists, "node int, codes array<double>")
-        codes = lists.selectExpr("node", "explode(codes) AS value", "true AS left")
-        placed = left_join(placed, codes, ["node", "value"])
-        goes_left = F.coalesce(goes_left, "left")
-    # A cell that has reached a leaf has no node, and so no slots to be counted in. A filter for
-    # those would be pushed below all earlier steps, and repeat them many times over.
-    moved = placed.withColumn("node", F.when(goes_left, step["left"]).otherwise(step["right"]))
-    return moved.select(*cells.columns)
+        grows_on = tuple(bool(child.negative and child.positive) for child in pair)
+        if any(grows_on):
+            codes = np.array(node.left_codes)
+            steps.append(Step(place, node.slot, node.threshold, codes, grows_on))
+            next_level += compress(pair, grows_on)
+    return steps, next_level

@@ -19,15 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensity.functions.literals import nested_literal
+from propensity.models.cell_blocks import in_blocks
 from propensity.models.classifier import Classifier
 from propensity.models.examples import TrainingSet
-from propensity.models.growing import MIN_GAIN, class_weights, grow
+from propensity.models.growing import MIN_GAIN, grow
 from propensity.models.tree_files import as_regression_tree, leaf_weights
 from propensity.models.vectors import MLLIB_COLUMNS, VECTOR, WEIGHT, Vectorizer
 from propensity.operators.joins import left_join
 from propensity.operators.quantiles import Distributions
 from propensity.operators.sampling import SEED
-from propensity.sources.storage import checkpointed
 from propensity.sources.tables import local_table
 
 # The root is node 1, and node i has the children 2i on the left and 2i + 1 on the right.
@@ -71,10 +71,9 @@ class Tree:
         return TreeModel(vectorizer, estimator.fit(vectorizer.instances(training)))
 
     def _fit_from_counts(self, vectorizer: Vectorizer, training: TrainingSet) -> TreeModel:
-        at_root = F.lit(0).alias("node")
-        cells = vectorizer.cells(training).select("values", at_root, *class_weights(F.col(WEIGHT)))
+        blocks = in_blocks(vectorizer.cells(training))
         all_slots = list(range(len(vectorizer.slot_sizes)))
-        nodes = grow(checkpointed(cells), vectorizer, 1, self.max_depth, lambda _: all_slots)
+        nodes = grow(blocks, vectorizer, 1, self.max_depth, lambda _: all_slots)
         model = as_regression_tree(training.examples.spark, nodes, vectorizer.slot_sizes)
         # A split on an indicator has become one on a single code, so no wide vector is needed.
         return TreeModel(replace(vectorizer, one_hot=False), model.setFeaturesCol(VECTOR))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from propensity.models.examples import N_ROWS, TrainingSet
 from propensity.operators.buckets import with_bucket
 from propensity.operators.encoding import CodeBook, Codes, Features, GivenCodes, index_name
+from propensity.operators.merging import merge_equal
 from propensity.sources.storage import checkpointed
 from propensity.sources.tables import local_table
 
@@ -66,7 +67,7 @@ class Vectorizer:
         """``LABEL``, ``N_ROWS`` and ``WEIGHT`` per array of codes and bins, the ``values``."""
         prepared, slots = self._with_slots(_weighted_rows(training))
         sums = [F.sum(name).alias(name) for name in (N_ROWS, WEIGHT)]
-        merged = prepared.groupBy(*slots.values(), LABEL).agg(*sums)
+        merged = merge_equal(prepared, [*slots.values(), LABEL], sums, training.n_examples)
         values = F.array(*slots.values()).cast("array<double>").alias("values")
         return merged.select(values, LABEL, N_ROWS, WEIGHT)
 
