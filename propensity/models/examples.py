@@ -83,14 +83,14 @@ class Examples:
         return replace(self, rows=counts.coalesce(n_tasks), is_tallied=True)
 
     @contextmanager
-    def stored_by(self, column: str) -> Iterator[Examples]:
-        """Keep the features and labels in the shared folder for a while, a partition per value.
+    def stored(self, *keep: str) -> Iterator[Examples]:
+        """Keep the features, labels and ``keep`` columns in the shared folder for a while.
 
-        Fits then no longer go back to the source, and a filter on the column reads only its part.
+        Fits then no longer go back to the source.
         """
-        rows = self.rows.select(*self.features.names, self.label, N_ROWS, column)
+        rows = self.rows.select(*self.features.names, self.label, N_ROWS, *keep)
         with scratch_folder(self.spark, "examples") as path:
-            rows.write.partitionBy(column).parquet(path)
+            rows.write.parquet(path)
             yield replace(self, rows=self.spark.read.schema(rows.schema).parquet(path))
 
     def spread(self) -> Examples:

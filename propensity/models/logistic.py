@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 from propensity.functions.literals import sql_double, sql_name
 from propensity.models.classifier import Classifier
 from propensity.models.examples import TrainingSet
+from propensity.models.log_loss import Ridge
 from propensity.models.vectors import MLLIB_COLUMNS, Vectorizer
 from propensity.operators.encoding import Features
 from propensity.sources.tables import local_table
 
+# Up to this many examples MLlib is the faster way to a model, since its iterations need no plans.
+MLLIB_EXAMPLES = 500_000
+
 
 @dataclass(frozen=True)
 class Logistic:
@@ -36,6 +40,15 @@ class Logistic:
         vectorizer = Vectorizer(training.examples.features, training.codes)
         return self.fit_instances(training, vectorizer.instances(training))
 
+    def fits_on_blocks(self, training: TrainingSet) -> bool:
+        """Whether :func:`fit_together` applies: to many examples of both classes, without L1."""
+        is_smooth = self.reg_param >= 0 and not self.reg_param * self.elastic_net
+        return is_smooth and training.n_examples > MLLIB_EXAMPLES and bool(training.counts.ratio)
+
+    def as_ridge(self) -> Ridge:
+        """These settings, if they have no L1 penalty, for :func:`fit_together`."""
+        return Ridge(self.reg_param, self.fit_intercept, self.max_iter)
+
     def fit_instances(self, training: TrainingSet, instances: DataFrame) -> LogisticModel:
         """Fit on the training set's instances, which other fits may share."""
         # MLlib standardises by a variance that is too large by the inverse of this factor, as if

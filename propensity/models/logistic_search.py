@@ -1,8 +1,8 @@
 """Searching logistic settings.
 
-A fold is encoded once for all of its fits, and a fit that converges before a lower iteration limit
-also stands for that limit. Each held-out row is then read once, and scored by all of its fold's
-models.
+On many examples, the fits of all folds and settings without L1 share each pass. Otherwise a fold is
+encoded once for all of its fits, and a fit that converges before a lower iteration limit also
+stands for that limit. Each held-out row is then scored by all of its fold's models at once.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from propensity.functions.literals import nested_literal
 from propensity.models.examples import N_ROWS, TrainingSet
+from propensity.models.log_loss import fit_together
 from propensity.models.logistic import Logistic, log_odds, sigmoid
 from propensity.models.search import FOLD_NO, GRID_POINT, Fold, Search, fits_at_once
 from propensity.models.vectors import Vectorizer
@@ -32,7 +33,27 @@ def search_logistic(
     folds: Sequence[Fold], settings: Sequence[Logistic], metric: str = "auc"
 ) -> Search:
     """Judge logistic settings by a column of :meth:`Roc.metrics`."""
-    spark = folds[0].held_out.spark
+    source = folds[0].source
+    can_share = source is not None and all(
+        fold.source is source and each.fits_on_blocks(fold.training)
+        for fold in folds
+        for each in settings
+    )
+    fitted = (_fit_on_blocks if can_share else _fit_by_mllib)(folds, settings)
+    scored = union_all(
+        _score_held_out(fold, fold_no, fitted[fold_no]) for fold_no, fold in enumerate(folds)
+    )
+    curves = Roc.of(scored, "label", "score", [GRID_POINT, FOLD_NO], weight=N_ROWS)
+    return Search.judge(curves, settings, len(folds), metric)
+
+
+def _fit_on_blocks(folds: Sequence[Fold], settings: Sequence[Logistic]) -> dict[int, _Terms]:
+    parts = [(fold.is_training, fold.training) for fold in folds]
+    fits = fit_together(folds[0].source.rows, parts, [each.as_ridge() for each in settings])
+    return {no: dict(enumerate(fit.terms for fit in own)) for no, own in enumerate(fits)}
+
+
+def _fit_by_mllib(folds: Sequence[Fold], settings: Sequence[Logistic]) -> dict[int, _Terms]:
     families: dict[Logistic, dict[int, Logistic]] = defaultdict(dict)
     for point, each in enumerate(settings):
         families[replace(each, max_iter=0)][point] = each
@@ -44,12 +65,7 @@ def search_logistic(
         fold_no: partial(_fit_fold, fold.training, list(families.values()), n_fits // n_folds)
         for fold_no, fold in enumerate(folds)
     }
-    fitted = concurrently(spark, fits, n_folds)
-    scored = union_all(
-        _score_held_out(fold, fold_no, fitted[fold_no]) for fold_no, fold in enumerate(folds)
-    )
-    curves = Roc.of(scored, "label", "score", [GRID_POINT, FOLD_NO], weight=N_ROWS)
-    return Search.judge(curves, settings, len(folds), metric)
+    return concurrently(folds[0].held_out.spark, fits, n_folds)
 
 
 def _fit_fold(
@@ -85,10 +101,12 @@ def _score_held_out(fold: Fold, fold_no: int, fitted: _Terms) -> DataFrame:
     )
     terms = [f"_terms[{i}]" for i in range(len(features.names) + 1)]
     encoded = fold.training.codes.encode(fold.held_out.rows, features.categorical)
+    # Later filters on the score cannot be pushed through a generator, so it is computed only once.
+    score = F.explode(F.array(sigmoid(log_odds(features, terms))))
     return encoded.select("*", F.inline(models)).select(
         GRID_POINT,
         FOLD_NO,
         F.col(fold.held_out.label).alias("label"),
-        sigmoid(log_odds(features, terms)).alias("score"),
+        score.alias("score"),
         N_ROWS,
     )

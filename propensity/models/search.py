@@ -14,7 +14,7 @@ from dataclasses import astuple, dataclass, fields
 from itertools import product
 from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.models.examples import Examples, TrainingSet
@@ -41,10 +41,15 @@ def grid(kind: Callable[..., Settings], **values: Sequence) -> list[Settings]:
 
 @dataclass(frozen=True)
 class Fold:
-    """What a model learns from, and what it is then judged on."""
+    """What a model learns from, and what it is then judged on.
+
+    Folds whose training sets are the ``is_training`` rows of one ``source`` can share their passes.
+    """
 
     training: TrainingSet
     held_out: Examples
+    source: Examples | None = None
+    is_training: Column | None = None
 
 
 def cross_validation(examples: Examples, n_folds: int = N_FOLDS) -> list[Fold]:
@@ -129,4 +134,8 @@ class Search:
 
 def _folds(examples: Examples, column: str, parts: Sequence) -> list[Fold]:
     training = TrainingSet.leaving_out(examples, column, parts)
-    return [Fold(training[part], examples.where(F.col(column) == part)) for part in parts]
+    value = F.col(column)
+    return [
+        Fold(training[part], examples.where(value == part), examples, value != part)
+        for part in parts
+    ]

@@ -77,7 +77,7 @@ def tune_logistic_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate encoding and the ten-feature logistic model together, for two penalties."""
-    with ten_feature_examples(spark, data_dir).stored_by(FOLD) as examples:
+    with ten_feature_examples(spark, data_dir).stored(FOLD) as examples:
         search = search_logistic(cross_validation(examples), RIDGE_GRID)
     return search.to_fold_table(spark).select(
         "reg_param",
