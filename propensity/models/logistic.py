@@ -7,14 +7,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.linalg import DenseMatrix, Vectors
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.functions.literals import sql_double, sql_name
 from propensity.models.classifier import Classifier
 from propensity.models.examples import TrainingSet
-from propensity.models.log_loss import Ridge
-from propensity.models.vectors import MLLIB_COLUMNS, Vectorizer
+from propensity.models.log_loss import Ridge, fit_together
+from propensity.models.tree_files import loaded_model, model_metadata
+from propensity.models.vectors import MLLIB_COLUMNS, VECTOR, Vectorizer
 from propensity.operators.encoding import Features
 from propensity.sources.tables import local_table
 
@@ -37,6 +39,10 @@ class Logistic:
 
     def fit(self, training: TrainingSet) -> LogisticModel:
         """Fit by greatest weighted likelihood."""
+        if self.fits_on_blocks(training):
+            everything = [(F.lit(True), training)]
+            ((fit,),) = fit_together(training.examples.rows, everything, [self.as_ridge()])
+            return LogisticModel.from_terms(training, fit.terms, fit.history)
         vectorizer = Vectorizer(training.examples.features, training.codes)
         return self.fit_instances(training, vectorizer.instances(training))
 
@@ -67,11 +73,34 @@ class Logistic:
         return LogisticModel(vectorizer, estimator.fit(instances))
 
 
+@dataclass(frozen=True)
 class LogisticModel(Classifier):
     """A fitted logistic model. Its raw scores are log-odds, computed without building vectors."""
 
+    history: Sequence[float] = ()
+
     model_type = LogisticRegressionModel
 
+    @classmethod
+    def from_terms(
+        cls, training: TrainingSet, terms: Sequence[float], history: Sequence[float]
+    ) -> LogisticModel:
+        """The model with these :attr:`terms`, whose fit went through the objectives ``history``."""
+        spark, n_slots = training.examples.spark, len(terms) - 1
+        data = Row(
+            numClasses=2,
+            numFeatures=n_slots,
+            interceptVector=Vectors.dense(terms[:1]),
+            coefficientMatrix=DenseMatrix(1, n_slots, terms[1:], isTransposed=True),
+            isMultinomial=False,
+        )
+        sizes = {name: F.col(name).cast("int") for name in ("numClasses", "numFeatures")}
+        tables = {"data": spark.createDataFrame([data]).withColumns(sizes)}
+        metadata = model_metadata(spark, "classification.LogisticRegressionModel", {})
+        model = loaded_model(spark, LogisticRegressionModel, metadata, tables)
+        vectorizer = Vectorizer(training.examples.features, training.codes)
+        return cls(vectorizer, model.setFeaturesCol(VECTOR), tuple(history))
+
     @property
     def terms(self) -> list[float]:
         """The intercept, then a coefficient per feature on the scale of the raw inputs."""
@@ -80,7 +109,7 @@ class LogisticModel(Classifier):
     @property
     def n_iterations(self) -> int:
         """The iterations that the fit took. Not known for a model restored from storage."""
-        return self.model.summary.totalIterations
+        return len(self.history) - 1 if self.history else self.model.summary.totalIterations
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """``term, coefficient`` for the intercept and each feature."""
@@ -89,7 +118,7 @@ class LogisticModel(Classifier):
 
     def objective_history(self, spark: SparkSession) -> DataFrame:
         """``iteration, objective``: the penalised mean log loss, from the intercept-only start."""
-        history = enumerate(self.model.summary.objectiveHistory)
+        history = enumerate(self.history or self.model.summary.objectiveHistory)
         return local_table(spark, history, "iteration int, objective double")
 
     @staticmethod

@@ -14,6 +14,7 @@ from typing import TypeVar
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.regression import DecisionTreeRegressionModel
+from pyspark.ml.util import MLReadable
 from pyspark.sql import DataFrame, SparkSession
 
 from propensity.models.growing import Node
@@ -21,7 +22,7 @@ from propensity.sources.storage import checkpointed, scratch_folder
 from propensity.sources.tables import local_table
 from propensity.threads import concurrently
 
-Model = TypeVar("Model", DecisionTreeRegressionModel, RandomForestClassificationModel)
+Model = TypeVar("Model", bound=MLReadable)
 
 _NODE_SCHEMA = (
     "id int, prediction double, impurity double, impurityStats array<double>, rawCount bigint,"
@@ -35,9 +36,9 @@ def as_regression_tree(
 ) -> DecisionTreeRegressionModel:
     """The model that predicts each leaf's share of positives."""
     kind = "regression.DecisionTreeRegressionModel"
-    metadata = _metadata(spark, kind, "variance", numFeatures=len(slot_sizes))
+    metadata = model_metadata(spark, kind, {"impurity": "variance"}, numFeatures=len(slot_sizes))
     data = local_table(spark, _node_rows(nodes, slot_sizes, is_gini=False), _NODE_SCHEMA)
-    return _loaded(spark, DecisionTreeRegressionModel, metadata, {"data": data})
+    return loaded_model(spark, DecisionTreeRegressionModel, metadata, {"data": data})
 
 
 def as_forest(
@@ -50,15 +51,17 @@ def as_forest(
     rows = [
         (tree, row) for tree in trees for row in _node_rows(trees[tree], slot_sizes, is_gini=True)
     ]
-    of_tree = _metadata(spark, "classification.DecisionTreeClassificationModel", "gini")
+    gini = {"impurity": "gini"}
+    of_tree = model_metadata(spark, "classification.DecisionTreeClassificationModel", gini)
     listed = [(tree, of_tree, 1.0) for tree in trees]
     tables = {
         "data": local_table(spark, rows, f"treeID int, nodeData struct<{_NODE_SCHEMA}>"),
         "treesMetadata": local_table(spark, listed, "treeID int, metadata string, weights double"),
     }
     sizes = {"numFeatures": len(slot_sizes), "numClasses": 2, "numTrees": len(trees)}
-    metadata = _metadata(spark, "classification.RandomForestClassificationModel", "gini", **sizes)
-    return _loaded(spark, RandomForestClassificationModel, metadata, tables)
+    kind = "classification.RandomForestClassificationModel"
+    metadata = model_metadata(spark, kind, gini | {"numTrees": len(trees)}, **sizes)
+    return loaded_model(spark, RandomForestClassificationModel, metadata, tables)
 
 
 def leaf_weights(spark: SparkSession, model: DecisionTreeRegressionModel) -> DataFrame:
@@ -93,8 +96,8 @@ def _node_rows(tree: Sequence[Node], slot_sizes: Sequence[int], is_gini: bool) -
             yield *own, scale * node.gain, ids[2 * node.number], ids[2 * node.number + 1], split
 
 
-def _metadata(spark: SparkSession, kind: str, impurity: str, **sizes: int) -> str:
-    settings = {"impurity": impurity} | {name: n for name, n in sizes.items() if name == "numTrees"}
+def model_metadata(spark: SparkSession, kind: str, settings: dict, **sizes: int) -> str:
+    """The line of JSON that describes a stored model of a class under ``org.apache.spark.ml``."""
     return json.dumps(
         {
             "class": f"org.apache.spark.ml.{kind}",
@@ -108,9 +111,10 @@ def _metadata(spark: SparkSession, kind: str, impurity: str, **sizes: int) -> st
     )
 
 
-def _loaded(
+def loaded_model(
     spark: SparkSession, kind: type[Model], metadata: str, tables: dict[str, DataFrame]
 ) -> Model:
+    """The model that MLlib reads from files with this metadata and these tables."""
     described = local_table(spark, [(metadata,)], "value string")
     writers = {name: table.coalesce(1).write.parquet for name, table in tables.items()}
     writers["metadata"] = described.write.text

@@ -46,3 +46,14 @@ def test_all_fits_of_a_search_share_their_passes(examples, monkeypatch):
     for found, expected in zip(on_blocks.trials, by_mllib.trials, strict=True):
         assert found.n_judged == expected.n_judged
         assert found.metrics == pytest.approx(expected.metrics, rel=1e-9)
+
+
+@pytest.mark.parametrize("settings", [Logistic(), Logistic(0.1, fit_intercept=False)], ids=repr)
+def test_coefficients_are_mllibs_and_can_be_stored(examples, monkeypatch, tmp_path, settings):
+    training = TrainingSet.of(examples)
+    by_mllib = settings.fit(training)
+    as_if_many(monkeypatch)
+    model = settings.fit(training)
+    assert model.terms == pytest.approx(by_mllib.terms, rel=1e-7)
+    model.save(str(tmp_path / "model"))
+    assert type(model).load(examples.spark, str(tmp_path / "model")).terms == model.terms
