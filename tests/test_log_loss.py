@@ -57,3 +57,14 @@ def test_coefficients_are_mllibs_and_can_be_stored(examples, monkeypatch, tmp_pa
     assert model.terms == pytest.approx(by_mllib.terms, rel=1e-7)
     model.save(str(tmp_path / "model"))
     assert type(model).load(examples.spark, str(tmp_path / "model")).terms == model.terms
+
+
+@pytest.mark.parametrize("reg_param", [0.01, 2.0])
+def test_the_objective_falls_as_it_does_in_mllib(spark, examples, monkeypatch, reg_param):
+    training, settings = TrainingSet.of(examples), Logistic(reg_param, max_iter=10)
+    by_mllib = settings.fit(training)
+    as_if_many(monkeypatch)
+    model = settings.fit(training)
+    found, expected = (dict(each.objective_history(spark).collect()) for each in (model, by_mllib))
+    assert found == pytest.approx(expected, rel=1e-9)
+    assert model.n_iterations == by_mllib.n_iterations
