@@ -21,6 +21,7 @@ from tests.support import column, records
 N_CONTACTS = 6000
 FOREST_JOBS = [
     "logistic_study",
+    "deploy_response_model",
 ]
 
 
