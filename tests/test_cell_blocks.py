@@ -22,6 +22,7 @@ N_CONTACTS = 6000
 FOREST_JOBS = [
     "logistic_study",
     "deploy_response_model",
+    "classifier_score_log",
 ]
 
 
