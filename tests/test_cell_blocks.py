@@ -23,6 +23,7 @@ FOREST_JOBS = [
     "logistic_study",
     "deploy_response_model",
     "classifier_score_log",
+    "project_selected_features",
 ]
 
 
