@@ -24,6 +24,7 @@ FOREST_JOBS = [
     "deploy_response_model",
     "classifier_score_log",
     "project_selected_features",
+    "feature_importance",
 ]
 
 
