@@ -25,6 +25,7 @@ FOREST_JOBS = [
     "classifier_score_log",
     "project_selected_features",
     "feature_importance",
+    "random_forest_scores",
 ]
 
 
