@@ -44,7 +44,7 @@ def filter_by_class(spark: SparkSession, data_dir: str, output_dir: str | None =
     subset = F.when(F.col(LABEL) == 1, "yes").otherwise("no")
     rows = labelled(policyholders(spark, data_dir), LABEL).withColumn("subset", subset)
     with job_output(spark, output_dir, "filter_by_class") as output:
-        return output.write("subsets", rows, partition_by=["subset"])
+        return output.write_parts("subsets", rows, "subset", ["yes", "no"])
 
 
 def recode_values(spark: SparkSession, data_dir: str) -> DataFrame:
