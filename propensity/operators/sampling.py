@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from propensity.functions.draws import uniform_draw
 from propensity.functions.literals import unused_name
 from propensity.operators.joins import shuffle_partitions
+from propensity.operators.merging import merge_equal
 from propensity.sources.tables import local_table
 
 SEED = 500
@@ -145,8 +146,8 @@ def undersample(
     """All minority rows and each majority row with chance ``1 / ratio``; other labels are dropped.
 
     The draw takes in every column, so keep the key among them until after this step. Exact copies
-    are counted, in each task first, and of ``n`` copies ``n / ratio`` stay, rounded up or down by
-    chance. So the sample has its due size even if one row makes up most of the class.
+    are counted, and of ``n`` copies ``n / ratio`` stay, rounded up or down by chance. So the sample
+    has its due size even if one row makes up most of the class.
     """
     counts = counts or ClassCounts.of(rows, label)
     rows = labelled(rows, label)
@@ -155,7 +156,8 @@ def undersample(
     n = unused_name("n", rows.columns)
     thinned = F.floor(F.col(n) / counts.ratio + uniform_draw("sample", seed, *rows.columns))
     kept = F.when(F.col(label) == counts.minority_class, F.col(n)).otherwise(thinned)
-    drawn = rows.groupBy(*rows.columns).agg(F.count("*").alias(n)).withColumn(n, kept)
+    counted = merge_equal(rows, rows.columns, [F.count("*").alias(n)], counts.total)
+    drawn = counted.withColumn(n, kept)
     # The copies of a row are made in batches, which are shared out among the tasks.
     still_to_make = F.explode(F.sequence(F.col(n), F.lit(1), F.lit(-MAX_COPIES_PER_TASK)))
     batches = drawn.where(F.col(n) > 0).withColumn(n, still_to_make).hint("rebalance")

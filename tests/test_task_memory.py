@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from propensity.cli import find_jobs
+from propensity.operators import merging
 from propensity.sources.outputs import read_output
 from tests.odd_tables import write_table
+from tests.support import assert_same_rows, physical_plan, records
 
 JOBS = find_jobs()
 
@@ -26,3 +28,20 @@ def test_subsets_are_written_unsorted_even_if_one_is_empty(spark, tmp_path):
     assert stored.select("id", "subset").collect() == [(1, "no")] * 2
     for subset, n_rows in (("yes", 0), ("no", 2)):
         assert read_output(spark, output_dir, f"subsets/subset={subset}").count() == n_rows
+
+
+def dealt_out(spark, data_dir, monkeypatch, job):
+    """A job's result on the path for many distinct rows, which must equal the usual one."""
+    expected, probes = records(JOBS[job](spark, data_dir)), []
+    monkeypatch.setattr(merging, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(merging, "hot_key_hashes", lambda _, keys: probes.append(keys) or [])
+    result = JOBS[job](spark, data_dir)
+    assert any("id" in keys for keys in probes)
+    assert_same_rows(records(result), expected)
+    return result
+
+
+def test_undersampling_groups_no_rows_before_they_are_dealt_out(spark, odd_dir, monkeypatch):
+    plan = physical_plan(dealt_out(spark, odd_dir, monkeypatch, "undersample_majority"))
+    scan_stage = plan.rpartition("Exchange")[2]
+    assert "FileScan" in scan_stage and "Aggregate" not in scan_stage
