@@ -45,3 +45,7 @@ def test_undersampling_groups_no_rows_before_they_are_dealt_out(spark, odd_dir,
     plan = physical_plan(dealt_out(spark, odd_dir, monkeypatch, "undersample_majority"))
     scan_stage = plan.rpartition("Exchange")[2]
     assert "FileScan" in scan_stage and "Aggregate" not in scan_stage
+
+
+def test_resampled_trees_are_compared_on_rows_that_were_dealt_out(spark, odd_dir, monkeypatch):
+    dealt_out(spark, odd_dir, monkeypatch, "compare_resampling")
