@@ -49,3 +49,7 @@ def test_undersampling_groups_no_rows_before_they_are_dealt_out(spark, odd_dir,
 
 def test_resampled_trees_are_compared_on_rows_that_were_dealt_out(spark, odd_dir, monkeypatch):
     dealt_out(spark, odd_dir, monkeypatch, "compare_resampling")
+
+
+def test_the_resampled_balance_counts_rows_that_were_dealt_out(spark, odd_dir, monkeypatch):
+    dealt_out(spark, odd_dir, monkeypatch, "resampling_balance")
