@@ -16,7 +16,7 @@ from propensity.operators.encoding import (
     unseen_values,
 )
 from propensity.operators.outliers import Fences
-from propensity.operators.sampling import SPLIT, TRAIN, ClassCounts, labelled, oversample
+from propensity.operators.sampling import SPLIT, TEST, TRAIN, ClassCounts, labelled, oversample
 from propensity.plans.campaign import (
     ALL_FEATURES,
     CATEGORICAL,
@@ -124,7 +124,7 @@ def prepare_training_sets(
     )
     with job_output(spark, output_dir, "prepare_training_sets") as output:
         writes = {
-            "sets": partial(output.write, "sets", prepared, [SPLIT]),
+            "sets": partial(output.write_parts, "sets", prepared, SPLIT, [TRAIN, TEST]),
             "fences": partial(output.write, "fences", fences.to_table(spark)),
             "codes": partial(output.write, "category_codes", training.codes.table),
         }

@@ -53,3 +53,11 @@ def test_resampled_trees_are_compared_on_rows_that_were_dealt_out(spark, odd_dir
 
 def test_the_resampled_balance_counts_rows_that_were_dealt_out(spark, odd_dir, monkeypatch):
     dealt_out(spark, odd_dir, monkeypatch, "resampling_balance")
+
+
+@pytest.mark.usefixtures("no_sorted_writes")
+def test_training_sets_are_written_unsorted(spark, odd_dir, tmp_path):
+    sets = JOBS["prepare_training_sets"](spark, odd_dir, str(tmp_path))
+    for side in ("train", "test"):
+        stored = read_output(spark, str(tmp_path), f"sets/data_split={side}")
+        assert stored.count() == sets.where(sets.data_split == side).count() > 0
