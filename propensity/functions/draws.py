@@ -14,6 +14,12 @@ from propensity.functions.literals import nested_literal
 _DOUBLE_BITS = 53
 _MAX_TABULATED_MEAN = 64
 
+# A single row is drawn less often than this in 98% of all cases.
+_RARE_TIMES = 4
+
+_PRIME_1, _PRIME_2 = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F
+_PRIME_3, _PRIME_5 = 0x165667B19E3779F9, 0x27D4EB2F165667C5
+
 
 def uniform_draw(purpose: str, seed: int, *values: Column | str) -> Column:
     """A number in [0, 1) that is fixed by the purpose, the seed and the values.
@@ -22,10 +28,32 @@ def uniform_draw(purpose: str, seed: int, *values: Column | str) -> Column:
     file layout. Draws for different purposes are independent, so the folds of the training rows
     are not biased by the split that chose those rows.
     """
-    bits = F.xxhash64(F.lit(f"{purpose}:{seed}"), *values)
+    bits = draw_bits(purpose, seed, *values)
     return F.shiftrightunsigned(bits, 64 - _DOUBLE_BITS) / float(2**_DOUBLE_BITS)
 
 
+def draw_bits(purpose: str, seed: int, *values: Column | str) -> Column:
+    """The 64 bits behind :func:`uniform_draw`."""
+    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *values)
+
+
+def numbered_draws(bits: np.ndarray, n_draws: int) -> np.ndarray:
+    """From :func:`draw_bits`, within a task: row i is :func:`uniform_draw` with i as a last value.
+
+    Each is the XXH64 of i's four bytes, seeded by the bits, so one column carries all the draws.
+    """
+    draws = np.empty((n_draws, len(bits)))
+    start = bits.view(np.uint64) + (_PRIME_5 + 4)
+    for number in range(n_draws):
+        mixed = start ^ (number * _PRIME_1 % 2**64)
+        mixed = (mixed << 23 | mixed >> 41) * _PRIME_2 + _PRIME_3
+        mixed = (mixed ^ mixed >> 33) * _PRIME_2
+        mixed = (mixed ^ mixed >> 29) * _PRIME_3
+        mixed = (mixed ^ mixed >> 32) >> (64 - _DOUBLE_BITS)
+        np.multiply(mixed.view(np.int64), 2.0**-_DOUBLE_BITS, out=draws[number])
+    return draws
+
+
 def poisson_draw(mean: Column, draw: Column) -> Column:
     """The Poisson number, for a whole ``mean`` of at least 1, that a uniform draw stands for.
 
@@ -48,12 +76,16 @@ def poisson_draw(mean: Column, draw: Column) -> Column:
 
 def poisson_numbers(means: np.ndarray, draws: np.ndarray) -> np.ndarray:
     """:func:`poisson_draw` within a task, for a matrix of draws that has a column per mean."""
-    numbers = np.empty(draws.shape, np.int64)
+    # Most rows are unique, and a few comparisons settle their draw.
+    steps = _poisson_steps(1)
+    single = sum((draws >= step).view(np.uint8) for step in steps[:_RARE_TIMES])
+    rare = np.flatnonzero(single == _RARE_TIMES)
+    single.put(rare, np.searchsorted(steps, draws.take(rare), "right"))
+    numbers = single.astype(np.int64)
     is_large = means > _MAX_TABULATED_MEAN
-    for mean in np.unique(means[~is_large]).tolist():
-        own = means == mean
-        side = "right" if mean == 1 else "left"
-        numbers[:, own] = np.searchsorted(_poisson_steps(mean), draws[:, own], side)
+    for mean in np.unique(means[(means > 1) & ~is_large]).tolist():
+        own = np.flatnonzero(means == mean)
+        numbers[:, own] = np.searchsorted(_poisson_steps(mean), draws[:, own])
     mean, draw = means[is_large], draws[:, is_large]
     normal = np.sqrt(-2 * np.log(1 - draw)) * np.cos(2 * math.pi * (draw * 2**26 % 1))
     numbers[:, is_large] = np.floor(mean + np.sqrt(mean) * normal + (normal**2 - 1) / 6 + 0.5)

@@ -7,21 +7,26 @@ is some fifty rows per cell; a block yields only one per node, feature and value
 from __future__ import annotations
 
 import io
+import math
 from collections.abc import Iterator, Sequence
+from itertools import accumulate, compress
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from propensity.functions.draws import poisson_numbers
+from propensity.functions.draws import numbered_draws, poisson_numbers
+from propensity.models.cells import Cells
 from propensity.models.examples import N_ROWS
 from propensity.models.vectors import LABEL, WEIGHT
 from propensity.sources.storage import checkpointed
 
 CELLS_PER_BLOCK = 130_000
 
+# A counting task holds one block at a time, and adds up its blocks' counts before the shuffle.
+CELLS_PER_TASK = 1_500_000
+
 _COUNT_SCHEMA = "node int, slot int, value double, negative double, positive double"
 
 
@@ -35,20 +40,22 @@ class Step(NamedTuple):
     grows_on: tuple[bool, bool]
 
 
-def in_blocks(cells: DataFrame, draws: Sequence[Column] = ()) -> DataFrame:
-    """Store the rows of :meth:`Vectorizer.cells` as one row per block.
+def in_blocks(cells: Cells, bits: Column | None = None, n_trees: int = 1) -> DataFrame:
+    """Store :meth:`Vectorizer.cells` as one row per block.
 
-    ``draws`` has a uniform draw per tree, which decides how often that tree's bootstrap takes the
-    cell's rows. Without any, there is one tree, and it takes each row once.
+    A cell's random ``bits`` decide how often the bootstrap of each of ``n_trees`` takes its rows.
+    Without them, there is one tree, and it takes each row once.
     """
-    block_size, n_draws = CELLS_PER_BLOCK, len(draws)
+    block_size, fields, is_drawn = CELLS_PER_BLOCK, cells.fields, bits is not None
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, n_waiting = [], 0
         for batch in filter(len, batches):
-            values = batch["values"].flatten().to_numpy().reshape(len(batch), -1).T
-            label, n_rows, weight, *drawn = (column.to_numpy() for column in batch.columns[1:])
-            times = poisson_numbers(n_rows, np.stack(drawn)) if n_draws else n_rows[None]
+            values = np.stack([field.read(batch) for field in fields])
+            label, n_rows, weight = (batch[name].to_numpy() for name in (LABEL, N_ROWS, WEIGHT))
+            times = n_rows[None]
+            if is_drawn:
+                times = poisson_numbers(n_rows, numbered_draws(batch["bits"].to_numpy(), n_trees))
             waiting.append((values, label == 1, weight / n_rows, _narrowed(times)))
             n_waiting += len(batch)
             if n_waiting >= block_size:
@@ -57,9 +64,10 @@ def in_blocks(cells: DataFrame, draws: Sequence[Column] = ()) -> DataFrame:
         if waiting:
             yield _packed(waiting)
 
-    named = [draw.alias(f"draw_{tree}") for tree, draw in enumerate(draws)]
-    columns = cells.select("values", LABEL, N_ROWS, WEIGHT, *named)
-    return checkpointed(columns.mapInArrow(pack, "block binary"))
+    rows = cells.rows.withColumn("bits", bits) if is_drawn else cells.rows
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = n_cores * math.ceil(cells.max_cells / CELLS_PER_TASK / n_cores)
+    return checkpointed(rows.mapInArrow(pack, "block binary")).coalesce(n_tasks)
 
 
 def count_level(
@@ -78,10 +86,7 @@ def count_level(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for stored in batch["block"]:
-                block = _Block(stored.as_py(), max_masked)
-                for node, (tree, cells) in enumerate(block.members(levels)):
-                    if len(cells):
-                        yield block.counts(node, tree, cells, slots[node])
+                yield from _Block(stored.as_py(), max_masked).counts(levels, slots)
 
     return blocks.mapInArrow(count, _COUNT_SCHEMA)
 
@@ -91,57 +96,87 @@ def _narrowed(counts: np.ndarray) -> np.ndarray:
 
 
 def _packed(parts: Sequence[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    """One block. It has each slot's distinct values, and for every cell a place among them."""
+    """One block. It has each slot's distinct values, ascending, and each cell's place in them."""
     values, label, row_weight, times = map(np.hstack, zip(*parts, strict=True))
     arrays = [label, row_weight, times]
     for of_slot in values:
         encoded = pa.array(of_slot).dictionary_encode()
-        arrays += [encoded.dictionary.to_numpy(), _narrowed(encoded.indices.to_numpy())]
+        distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+        arrays += [distinct, _narrowed(places).take(encoded.indices.to_numpy())]
     stored = io.BytesIO()
     np.savez(stored, *arrays)
     return pa.record_batch({"block": [stored.getvalue()]})
 
 
+def _routes(steps: Sequence[Step]) -> dict[int, tuple[Step, int]]:
+    """For each parent: its step, and the place of its first child in the next level."""
+    firsts = accumulate((sum(step.grows_on) for step in steps), initial=0)
+    return {step.parent: (step, first) for step, first in zip(steps, firsts, strict=False)}
+
+
 class _Block:
+    """A cell's key in a slot is twice the place of its value, plus its label."""
+
     def __init__(self, stored: bytes, max_masked: int):
-        self.label, self.row_weight, self.times, *by_slot = np.load(io.BytesIO(stored)).values()
-        self.values, self.places = by_slot[::2], by_slot[1::2]
+        label, self.row_weight, self.times, *by_slot = np.load(io.BytesIO(stored)).values()
+        self.values = by_slot[::2]
+        self.keys = [_narrowed(2 * places.astype(np.uint32) + label) for places in by_slot[1::2]]
         self.max_masked = max_masked
 
-    def members(self, levels: Sequence[Sequence[Step]]) -> list[tuple[int, np.ndarray]]:
-        """The tree and the cells of each node below the last level."""
-        nodes = [(tree, np.flatnonzero(times > 0)) for tree, times in enumerate(self.times)]
-        for steps in levels:
-            parents, nodes = nodes, []
-            for step in steps:
-                tree, cells = parents[step.parent]
-                values, places = self._values_in(step.slot, cells)
-                if step.threshold is None:
-                    goes_left = np.isin(values, step.left_codes).take(places)
-                else:
-                    goes_left = (values <= step.threshold).take(places)
-                sides = zip((goes_left, ~goes_left), step.grows_on, strict=True)
-                nodes += [(tree, cells.compress(side)) for side, grows_on in sides if grows_on]
-        return nodes
-
     def counts(
-        self, node: int, tree: int, cells: np.ndarray, slots: Sequence[int]
-    ) -> pa.RecordBatch:
-        """The weights of both classes, for the values that occur among a node's cells."""
-        weight = self.row_weight.take(cells) * self.times[tree].take(cells)
-        label, found = self.label.take(cells), []
-        for slot in slots:
-            values, places = self._values_in(slot, cells)
-            sums = np.bincount(2 * places.astype(np.intp) + label, weight, 2 * len(values))
-            table = np.stack([np.full(len(values), slot), values, sums[::2], sums[1::2]])
-            found.append(table[:, sums[::2] + sums[1::2] > 0])
-        slot, value, negative, positive = np.hstack(found)
-        keys = {"node": np.full(len(slot), node, np.int32), "slot": slot.astype(np.int32)}
-        return pa.record_batch(keys | {"value": value, "negative": negative, "positive": positive})
+        self, levels: Sequence[Sequence[Step]], slots: Sequence[Sequence[int]]
+    ) -> Iterator[pa.RecordBatch]:
+        """A batch per tree: the weights of both classes, for the values that occur in each node."""
+        routes = list(map(_routes, levels))
+        for tree, times in enumerate(self.times):
+            of_tree, found = self.row_weight * times, []
+            for node, cells in self._members(routes, tree, np.flatnonzero(times > 0)):
+                weight = of_tree.take(cells)
+                for slot in slots[node]:
+                    values, keys = self._values_in(slot, cells)
+                    found.append((node, slot, values, np.bincount(keys, weight, 2 * len(values))))
+            if found:
+                yield _as_batch(found)
+
+    def _members(
+        self, routes: Sequence[dict[int, tuple[Step, int]]], root: int, cells: np.ndarray
+    ) -> list[tuple[int, np.ndarray]]:
+        """The place and the cells of each node that they reach below the last level."""
+        nodes = [(root, cells)]
+        for of_level in routes:
+            parents, nodes = nodes, []
+            for parent, cells in parents:
+                if parent in of_level and len(cells):
+                    step, first = of_level[parent]
+                    goes_left = self._goes_left(step, cells)
+                    sides = compress((goes_left, ~goes_left), step.grows_on)
+                    nodes += enumerate(map(cells.compress, sides), first)
+        return [(node, cells) for node, cells in nodes if len(cells)]
+
+    def _goes_left(self, step: Step, cells: np.ndarray) -> np.ndarray:
+        values, keys = self._values_in(step.slot, cells)
+        if step.threshold is None:
+            return np.isin(values, step.left_codes).repeat(2).take(keys)
+        return keys < 2 * int(values.searchsorted(step.threshold, "right"))
 
     def _values_in(self, slot: int, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        values, places = self.values[slot], self.places[slot].take(cells)
+        values, keys = self.values[slot], self.keys[slot].take(cells)
         if len(values) <= self.max_masked:
-            return values, places
-        occurring, places = np.unique(places, return_inverse=True)
-        return values.take(occurring), places
+            return values, keys
+        occurring, places = np.unique(keys >> 1, return_inverse=True)
+        return values.take(occurring), 2 * places + (keys & 1)
+
+
+def _as_batch(found: Sequence[tuple[int, int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Rows for those values of each node and slot whose sums by key show any weight."""
+    nodes, slots, values, sums = zip(*found, strict=True)
+    sizes, sums = list(map(len, values)), np.concatenate(sums)
+    columns = {
+        "node": np.array(nodes, np.int32).repeat(sizes),
+        "slot": np.array(slots, np.int32).repeat(sizes),
+        "value": np.concatenate(values),
+        "negative": sums[::2],
+        "positive": sums[1::2],
+    }
+    occurs = sums[::2] + sums[1::2] > 0
+    return pa.record_batch({name: column[occurs] for name, column in columns.items()})

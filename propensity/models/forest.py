@@ -13,8 +13,9 @@ from pyspark.ml.param import Param
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.functions.draws import uniform_draw
+from propensity.functions.draws import draw_bits
 from propensity.models.cell_blocks import in_blocks
+from propensity.models.cells import Cells
 from propensity.models.classifier import Classifier
 from propensity.models.examples import TrainingSet
 from propensity.models.growing import Node, grow
@@ -60,11 +61,10 @@ class Forest:
         model = as_forest(training.examples.spark, nodes, vectorizer.slot_sizes)
         return ForestModel(vectorizer, model.setFeaturesCol(VECTOR))
 
-    def _bootstrap(self, cells: DataFrame) -> DataFrame:
+    def _bootstrap(self, cells: Cells) -> DataFrame:
         """The cells in blocks, with how often each tree draws each cell's rows."""
-        trees = map(F.lit, range(self.n_trees))
-        draws = [uniform_draw("bootstrap", self.seed, "cell", tree) for tree in trees]
-        return in_blocks(cells.withColumn("cell", F.xxhash64("values", LABEL)), draws)
+        bits = draw_bits("bootstrap", self.seed, F.xxhash64(cells.values, LABEL))
+        return in_blocks(cells, bits, self.n_trees)
 
 
 class ForestModel(Classifier):

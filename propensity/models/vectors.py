@@ -11,6 +11,7 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensity.models.cells import Cells, packed_columns
 from propensity.models.examples import N_ROWS, TrainingSet
 from propensity.operators.buckets import with_bucket
 from propensity.operators.encoding import CodeBook, Codes, Features, GivenCodes, index_name
@@ -63,13 +64,15 @@ class Vectorizer:
         )
         return checkpointed(instances) if shared or needs_joins else instances
 
-    def cells(self, training: TrainingSet) -> DataFrame:
-        """``LABEL``, ``N_ROWS`` and ``WEIGHT`` per array of codes and bins, the ``values``."""
+    def cells(self, training: TrainingSet) -> Cells:
+        """``N_ROWS`` and ``WEIGHT`` per ``LABEL`` and combination of codes and bins."""
         prepared, slots = self._with_slots(_weighted_rows(training))
+        largest = {name: self.codes.sizes[name] for name in self.features.categorical}
+        largest |= {name: len(cuts) + 1 for name, cuts in self.cuts.items()}
+        keys, fields = packed_columns({slot: largest.get(name) for name, slot in slots.items()})
         sums = [F.sum(name).alias(name) for name in (N_ROWS, WEIGHT)]
-        merged = merge_equal(prepared, [*slots.values(), LABEL], sums, training.n_examples)
-        values = F.array(*slots.values()).cast("array<double>").alias("values")
-        return merged.select(values, LABEL, N_ROWS, WEIGHT)
+        merged = merge_equal(prepared.withColumns(keys), [*keys, LABEL], sums, training.n_examples)
+        return Cells(merged, fields, training.n_examples)
 
     def save(self, path: str) -> None:
         """Store the code book as a table, and the rest as one line of JSON."""
