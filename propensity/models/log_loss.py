@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from propensity.functions.descent import descend, side_by_side
 from propensity.models.examples import TrainingSet
 from propensity.operators.encoding import CodeBook
-from propensity.sources.storage import checkpointed
+from propensity.sources.storage import scratch_folder
+
+# Spark hands each task a bounded share of small files, however many rows one task has written.
+BLOCKS_PER_FILE = 16
 
 # From a block's features, with a row per slot, its labels and its weights to an array of sums.
 _Sums = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
@@ -48,7 +51,13 @@ def fit_together(
 
     A part is a condition on the ``rows``, and the training set, with both classes, that it selects.
     """
-    blocks = _Blocks(rows, parts)
+    with scratch_folder(rows.sparkSession, "blocks") as path:
+        return _fit_on(_Blocks(rows, parts, path), parts, settings)
+
+
+def _fit_on(
+    blocks: _Blocks, parts: Sequence[tuple[Column, TrainingSet]], settings: Sequence[Ridge]
+) -> list[list[Fit]]:
     problems = {}
     for part, moments in enumerate(_moments(blocks)):
         # On MLlib's scale, that of the sample variance, a fit that is cut short ends as it would
@@ -96,7 +105,7 @@ class _Slot(NamedTuple):
 class _Blocks:
     """Rows with a weight for each training set. Their texts get a set's codes as they are read."""
 
-    def __init__(self, rows: DataFrame, parts: Sequence[tuple[Column, TrainingSet]]):
+    def __init__(self, rows: DataFrame, parts: Sequence[tuple[Column, TrainingSet]], path: str):
         columns = {"label": F.col(parts[0][1].examples.label).cast("tinyint")}
         self.slots: list[list[_Slot]] = []
         for part, (condition, training) in enumerate(parts):
@@ -119,7 +128,9 @@ class _Blocks:
                     slots.append(_Slot(own))
             self.slots.append(slots)
         named = rows.select(*[column.alias(name) for name, column in columns.items()])
-        self._stored = checkpointed(named.mapInArrow(_pack, "block binary"))
+        packed = named.mapInArrow(_pack, "block binary")
+        packed.write.option("maxRecordsPerFile", BLOCKS_PER_FILE).parquet(path, compression="none")
+        self._stored = rows.sparkSession.read.schema(packed.schema).parquet(path)
 
     def add_up(self, sums: Mapping[int, _Sums]) -> dict[int, np.ndarray]:
         """One pass: for some of the training sets, the total of their sums over all blocks."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from propensity.models import log_loss, logistic
@@ -68,3 +70,27 @@ def test_the_objective_falls_as_it_does_in_mllib(spark, examples, monkeypatch, r
     found, expected = (dict(each.objective_history(spark).collect()) for each in (model, by_mllib))
     assert found == pytest.approx(expected, rel=1e-9)
     assert model.n_iterations == by_mllib.n_iterations
+
+
+def test_a_task_reads_a_bounded_share_of_one_long_partition(spark, examples, monkeypatch):
+    training = TrainingSet.of(replace(examples, rows=examples.rows.coalesce(1)).only(["spent"]))
+    settings, limit = Logistic(0.01, max_iter=2), 16_000
+    by_mllib = settings.fit(training)
+    as_if_many(monkeypatch)
+    read, moments = [], log_loss._moments
+
+    def measured(blocks):
+        sizes = blocks._stored.selectExpr("spark_partition_id() AS task", "length(block) AS size")
+        read.extend(size for _, size in sizes.groupBy("task").sum("size").collect())
+        return moments(blocks)
+
+    monkeypatch.setattr(log_loss, "_moments", measured)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+    try:
+        model = settings.fit(training)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert max(read) <= limit < sum(read)
+    assert model.terms == pytest.approx(by_mllib.terms, rel=1e-7)
