@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from propensity.models.classifier import PREDICTION, PROBABILITY, RAW_PREDICTION, Classifier
 from propensity.models.examples import N_ROWS, Examples
 from propensity.operators.confusion import CELLS, RATES
+from propensity.operators.joins import left_join
 from propensity.operators.reshape import stack_columns
 from propensity.operators.roc import CUT_OFF, Roc
 from propensity.operators.sampling import SPLIT, TEST, TRAIN
@@ -59,20 +60,23 @@ class Comparison:
 def score_log(models: Mapping[str, Classifier], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``model_name, *keep, raw_prediction, probability, prediction`` per row and model.
 
-    Both arrays list class 0, then class 1. All models share one scan.
+    Both arrays list class 0, then class 1. The models score each combination of their inputs once,
+    and the rows look their scores up.
     """
-    entries = []
+    inputs = sorted({name for model in models.values() for name in model.vectorizer.inputs})
+    scores, entries = rows.select(*inputs).distinct(), []
     for number, (name, model) in enumerate(models.items()):
-        raw = f"_raw_{number}"
-        rows = model.with_raw_scores(rows, raw)
-        chances = model.class_probabilities(F.col(raw))
+        by_class = {f"_raw_{number}_of_{label}": F.col("_raw")[label] for label in (0, 1)}
+        scores = model.with_raw_scores(scores, "_raw").withColumns(by_class).drop("_raw")
+        raw = F.when(model.vectorizer.features.has_all_numbers(), F.array(*by_class))
+        chances = model.class_probabilities(raw)
         entries.append(
             F.struct(
                 F.lit(name).alias("model_name"),
-                F.col(raw).alias(RAW_PREDICTION),
+                raw.alias(RAW_PREDICTION),
                 chances.alias(PROBABILITY),
                 (chances[1] > CUT_OFF).cast("double").alias(PREDICTION),
             )
         )
-    log = rows.select(*keep, F.inline(F.array(*entries)))
+    log = left_join(rows, scores, inputs).select(*keep, F.inline(F.array(*entries)))
     return log.select("model_name", *keep, RAW_PREDICTION, PROBABILITY, PREDICTION)

@@ -42,6 +42,12 @@ class Vectorizer:
         sizes = {name: self.codes.sizes[name] + 1 for name in self.features.categorical}
         return [sizes.get(name, 0) for name in self.features.names]
 
+    @property
+    def inputs(self) -> Sequence[str]:
+        """The columns that decide a row's vector."""
+        is_encoded = isinstance(self.codes, GivenCodes)
+        return self.features.encoded_names if is_encoded else self.features.names
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the column ``VECTOR``. A missing number becomes NaN."""
         prepared, slots = self._with_slots(rows)
