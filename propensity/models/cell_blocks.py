@@ -31,7 +31,10 @@ _COUNT_SCHEMA = "node int, slot int, value double, negative double, positive dou
 
 
 class Step(NamedTuple):
-    """The split of the node at place ``parent`` of its level, and which children grow on."""
+    """The split of the node at place ``parent`` of its level, and which children grow on.
+
+    The ``left_codes`` ascend.
+    """
 
     parent: int
     slot: int
@@ -156,7 +159,9 @@ class _Block:
     def _goes_left(self, step: Step, cells: np.ndarray) -> np.ndarray:
         values, keys = self._values_in(step.slot, cells)
         if step.threshold is None:
-            return np.isin(values, step.left_codes).repeat(2).take(keys)
+            # Free text has more codes the more blocks there are, so a block must not read them all.
+            nearest = step.left_codes.take(step.left_codes.searchsorted(values), mode="clip")
+            return (nearest == values).repeat(2).take(keys)
         return keys < 2 * int(values.searchsorted(step.threshold, "right"))
 
     def _values_in(self, slot: int, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.param import Param
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +19,9 @@ from propensity.models.cells import Cells
 from propensity.models.classifier import Classifier
 from propensity.models.examples import TrainingSet
 from propensity.models.growing import Node, grow
+from propensity.models.leaf_masks import MAX_LEAVES, LeafMasks, most_leaves
 from propensity.models.tree import numeric_distributions
-from propensity.models.tree_files import as_forest
+from propensity.models.tree_files import as_forest, forest_nodes
 from propensity.models.vectors import LABEL, VECTOR, Vectorizer
 from propensity.operators.sampling import SEED
 from propensity.sources.tables import local_table
@@ -59,7 +60,7 @@ class Forest:
             if not node.negative + node.positive:
                 node.negative = node.positive = 1.0
         model = as_forest(training.examples.spark, nodes, vectorizer.slot_sizes)
-        return ForestModel(vectorizer, model.setFeaturesCol(VECTOR))
+        return ForestModel(vectorizer, model.setFeaturesCol(VECTOR), nodes)
 
     def _bootstrap(self, cells: Cells) -> DataFrame:
         """The cells in blocks, with how often each tree draws each cell's rows."""
@@ -67,11 +68,24 @@ class Forest:
         return in_blocks(cells, bits, self.n_trees)
 
 
+@dataclass(frozen=True)
 class ForestModel(Classifier):
-    """A fitted forest. Its raw scores are the sums of its trees' probabilities."""
+    """A fitted forest. Its raw scores are the sums of its trees' probabilities.
+
+    Its ``nodes`` score rows in batches. Without them, or if a tree has over ``MAX_LEAVES``, MLlib
+    gives the same scores row by row.
+    """
+
+    nodes: Sequence[Node] = field(default=(), repr=False, compare=False)
 
     model_type = RandomForestClassificationModel
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Restore what :meth:`save` stored."""
+        stored = super().load(spark, path)
+        return cls(stored.vectorizer, stored.model, forest_nodes(spark, f"{path}/model"))
+
     def importances(self, threshold: float = MIN_IMPORTANCE) -> Importances:
         """Each feature's share of a tree's impurity decrease, averaged over the trees."""
         shares = self.model.featureImportances.toArray().tolist()
@@ -79,16 +93,21 @@ class ForestModel(Classifier):
         return Importances(by_feature, threshold)
 
     def _predict(self, rows: DataFrame, output: str) -> DataFrame:
-        scored = self._with_only(self.model.probabilityCol, rows, output)
-        return scored.withColumn(output, F.col(output)[1])
+        scored = self._predict_raw(rows, output)
+        return scored.withColumn(output, self.class_probabilities(F.col(output))[1])
 
     def _predict_raw(self, rows: DataFrame, output: str) -> DataFrame:
-        return self._with_only(self.model.rawPredictionCol, rows, output)
-
-    def _with_only(self, wanted: Param, rows: DataFrame, output: str) -> DataFrame:
+        if not self.nodes or most_leaves(self.nodes) > MAX_LEAVES:
+            return self._row_by_row(rows, output)
+        prepared, slots = self.vectorizer.with_slots(rows)
+        votes = LeafMasks(self.nodes, self.vectorizer.slot_sizes).votes([*slots.values()])
+        by_class = F.array(F.col(output)["negative"], F.col(output)["positive"])
+        return prepared.withColumn(output, votes).withColumn(output, by_class)
+
+    def _row_by_row(self, rows: DataFrame, output: str) -> DataFrame:
         model = self.model
-        none = {model.rawPredictionCol: "", model.probabilityCol: "", model.predictionCol: ""}
-        scored = model.transform(self.vectorizer.transform(rows), none | {wanted: output})
+        only = {model.rawPredictionCol: output, model.probabilityCol: "", model.predictionCol: ""}
+        scored = model.transform(self.vectorizer.transform(rows), only)
         return scored.withColumn(output, vector_to_array(scored[output]))
 
 

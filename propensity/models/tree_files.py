@@ -64,6 +64,24 @@ def as_forest(
     return loaded_model(spark, RandomForestClassificationModel, metadata, tables)
 
 
+def forest_nodes(spark: SparkSession, path: str) -> list[Node]:
+    """The inverse of :func:`as_forest`, for a model that is stored under the path."""
+    stored = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
+    nodes, numbers = [], {}
+    for row in sorted(stored, key=lambda row: (row.treeID, row.id)):
+        node = Node(row.treeID, numbers.get((row.treeID, row.id), 1), *row.impurityStats)
+        if row.leftChild >= 0:
+            numbers[node.tree, row.leftChild] = 2 * node.number
+            numbers[node.tree, row.rightChild] = 2 * node.number + 1
+            node.slot, node.gain = row.split.featureIndex, row.gain / 2
+            if row.split.numCategories > 0:
+                node.left_codes = row.split.leftCategoriesOrThreshold
+            else:
+                (node.threshold,) = row.split.leftCategoriesOrThreshold
+        nodes.append(node)
+    return nodes
+
+
 def leaf_weights(spark: SparkSession, model: DecisionTreeRegressionModel) -> DataFrame:
     """``leaf``, MLlib's number of a leaf, and the training ``weights`` of both classes in it."""
     with scratch_folder(spark, "tree") as path:

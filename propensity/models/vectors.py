@@ -50,7 +50,7 @@ class Vectorizer:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the column ``VECTOR``. A missing number becomes NaN."""
-        prepared, slots = self._with_slots(rows)
+        prepared, slots = self.with_slots(rows)
         if self.one_hot:
             known = [name for name in self.features.categorical if self.codes.sizes[name]]
             indicators = {name: f"_indicators_of_{name}" for name in known}
@@ -72,7 +72,7 @@ class Vectorizer:
 
     def cells(self, training: TrainingSet) -> Cells:
         """``N_ROWS`` and ``WEIGHT`` per ``LABEL`` and combination of codes and bins."""
-        prepared, slots = self._with_slots(_weighted_rows(training))
+        prepared, slots = self.with_slots(_weighted_rows(training))
         largest = {name: self.codes.sizes[name] for name in self.features.categorical}
         largest |= {name: len(cuts) + 1 for name, cuts in self.cuts.items()}
         keys, fields = packed_columns({slot: largest.get(name) for name, slot in slots.items()})
@@ -106,7 +106,7 @@ class Vectorizer:
             codes = CodeBook.from_table(spark.read.parquet(f"{path}/codes"), features.categorical)
         return cls(features, codes, layout["cuts"], layout["one_hot"])
 
-    def _with_slots(self, rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    def with_slots(self, rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
         """The rows with codes and bins, and the column that then stands for each feature."""
         slots = dict(zip(self.features.names, self.features.encoded_names, strict=True))
         prepared = self.codes.encode(rows, self.features.categorical)
